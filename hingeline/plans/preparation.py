@@ -48,7 +48,7 @@ def vector_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     training = read_training(spark, data_dir)
     finite = training.table.where(has_finite_features(training.table, training.features))
     assembled = assembler(training.features).transform(finite)
-    return assembled.select(ID, vector_to_array("features").alias("features"))
+    return assembled.select(ID, vector_to_array("features").cast("array<double>").alias("features"))
 
 
 def labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
