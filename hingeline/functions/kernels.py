@@ -9,14 +9,14 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hingeline.functions.matrices import exact_dots, exact_sq_distances, slices
+from hingeline.functions.matrices import exact_dots, exact_sq_distances, product, slices
 from hingeline.functions.vectors import dot, sq_distance
 
 KERNEL_NAMES = ("linear", "polynomial", "RBF")
 
 # Kernel values are computed in pieces of this many numbers, which stay in the CPU cache.
 CACHED_VALUES = 65_536
-PROTOTYPES_PER_PIECE = 1024
+PROTOTYPES_PER_PIECE = 512
 
 # |a|^2 - 2ab + |b|^2 loses digits far from the origin. Within this many widths of it, an RBF
 # value is still right to about 12 digits.
@@ -51,8 +51,8 @@ class Kernel:
         """The kernel of two array columns; ``width`` is their length, if known."""
         if self.name == "RBF":
             return F.exp(-sq_distance(a, b, width) / (2 * self.sigma**2))
-        product = dot(a, b, width)
-        return product if self.name == "linear" else F.pow(self.offset + product, self.degree)
+        dots = dot(a, b, width)
+        return dots if self.name == "linear" else F.pow(self.offset + dots, self.degree)
 
     def matrix(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The kernel between all rows of two matrices, exactly symmetric in its arguments."""
@@ -64,7 +64,7 @@ class Kernel:
         """A fast ``x -> matrix(x, prototypes)`` that spends its time in one matrix product."""
         if self.name == "RBF":
             return self._rbf_against(prototypes)
-        return lambda x: self._from_dots(x @ prototypes.T)
+        return lambda x: self._from_dots(product(x, prototypes.T))
 
     def _from_dots(self, dots: np.ndarray) -> np.ndarray:
         if self.name == "linear":
@@ -89,7 +89,7 @@ class Kernel:
 
         def values(x: np.ndarray) -> np.ndarray:
             moved, halves, far = in_widths(x)
-            result = np.column_stack([moved, halves, np.ones(len(x))]) @ right
+            result = product(np.column_stack([moved, halves, np.ones(len(x))]), right)
             np.exp(result, out=result)
             if len(far):
                 result[far] = self.matrix(x[far], prototypes)
@@ -148,10 +148,16 @@ def solvable_gram(kernel: AnyKernel, points: np.ndarray) -> np.ndarray:
 def weighted_kernel_sums(
     kernel: AnyKernel, x: np.ndarray, prototypes: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """``sum_j weights[j] * kernel(row, prototypes[j])`` for each row of ``x``."""
-    sums = np.zeros(len(x))
-    for piece in slices(len(weights), PROTOTYPES_PER_PIECE):
+    """``sum_j weights[j] * kernel(row, prototypes[j])`` for each row of ``x``.
+
+    ``weights`` may be a matrix with one row per machine on the same prototypes; the result then
+    has one row per machine too.
+    """
+    sums = np.zeros((*weights.shape[:-1], len(x)))
+    for piece in slices(len(prototypes), PROTOTYPES_PER_PIECE):
         values = kernel.against(prototypes[piece])
-        for rows in slices(len(x), CACHED_VALUES // len(weights[piece])):
-            sums[rows] += values(x[rows]) @ weights[piece]
+        for rows in slices(len(x), CACHED_VALUES // len(prototypes[piece])):
+            # One dot product per row: a matrix product would let a row's place in the batch
+            # change its last digit, and equal rows would no longer tie.
+            sums[..., rows] += np.vecdot(values(x[rows]), weights[..., None, piece])
     return sums

@@ -59,6 +59,15 @@ def slices(length: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, length, size))
 
 
+def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b``, by the same BLAS routine for any shape, so that equal rows get equal results."""
+    if len(a) > 1 and b.shape[1] > 1:
+        return a @ b
+    padded_a = np.repeat(a, 2, axis=0) if len(a) == 1 else a
+    padded_b = np.repeat(b, 2, axis=1) if b.shape[1] == 1 else b
+    return (padded_a @ padded_b)[: len(a), : b.shape[1]].copy()
+
+
 def exact_dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """All dot products, summed in coordinate order so that swapping the sides changes no bit."""
     total = np.zeros((len(a), len(b)))

@@ -51,6 +51,6 @@ def _sum_of_terms(term: str, a: str, b: str, width: int | None) -> Column:
         total = f"aggregate({terms}, 0D, (total, term) -> total + term)"
         return F.expr(f"CASE WHEN size({a}) = size({b}) THEN {total} END")
     total = " + ".join(
-        term.format(a=f"double({a}[{i}])", b=f"double({b}[{i}])") for i in range(width)
+        term.format(a=f"double(get({a}, {i}))", b=f"double(get({b}, {i}))") for i in range(width)
     )
     return F.expr(f"CASE WHEN size({a}) = {width} AND size({b}) = {width} THEN {total} END")

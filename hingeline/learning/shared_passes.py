@@ -152,9 +152,8 @@ def loss_sums(
     The smoothing gap is the duality gap that the smooth minimiser leaves in the hinge problem.
     The drift is the gradient's derivative with respect to the softness.
     """
-    signed = design * y[:, None]
     softness = softness[:, None]
-    shortfall = targets[:, None] - trials @ signed.T
+    shortfall = targets[:, None] - (trials @ design.T) * y
     distance = np.abs(shortfall)
     # The floor keeps denormal numbers, which are very slow, out of the products below.
     decay = np.exp(np.maximum(distance / -softness, -60.0))
@@ -166,8 +165,8 @@ def loss_sums(
             hinge + np.log1p(decay).sum(axis=1) * softness[:, 0],
             hinge,
             np.einsum("kn,kn->k", distance, minor),
-            -np.where(shortfall > 0, 1 - minor, minor) @ signed,
-            (curvature * shortfall) @ signed / softness**2,
+            (np.abs((shortfall > 0) - minor) * -y) @ design,
+            (curvature * shortfall * y) @ design / softness**2,
             _weighted_grams(design, curvature) / softness,
         ]
     )
@@ -176,16 +175,19 @@ def loss_sums(
 def _weighted_grams(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """``design' diag(w) design``, flattened, for each row ``w`` of ``weights``."""
     width = design.shape[1]
-    if 2 * len(weights) < width:
-        scaled = (design * root[:, None] for root in np.sqrt(weights))
-        return np.array([(matrix.T @ matrix).ravel() for matrix in scaled])
-    # Many models share the products of the columns, and then need one matrix product in all.
-    first, second = np.triu_indices(width)
-    columns = np.ascontiguousarray(design.T)
     grams = np.empty((len(weights), width, width))
-    grams[:, first, second] = grams[:, second, first] = (
-        weights @ np.vstack([columns[i] * columns[i:] for i in range(width)]).T
-    )
+    if 2 * len(weights) < width:
+        for gram, own in zip(grams, weights):
+            # Under a sharp hinge loss, only the rows close to the margin bend it.
+            bending = own > 1e-6 * own.max()
+            scaled = design[bending]
+            scaled *= np.sqrt(own[bending])[:, None]
+            np.matmul(scaled.T, scaled, out=gram)
+    else:
+        # Many models share the products of the columns.
+        columns = np.ascontiguousarray(design.T)
+        for i in range(width):
+            grams[:, i, i:] = grams[:, i:, i] = weights @ (columns[i] * columns[i:]).T
     return grams.reshape(len(weights), -1)
 
 

@@ -50,9 +50,7 @@ def nearest_neighbors(
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
     tree = _cut_into_cells(points.select(ID, "x"), points_per_cell)
-    points = points.selectExpr(f"bigint({ID}) AS point_id", "x")
-    # Of any number of copies of a point, only those with the k lowest ids can ever be chosen.
-    points = top_per_group(points, ["x"], ["point_id"], k).drop("place")
+    points = _without_surplus_copies(points.selectExpr(f"bigint({ID}) AS point_id", "x"), k)
     points = materialize(_in_own_cells(points, tree), "cell-points")
     queries = queries.selectExpr(f"bigint({ID}) AS query_id", "x")
     queries = materialize(_in_own_cells(queries, tree), "cell-queries")
@@ -89,6 +87,16 @@ def nearest_neighbors(
     )
 
 
+def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
+    """Of any number of copies of a point, only those with the ``k`` lowest ids can be chosen.
+
+    Copies are recognised by 128 bits of hash, as Spark sorts arrays many times more slowly.
+    """
+    fingerprint = {"_high": F.xxhash64(F.lit(0), "x"), "_low": F.xxhash64(F.lit(1), "x")}
+    firsts = top_per_group(points.withColumns(fingerprint), list(fingerprint), ["point_id"], k)
+    return firsts.select(*points.columns)
+
+
 def _cut_into_cells(points: DataFrame, points_per_cell: int) -> SplitTree:
     """Place the cell borders by a bounded sample. They affect the cost only, not the result."""
     count = points.count()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hingeline.sources.workspace import materialize, materialize_counted
 
-ROWS_PER_RANGE = 200_000
+ROWS_PER_RANGE = 1_000_000
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 32
 

@@ -12,10 +12,9 @@ from hingeline.operators.curves import curve_areas
 from hingeline.operators.features import feature_columns
 from hingeline.operators.ordering import top_per_group
 from hingeline.plans.inputs import read_holdout
-from hingeline.scoring.current import delivery_points, monthly_loads, upsert_scores
+from hingeline.scoring.current import delivery_points, monthly_loads, score_table
 from hingeline.scoring.forest import ForestSize, score_forests, size_report
 from hingeline.scoring.linear import ablation_report, score_linear
-from hingeline.sources.keyed_table import KeyedTable
 from hingeline.sources.tables import read_table
 from hingeline.sources.workspace import materialize, scratch_path
 
@@ -89,7 +88,7 @@ def score_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "linear_models"),
         len(feature_columns(deliveries)),
     ).select("obs_id", "model", "revision", "delivery_id", "station_id", "score", "arrived_at")
-    table = KeyedTable(spark, scratch_path(spark, "current-scores"))
+    table = score_table(spark, scratch_path(spark, "current-scores"), "model")
     for month, load in monthly_loads(scored):
-        upsert_scores(table, month, load, "model")
+        table.merge(month, load)
     return table.read()

@@ -89,6 +89,7 @@ class AdditiveModels:
 
     def _score_in_tiles(self, points: DataFrame) -> DataFrame:
         layout = self._layout
+        keys = ["_row", layout.name_col]
         rows = materialize(points.withColumn("_row", F.monotonically_increasing_id()), "to-score")
         if layout.name_col not in rows.columns:
             rows = with_each(rows, self._parts.select(layout.name_col).distinct())
@@ -96,9 +97,9 @@ class AdditiveModels:
         def score_tile(tile_rows: pa.Table, tile_parts: pa.Table) -> pa.Table:
             if not len(tile_rows) or not len(tile_parts):
                 return pa.table({})
-            return _with_outputs(tile_rows, layout.compile(tile_parts), layout.outputs)
+            predictor = layout.compile(tile_parts)
+            return _with_outputs(tile_rows.select([*keys, "x"]), predictor, layout.outputs)
 
-        keys = ["_row", layout.name_col]
         partial_sums = tiles(
             TileSide(rows.select(*keys, "x"), ["_row"], ROWS_PER_TILE),
             TileSide(self._parts, [layout.unit_col], self._max_parts),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeline.operators.features import feature_vector
@@ -11,10 +13,6 @@ from hingeline.sources.files import glob
 from hingeline.sources.keyed_table import KeyedTable
 from hingeline.sources.workspace import scratch_path
 
-# Ids are handed out over time, so keeping this many consecutive ones together leaves most of the
-# table untouched by a load.
-IDS_PER_RUN = 1 << 22
-
 
 def delivery_points(deliveries: DataFrame, *keep: str) -> DataFrame:
     """``(obs_id, revision, delivery_id, *keep, x)``; ``x`` is null for unusable features."""
@@ -37,17 +35,11 @@ def monthly_loads(rows: DataFrame) -> list[tuple[str, DataFrame]]:
     return loads or [("nothing", columns.limit(0))]
 
 
-def upsert_scores(table: KeyedTable, load: str, scored: DataFrame, model_col: str) -> None:
-    """Merge scored deliveries into a table with one row per observation and model.
+def score_table(spark: SparkSession, path: str, model_col: str) -> KeyedTable:
+    """A table of scored deliveries that keeps one row per observation and model.
 
     The highest revision wins, then the highest delivery id, whenever they arrive. The outcome
     therefore depends neither on the order of loads nor on their being repeated.
     """
-    table.merge(
-        load,
-        scored,
-        locality=F.expr(f"obs_id div {IDS_PER_RUN}"),
-        resolve=lambda rows: latest_per_key(
-            rows, ["obs_id", model_col], ["revision", "delivery_id"]
-        ),
-    )
+    latest = partial(latest_per_key, keys=["obs_id", model_col], version=["revision", "delivery_id"])
+    return KeyedTable(spark, path, latest)

@@ -6,7 +6,7 @@ and their prototypes ``(proto_id, machine, coords, weight)``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -117,14 +117,55 @@ class KernelMachines:
 
         weighted = self.prototypes.select("machine", "proto_id", "coords", "weight")
         parts = self.catalogue.join(weighted.where("weight != 0"), "machine", "left")
-        example = self.prototypes.select(F.size("coords")).first()
-        bytes_each = 8 * (example[0] if example else 0) + 64
         layout = PartsLayout("machine", "proto_id", ["score"], compile_machine)
-        return AdditiveModels(parts, layout, max(self.max_shipped_bytes // bytes_each, 1))
+        limit = prototypes_within(self.prototypes, self.max_shipped_bytes)
+        return AdditiveModels(parts, layout, limit)
+
+
+def prototypes_within(prototypes: DataFrame, max_bytes: int = MAX_SHIPPED_BYTES) -> int:
+    """How many of these prototypes, which are all equally long, fit into ``max_bytes``."""
+    example = prototypes.select(F.size("coords")).first()
+    return max(max_bytes // (8 * (example[0] if example else 0) + 64), 1)
+
+
+def score_candidates(
+    points: DataFrame, prototypes: DataFrame, part_col: str, kernels: Sequence[AnyKernel]
+) -> DataFrame:
+    """Replace ``x`` by ``scores``: one for each candidate machine of the point's part.
+
+    ``prototypes`` hold ``(part_col, candidate, proto_id, coords, weight)``, where ``candidate`` is
+    a position in ``kernels``. Candidates with one kernel share its values at common prototypes.
+    """
+
+    def compile_candidates(rows: pa.Table) -> Predictor:
+        _, first, position = np.unique(rows["proto_id"], return_index=True, return_inverse=True)
+        coords = to_matrix(rows["coords"])[first]
+        weights = np.zeros((len(kernels), len(first)))
+        weights[rows["candidate"].to_numpy(), position] = rows["weight"].to_numpy()
+
+        def predict(x: np.ndarray) -> np.ndarray:
+            scores = np.empty((len(kernels), len(x)))
+            for kernel in set(kernels):
+                sharing = [other == kernel for other in kernels]
+                scores[sharing] = weighted_kernel_sums(kernel, x, coords, weights[sharing])
+            return scores.T
+
+        return predict
+
+    outputs = [f"_candidate_{number}" for number in range(len(kernels))]
+    layout = PartsLayout(part_col, "proto_id", outputs, compile_candidates)
+    scored = AdditiveModels(prototypes, layout, prototypes_within(prototypes)).score(points)
+    return scored.withColumn("scores", F.array(*outputs)).drop(*outputs)
 
 
 def _predictor(kernel: AnyKernel, coords: np.ndarray, weights: np.ndarray) -> Predictor:
-    if len(weights) and isinstance(kernel, Kernel) and kernel.name == "linear":
-        # Under the linear kernel, all prototypes add up to a single one.
-        coords, weights = (weights @ coords)[None], np.ones(1)
+    """Linear and quadratic machines are added up first, so their size does not slow scoring."""
+    name = kernel.name if isinstance(kernel, Kernel) and len(weights) else None
+    if name == "linear":
+        direction = weights @ coords
+        return lambda x: np.vecdot(x, direction)[:, None]
+    if name == "polynomial" and kernel.degree == 2 and len(weights) > coords.shape[1]:
+        constant = kernel.offset**2 * weights.sum()
+        slope, form = 2 * kernel.offset * (weights @ coords), (coords.T * weights) @ coords
+        return lambda x: constant + np.vecdot(np.einsum("nd,de->ne", x, form) + slope, x)[:, None]
     return lambda x: weighted_kernel_sums(kernel, x, coords, weights)[:, None]

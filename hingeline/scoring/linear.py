@@ -24,10 +24,18 @@ LINEAR_MODEL_SCHEMA = (
 ABLATED_MODELS_PER_PASS = 16
 
 
+def with_weights(models: DataFrame, width: int) -> DataFrame:
+    """Replace ``scales`` and ``coefs`` by the per-feature columns that :func:`linear_score` reads.
+
+    Dividing once per model also keeps the per-row code short enough for the JVM to compile it.
+    """
+    weights = (f"if(scales[{i}] = 0, 0D, coefs[{i}] / scales[{i}]) AS _w{i}" for i in range(width))
+    return models.selectExpr("*", *weights).drop("scales", "coefs")
+
+
 def linear_score(width: int) -> Column:
-    """The score of ``x`` under the model columns on the same row; null if ``x`` is."""
-    terms = (f"if(scales[{i}] = 0, 0D, coefs[{i}] * x[{i}] / scales[{i}])" for i in range(width))
-    return F.expr(f"CASE WHEN x IS NOT NULL THEN intercept + ({' + '.join(terms)}) END")
+    """The score of ``x`` under the weights and intercept on the same row; null if ``x`` is."""
+    return F.expr(f"intercept + ({' + '.join(f'get(x, {i}) * _w{i}' for i in range(width))})")
 
 
 def score_linear(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
@@ -37,7 +45,7 @@ def score_linear(points: DataFrame, models: DataFrame, width: int) -> DataFrame:
     ``points`` may be a stream.
     """
     score = F.col("score")
-    scored = with_each(points, models).select(
+    scored = with_each(points, with_weights(models, width)).select(
         *points.drop("x").columns, "model", "family", linear_score(width).alias("score")
     )
     return scored.withColumns(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,18 +33,18 @@ class CommitLog:
     def __contains__(self, name: str) -> bool:
         return name in self.folders()
 
-    def commit(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def commit(self, name: str, df: DataFrame) -> str:
         """Write ``df`` under ``name`` unless that has been done; return the commit's folder."""
         if not re.fullmatch(r"[\w-]+", name):
             raise ValueError(f"a commit name holds letters, digits, _ and - only, got {name!r}")
         finished = self.folders()
         if name in finished:
             return finished[name]
-        sequence = max(map(_sequence_of, finished.values()), default=0) + 1
+        sequence = max(map(sequence_of, finished.values()), default=0) + 1
         folder = f"{self.path}/{sequence:010d}.{name}.{uuid.uuid4().hex[:12]}"
-        df.write.parquet(folder, partitionBy=list(partition_by) or None)
+        df.write.parquet(folder)
         touch(self.spark, f"{folder}/{MARKER}")
-        return folder
+        return self.folders()[name]
 
     def read_all(self) -> DataFrame | None:
         """The rows of all commits, or None before the first."""
@@ -65,5 +64,6 @@ class CommitLog:
         return latest
 
 
-def _sequence_of(folder: str) -> int:
+def sequence_of(folder: str) -> int:
+    """A commit's place among the finished commits, from 1."""
     return int(folder.rsplit("/", 1)[1].split(".")[0])

@@ -4,70 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from hingeline.sources.commits import CommitLog
-from hingeline.sources.files import glob
-
-BUCKETS = 4096
+from hingeline.sources.commits import CommitLog, sequence_of
 
 
 class KeyedTable:
     """A stored table with one row per key, into which loads are merged one at a time.
 
-    Rows lie in buckets. A load commits new copies of just the buckets it touches, and the table
-    is the newest committed copy of every bucket. Readers therefore see whole loads only, and a
-    load costs what it touches and not what the table holds.
-    """
+    Rewriting the whole table for every load would cost loads times rows. Instead the table is a
+    few commits that cover 1, 2, 4, ... loads each, like the digits of a binary counter. A new load
+    is merged with the commits that it carries over, and reading settles the keys that the
+    remaining ones share. Over ``n`` loads, a row is rewritten at most ``log2(n)`` times, however
+    the keys are distributed. Readers see whole loads only.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.loads = CommitLog(spark, path)
+    Args:
+        resolve: Reduces any rows with the table's columns to one row per key. Applying it in
+            stages must give the same as applying it once, as for "latest wins" or for sums.
+    """
 
-    def merge(
-        self,
-        load: str,
-        rows: DataFrame,
-        locality: Column,
-        resolve: Callable[[DataFrame], DataFrame],
+    def __init__(
+        self, spark: SparkSession, path: str, resolve: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Merge ``rows`` into the table, unless a load of this name has been merged before.
+        self.loads = CommitLog(spark, path)
+        self._spark = spark
+        self._resolve = resolve
 
-        Args:
-            load: The load's name, for instance a month or a batch number.
-            rows: New rows, with the table's columns. Keys may repeat.
-            locality: A non-null integer that depends on the key alone and is equal for keys that
-                tend to arrive together. It must be the same expression in every load.
-            resolve: Reduces stored and new rows to one row per key.
-        """
-        if load in self.loads:
-            return
-        bucket = F.pmod(locality, F.lit(BUCKETS)).alias("bucket")
-        touched = rows.agg(F.collect_set(bucket)).first()[0]
-        if not touched:
-            self.loads.commit(load, rows.limit(0))
+    def merge(self, load: str, rows: DataFrame) -> None:
+        """Insert new keys and update known ones, unless a load of this name has been merged."""
+        folders = self.loads.folders()
+        if load in folders:
             return
-        current = self._current_buckets()
-        replaced = [current[number] for number in touched if number in current]
-        if replaced:
-            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(*replaced))
-        merged = resolve(rows).select(*rows.columns, bucket).hint("rebalance", "bucket")
-        self.loads.commit(load, merged, partition_by=["bucket"])
+        by_number = {sequence_of(folder): folder for folder in folders.values()}
+        merged = max(by_number, default=0)
+        carried = [by_number[number] for number in _covering(merged) - _covering(merged + 1)]
+        if carried:
+            rows = rows.unionByName(self._spark.read.schema(rows.schema).parquet(*carried))
+        self.loads.commit(load, self._resolve(rows))
 
     def read(self) -> DataFrame:
         """The table as of the last complete load."""
-        folders = self._current_buckets().values()
-        return self.spark.read.parquet(*folders) if folders else self.loads.require_latest()
+        current = self._current_folders()
+        if len(current) <= 1:
+            return self.loads.require_latest()
+        return self._resolve(self._spark.read.parquet(*current))
 
     def superseded_folders(self) -> list[str]:
-        """Replaced copies of buckets, which a retention job may delete once no one reads them."""
-        return sorted(set(self._committed_buckets()) - set(self._current_buckets().values()))
+        """Commits that later ones include. A retention job may delete them once no one reads them."""
+        return sorted(set(self.loads.folders().values()) - set(self._current_folders()))
+
+    def _current_folders(self) -> list[str]:
+        by_number = {sequence_of(folder): folder for folder in self.loads.folders().values()}
+        return [by_number[number] for number in _covering(max(by_number, default=0))]
 
-    def _committed_buckets(self) -> list[str]:
-        committed = set(self.loads.folders().values())
-        written = glob(self.spark, f"{self.loads.path}/*/bucket=*")
-        return [folder for folder in written if folder.rsplit("/", 1)[0] in committed]
 
-    def _current_buckets(self) -> dict[int, str]:
-        return {int(folder.rsplit("=", 1)[1]): folder for folder in self._committed_buckets()}
+def _covering(loads: int) -> set[int]:
+    """The commits that hold the first ``loads`` loads between them: for 13, those are 8, 12, 13."""
+    return {loads >> bit << bit for bit in range(loads.bit_length())}

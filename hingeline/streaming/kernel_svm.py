@@ -30,7 +30,7 @@ from hingeline.sources.commits import CommitLog
 from hingeline.sources.workspace import cached
 from hingeline.streaming.batches import start_batches
 
-BUDGET = 192
+BUDGET = 128
 
 
 def start_kernel_svm_updates(
@@ -75,7 +75,8 @@ def _updated(
     rows, n_violators = scored.agg(F.count("*"), F.count_if(F.expr("y * score < 1"))).first()
     if not rows:
         return None
-    recruits = collect_sample(inside_margin(scored), budget // 2, n_violators)
+    quota = budget if saved is None else budget // 2
+    recruits = collect_sample(inside_margin(scored), quota, n_violators)
     pool = recruits.select([ID, "x"]).rename_columns(["proto_id", "coords"])
     pool = pool.append_column("weight", pa.array(np.zeros(len(pool))))
     seen = 0

@@ -23,12 +23,11 @@ def start_daily_losses(
     score_log: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Add each batch's errors and residuals to stored sums per scorer and day of observation."""
-    table = KeyedTable(score_log.sparkSession, f"{path}/daily")
+    table = _daily_sums(score_log.sparkSession, path)
 
     def add_batch(batch: DataFrame, name: str) -> None:
         days = batch.groupBy("scorer", F.to_date("observed_at").alias("obs_day"))
-        with cached(days.agg(*error_sums())) as sums:
-            table.merge(name, sums, F.year("obs_day"), partial(add_error_sums, keys=DAILY_KEYS))
+        table.merge(name, days.agg(*error_sums()))
 
     scores = judged_scores(score_log.where(F.col("observed_at").isNotNull()), "observed_at")
     return start_batches(scores, path, table.loads, add_batch, interval)
@@ -36,10 +35,14 @@ def start_daily_losses(
 
 def read_daily_losses(spark: SparkSession, path: str) -> DataFrame:
     """``(scorer, obs_day, n, zero_one_loss, mean_residual, mse)``."""
-    rates = error_rates(KeyedTable(spark, f"{path}/daily").read(), DAILY_KEYS)
+    rates = error_rates(_daily_sums(spark, path).read(), DAILY_KEYS)
     return rates.select(*DAILY_KEYS, "n", "zero_one_loss", "mean_residual", "mse")
 
 
+def _daily_sums(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, f"{path}/daily", partial(add_error_sums, keys=DAILY_KEYS))
+
+
 def start_running_areas(
     score_log: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hingeline.operators.features import feature_vector
-from hingeline.scoring.current import delivery_points, upsert_scores
+from hingeline.operators.distribution import spread
+from hingeline.scoring.current import delivery_points, score_table
 from hingeline.scoring.kernel_machines import KernelMachines
 from hingeline.scoring.linear import score_linear
 from hingeline.sources.csv import CsvFormat
-from hingeline.sources.keyed_table import KeyedTable
-from hingeline.sources.workspace import cached
 from hingeline.streaming.batches import start_batches, start_query
 
 CSV_OUTPUT_SCHEMA = (
@@ -36,10 +34,7 @@ def start_csv_scoring(
     neither.
     """
     csv_format = replace(csv_format, check_label=False)
-    rows = csv_format.accepted(lines)
-    row_id = F.col(csv_format.id_col).alias("row_id")
-    points = rows.select("file", row_id, feature_vector(rows, csv_format.features))
-    scored = score_linear(points, models, len(csv_format.features))
+    scored = score_linear(csv_format.points(lines), models, len(csv_format.features))
     outcomes = scored.withColumn("outcome", F.lit("scored")).unionByName(
         csv_format.rejected(lines).withColumn("outcome", F.lit("quarantined")),
         allowMissingColumns=True,
@@ -70,16 +65,15 @@ def start_kernel_scoring(
 
     The table itself is the state, so no delivery is ever too late.
     """
-    table = KeyedTable(deliveries.sparkSession, f"{path}/scores")
+    table = score_table(deliveries.sparkSession, f"{path}/scores", "machine")
 
     def upsert(batch: DataFrame, name: str) -> None:
-        with cached(machines.score(delivery_points(batch))) as scored:
-            upsert_scores(table, name, scored, "machine")
+        table.merge(name, machines.score(delivery_points(spread(batch))))
 
     return start_batches(deliveries, path, table.loads, upsert, interval)
 
 
 def read_kernel_scores(spark: SparkSession, path: str) -> DataFrame:
     """``(obs_id, machine, revision, delivery_id, score)``."""
-    scores = KeyedTable(spark, f"{path}/scores").read()
+    scores = score_table(spark, f"{path}/scores", "machine").read()
     return scores.select("obs_id", "machine", "revision", "delivery_id", "score")
