@@ -1,0 +1,115 @@
+"""Gini splits from class histograms, for many tree nodes at once.
+
+A *sample* is a byte matrix with one row per distinct bootstrap row: the bin of each feature, then
+the 0/1 label, then how often the row was drawn. Histograms of parts of a sample add up.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+from hingeline.functions.matrices import slices
+
+MAX_BINS = 32
+
+# An address is ``tree_no << 32 | node_no``, and node i has the children 2i + 1 and 2i + 2. Rows go
+# left if their bin of ``feature`` is at most ``cut``. ``left`` is the left child's position in the
+# array, or 0 while the node is a leaf; the right child comes next.
+NODE = np.dtype(
+    [
+        ("address", "i8"),
+        ("counts", "f8", 2),
+        ("feature", "i8"),
+        ("cut", "i8"),
+        ("decrease", "f8"),
+        ("left", "i8"),
+    ]
+)
+NODE_NO_MASK = 2**32 - 1
+
+NODES_PER_SEARCH = 256
+POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
+
+
+def bootstrap(rows: np.ndarray, keys: np.ndarray, tree_no: int) -> np.ndarray:
+    """A tree's sample of binned, labelled rows: each is drawn Poisson(1) times, by its key."""
+    chances = _scramble(keys ^ _scramble(np.array([tree_no]))) / 2.0**64 + 0.5
+    drawn = np.flatnonzero(chances > POISSON_CDF[0])
+    counts = np.searchsorted(POISSON_CDF, chances[drawn]).astype(np.uint8)
+    return np.column_stack([rows.take(drawn, axis=0), counts])
+
+
+def tried_features(addresses: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """The square root of ``width`` random features for each node, fixed by its address."""
+    tickets = _scramble((_scramble(addresses) ^ seed << 20)[:, None] + np.arange(width))
+    return tickets.argsort(axis=1)[:, : math.ceil(math.sqrt(width))]
+
+
+def histograms(sample: np.ndarray, owners: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Counts by class, node, tried feature and bin. ``owners`` index the rows of ``features``."""
+    nodes, tried = features.shape
+    starts = np.arange(0, sample.size, sample.shape[1])
+    cells = (sample[:, -2] * np.intp(nodes) + owners) * MAX_BINS
+    draws, values = sample[:, -1].astype(float), sample.ravel()
+    counts = np.empty((2, nodes, tried, MAX_BINS))
+    for slot, feature in enumerate(features.T):
+        summed = np.bincount(cells + values[starts + feature[owners]], draws, 2 * nodes * MAX_BINS)
+        counts[:, :, slot] = summed.reshape(2, nodes, MAX_BINS)
+    return counts
+
+
+def can_split(nodes: np.ndarray, max_depth: int) -> np.ndarray:
+    """Whether each node holds both classes and lies above the deepest level."""
+    return nodes["counts"].all(axis=1) & (nodes["address"] & NODE_NO_MASK < 2**max_depth - 1)
+
+
+def split(
+    nodes: np.ndarray, chosen: np.ndarray, features: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """Give each chosen node its best split, if any lowers the impurity, and append the children."""
+    totals = counts[:, :, 0].sum(axis=2).T
+    found = (_best_cuts(counts[:, part]) for part in slices(len(chosen), NODES_PER_SEARCH))
+    best, decrease, left_counts = map(np.concatenate, zip(*found))
+    useful = np.flatnonzero(decrease > 0)
+    parents, (slots, cuts) = chosen[useful], np.divmod(best[useful], MAX_BINS)
+
+    children = np.zeros((len(parents), 2), NODE)
+    addresses = nodes["address"][parents]
+    children["address"] = (addresses + (addresses & NODE_NO_MASK))[:, None] + [1, 2]
+    children["counts"] = np.stack([left_counts, totals - left_counts], axis=1)[useful]
+    grown = np.concatenate([nodes, children.ravel()])
+    grown["counts"][chosen], grown["decrease"][chosen] = totals, decrease
+    grown["feature"][parents], grown["cut"][parents] = features[useful, slots], cuts
+    grown["left"][parents] = np.arange(len(nodes), len(grown), 2)
+    return grown
+
+
+def step_down(nodes: np.ndarray, positions: np.ndarray, sample: np.ndarray) -> np.ndarray:
+    """Each row's position one level further down; rows in leaves stay where they are."""
+    starts = np.arange(0, sample.size, sample.shape[1])
+    goes_right = sample.ravel()[starts + nodes["feature"][positions]] > nodes["cut"][positions]
+    left = nodes["left"][positions]
+    return np.where(left > 0, left + goes_right, positions)
+
+
+def _best_cuts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: the best feature and bin as one index, its decrease, and its left class counts."""
+    up_to_bin = counts.reshape(-1, MAX_BINS) @ np.tri(MAX_BINS).T
+    negatives, positives = below = up_to_bin.reshape(2, counts.shape[1], -1)
+    left = negatives + positives
+    total = left[:, -1:]
+    # The node's rows times its Gini decrease, with the fractions multiplied out.
+    gains = (positives * total - positives[:, -1:] * left) ** 2
+    gains /= np.maximum(left * (total - left), 1)
+    every_node, best = np.arange(len(gains)), gains.argmax(axis=1)
+    return best, 2 * gains[every_node, best] / total[:, 0].clip(1), below[:, every_node, best].T
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser (Steele, Lea and Flood, 2014) on signed 64-bit integers."""
+    bits = values.astype(np.uint64)
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return (bits ^ bits >> 31).view(np.int64)

@@ -60,12 +60,16 @@ def slices(length: int, size: int) -> Iterator[slice]:
 
 
 def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a @ b``, by the same BLAS routine for any shape, so that equal rows get equal results."""
-    if len(a) > 1 and b.shape[1] > 1:
-        return a @ b
-    padded_a = np.repeat(a, 2, axis=0) if len(a) == 1 else a
-    padded_b = np.repeat(b, 2, axis=1) if b.shape[1] == 1 else b
-    return (padded_a @ padded_b)[: len(a), : b.shape[1]].copy()
+    """``a @ b``, in which equal rows of ``a`` get equal results wherever they stand.
+
+    BLAS sums in another order for a lone row and for left-over columns, so both are padded.
+    """
+    rows, columns = len(a), b.shape[1]
+    if rows == 1:
+        a = np.repeat(a, 2, axis=0)
+    if columns % 8:
+        b = np.hstack([b, np.zeros((len(b), -columns % 8))])
+    return (a @ b)[:rows, :columns]
 
 
 def exact_dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -1,43 +1,31 @@
-"""Random forests grown by MLlib and kept as node tables.
-
-Trees are fitted by ``RandomForestRegressor`` on 0/1 labels. Their variance is half the Gini
-impurity, so the splits are those of a Gini forest, and a node's prediction is its positive share.
-``RandomForestClassifier`` would merge sibling leaves that vote alike, which throws away the very
-shares that rank rows and makes a cut-off deep tree differ from a shallow one.
-"""
+"""Random forests of Gini trees, kept as node tables."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hingeline.functions.gini_splits import MAX_BINS
 from hingeline.functions.hashing import DEFAULT_SEED
 from hingeline.functions.vectors import pick
+from hingeline.learning.deep_forest import grow_deep_forest
 from hingeline.operators.scaling import Scaler
 from hingeline.scoring.forest import ForestSize
 from hingeline.sources.tables import local_table
 from hingeline.sources.workspace import cached, scratch_path
 
-MAX_BINS = 32
-
-# MLlib holds the trees of a fit in the application's memory, so a forest that could have more
-# nodes than this is grown a few trees at a time, each lot being written out before the next.
-NODES_PER_FIT = 1_000_000
-
-# MLlib adds the partition number to the seed, so the seeds of lots must lie far apart.
-SEED_STRIDE = 1 << 32
+MAX_DEPTH = 30
 
-# Below this depth, finding a row's node again is cheaper than caching it.
-NODE_CACHE_DEPTH = 8
+# MLlib keeps a forest in the application's memory, so it gets those that cannot exceed this.
+MAX_MLLIB_NODES = 32_768
 
-# Small tables are split into at most this many partitions of at least this many rows.
+# A table is split into up to PREFERRED_PARTITIONS partitions, or more if they would be too large.
 MIN_ROWS_PER_PARTITION = 25_000
 MAX_ROWS_PER_PARTITION = 500_000
 PREFERRED_PARTITIONS = 32
@@ -46,30 +34,20 @@ PREFERRED_PARTITIONS = 32
 def fit_forest(points: DataFrame, size: ForestSize, seed: int = DEFAULT_SEED) -> DataFrame:
     """Grow Gini trees on bootstrap samples, trying the square root of the features at each node.
 
-    The result is a node table without ``model`` (see :mod:`hingeline.scoring.forest`), plus each
-    split's ``gini_decrease`` times its node's bootstrap rows. It depends on the rows and the seed
-    alone, not on how the rows are stored or partitioned.
+    The result is a node table without ``model`` (see :mod:`hingeline.scoring.forest`) in which
+    node ``i`` has the children ``2i + 1`` and ``2i + 2``. It adds each split's ``gini_decrease``
+    times its node's bootstrap rows. It depends on the rows and the seed alone, not on how the
+    rows are stored or partitioned.
     """
-    spark = points.sparkSession
+    if size.trees < 1 or not 1 <= size.depth <= MAX_DEPTH:
+        raise ValueError(f"a forest needs trees, and a depth from 1 to {MAX_DEPTH}; got {size}")
     rows = points.count()
     if not rows:
         raise ValueError("cannot grow a forest on an empty training table")
-    most_nodes_per_tree = min(2 ** (size.depth + 1), 2 * rows)
-    trees_per_fit = max(1, NODES_PER_FIT // most_nodes_per_tree)
-    lots = []
-    with cached(_in_repeatable_order(points, rows)) as examples:
-        for first_tree in range(0, size.trees, trees_per_fit):
-            path = scratch_path(spark, "trees")
-            RandomForestRegressor(
-                numTrees=min(trees_per_fit, size.trees - first_tree),
-                maxDepth=size.depth,
-                maxBins=MAX_BINS,
-                featureSubsetStrategy="sqrt",
-                cacheNodeIds=size.depth > NODE_CACHE_DEPTH,
-                seed=seed + first_tree * SEED_STRIDE,
-            ).fit(examples).save(path)
-            lots.append(_read_nodes(spark, path, first_tree))
-    return reduce(DataFrame.unionByName, lots)
+    with cached(_in_repeatable_order(points, rows, seed)) as ordered:
+        if size.trees * 2 ** (size.depth + 1) <= MAX_MLLIB_NODES:
+            return _grow_with_mllib(ordered, size, seed)
+        return grow_deep_forest(ordered, rows, size, seed)
 
 
 def fit_scaled_forest(
@@ -98,23 +76,8 @@ def feature_importances(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     return local_table(nodes.sparkSession, rows, "feature string, importance double, place int")
 
 
-def in_heap_order(nodes: DataFrame) -> DataFrame:
-    """Renumber fitted trees so that node ``i`` has the children ``2i + 1`` and ``2i + 2``."""
-
-    def renumber(tree: pd.DataFrame) -> pd.DataFrame:
-        numbers = {0: 0}
-        # MLlib numbers every parent before its children.
-        for node in tree.dropna(subset="feature_no").sort_values("node_no").itertuples():
-            numbers[int(node.left_no)] = 2 * numbers[node.node_no] + 1
-            numbers[int(node.right_no)] = 2 * numbers[node.node_no] + 2
-        links = ("node_no", "left_no", "right_no")
-        return tree.assign(**{name: tree[name].map(numbers).astype("Int32") for name in links})
-
-    return nodes.groupBy("tree_no").applyInPandas(renumber, nodes.schema)
-
-
-def _in_repeatable_order(points: DataFrame, rows: int) -> DataFrame:
-    """MLlib draws bootstrap samples by position, so each row gets a place fixed by its values."""
+def _in_repeatable_order(points: DataFrame, rows: int, seed: int) -> DataFrame:
+    """``(key, x, y)``, where each row's place and its random key follow from its values."""
     partitions = max(
         math.ceil(rows / MAX_ROWS_PER_PARTITION),
         min(rows // MIN_ROWS_PER_PARTITION, PREFERRED_PARTITIONS),
@@ -124,20 +87,35 @@ def _in_repeatable_order(points: DataFrame, rows: int) -> DataFrame:
         points.groupBy("x", "y")
         .agg(F.count("*").alias("copies"))
         .withColumn("lot", F.expr(f"explode(sequence(1, least(copies, {partitions})))"))
+        .withColumn("place", F.xxhash64(F.lit(seed), "x", "y", "lot"))
     )
     return (
-        lots.repartition(partitions, "x", "y", "lot")
-        .sortWithinPartitions("x", "y")
+        lots.repartition(partitions, "place")
+        .sortWithinPartitions("place")
         .withColumn("copy", F.expr(f"explode(sequence(lot, copies, {partitions}))"))
-        .select(array_to_vector("x").alias("features"), F.expr("double(y > 0) AS label"))
+        .select(F.xxhash64("place", "copy").alias("key"), "x", "y")
     )
 
 
-def _read_nodes(spark: SparkSession, model_path: str, trees_before: int) -> DataFrame:
-    """The node table of a saved MLlib forest, whose ``data`` folder is a Parquet table."""
-    saved = spark.read.parquet(f"{model_path}/data").select("treeID", "nodeData.*")
-    return saved.selectExpr(
-        f"treeID + {trees_before + 1} AS tree_no",
+def _grow_with_mllib(points: DataFrame, size: ForestSize, seed: int) -> DataFrame:
+    """Fit MLlib's forest, save it, and read its nodes from the saved Parquet table.
+
+    The regressor is used, on 0/1 labels. Their variance is half the Gini impurity, so its splits
+    are those of a Gini forest, and a node's prediction is its positive share. The classifier would
+    merge sibling leaves that vote alike, and so throw away the very shares that rank rows.
+    """
+    examples = points.select(array_to_vector("x").alias("features"), F.expr("double(y > 0) label"))
+    path = scratch_path(points.sparkSession, "forest")
+    RandomForestRegressor(
+        numTrees=size.trees,
+        maxDepth=size.depth,
+        maxBins=MAX_BINS,
+        featureSubsetStrategy="sqrt",
+        seed=seed,
+    ).fit(examples).save(path)
+    saved = points.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    nodes = saved.selectExpr(
+        "treeID + 1 AS tree_no",
         "id AS node_no",
         "if(leftChild < 0, NULL, split.featureIndex + 1) AS feature_no",
         "if(leftChild < 0, NULL, get(split.leftCategoriesOrThreshold, 0)) AS threshold",
@@ -146,3 +124,16 @@ def _read_nodes(spark: SparkSession, model_path: str, trees_before: int) -> Data
         "prediction AS positive_share",
         "if(leftChild < 0, 0, 2 * gain * impurityStats[0]) AS gini_decrease",
     )
+    return nodes.groupBy("tree_no").applyInArrow(_renumber, nodes.schema)
+
+
+def _renumber(tree: pa.Table) -> pa.Table:
+    """Replace MLlib's node numbers, in which every parent comes before its children."""
+    nodes, numbers = tree.sort_by("node_no").to_pylist(), {0: 0}
+    for node in nodes:
+        node["node_no"] = numbers[node["node_no"]]
+        if node["feature_no"] is not None:
+            for child, side in enumerate(("left_no", "right_no"), 2 * node["node_no"] + 1):
+                numbers[node[side]] = child
+                node[side] = child
+    return pa.Table.from_pylist(nodes, tree.schema)

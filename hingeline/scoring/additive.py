@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from hingeline.functions.matrices import split_by, to_matrix
-from hingeline.operators.distribution import TileSide, collect_within, tiles, with_each
+from hingeline.operators.distribution import TileSide, tiles, with_each
 from hingeline.sources.workspace import materialize
 
 MAX_SHIPPED_BYTES = 64 << 20
@@ -54,9 +54,8 @@ class AdditiveModels:
         self._layout = layout
         self._max_parts = max_parts
         self._predictors: dict[object, Predictor] | None = None
-        small = collect_within(parts, max_parts)
-        if small is not None:
-            models = split_by(small, layout.name_col)
+        if parts.count() <= max_parts:
+            models = split_by(parts.toArrow(), layout.name_col)
             self._predictors = {name.as_py(): layout.compile(rows) for name, rows in models}
 
     def score(self, points: DataFrame) -> DataFrame:
