@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,11 +63,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(SHOWN_ROWS, truncate=False)
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def ready_made_queries(
+    modules: Sequence[ModuleType] = QUERY_MODULES,
+) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules, by name."""
     return {
         name: function
-        for module in QUERY_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

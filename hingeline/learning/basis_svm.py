@@ -30,7 +30,7 @@ OBJECTIVE_TOLERANCE = 5e-4
 def fit_basis_svm(
     points: DataFrame, kernel: AnyKernel, reg: float, basis_size: int = BASIS_SIZE
 ) -> KernelMachines:
-    """Minimise ``mean hinge loss + reg * |f|^2 / 2`` over machines on ``basis_size`` of the rows."""
+    """Minimise ``mean hinge loss + reg * |f|^2 / 2`` over machines on ``basis_size`` rows."""
     if not reg > 0:
         raise ValueError(f"reg must be positive, got {reg}")
     rows = points.count()

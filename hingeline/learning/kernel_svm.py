@@ -137,7 +137,7 @@ def _replay(
 
 
 def _averaged(updates: DataFrame, runs: Mapping[str, SvmRun], schedule: DrawSchedule) -> DataFrame:
-    """The mean of the machines of all steps: an update counts ``1 / t`` in each later step ``t``."""
+    """The mean machine of all steps: an update counts ``1 / t`` in each later step ``t``."""
     later_steps = np.append(np.cumsum(1 / np.arange(schedule.steps, 0, -1))[::-1], 0.0)
     regs = F.map_from_arrays(F.lit(list(runs)), F.lit([float(run.reg) for run in runs.values()]))
     draws = schedule.steps * schedule.batch_size

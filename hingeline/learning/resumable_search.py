@@ -18,9 +18,7 @@ from hingeline.scoring.linear import LINEAR_MODEL_SCHEMA
 from hingeline.sources.commits import CommitLog
 from hingeline.sources.tables import local_table
 
-FIT_SCHEMA = (
-    "reg double, mix double, fold int, n_train long, n_validation long, roc_area double"
-)
+FIT_SCHEMA = "reg double, mix double, fold int, n_train long, n_validation long, roc_area double"
 
 Fit = tuple[Penalty, int]
 
@@ -103,9 +101,8 @@ class ResumableSearch:
     def _result(self, stored: dict[Fit, Row]) -> SearchResult:
         if any(fit not in stored for fit in self._all_fits()):
             raise RuntimeError(f"the search at {self.path} is not finished; run it again")
-        return SearchResult.of(
-            [[stored[penalty, fold].roc_area for penalty in self.grid] for fold in range(self.folds)]
-        )
+        areas = [[stored[p, fold].roc_area for p in self.grid] for fold in range(self.folds)]
+        return SearchResult.of(areas)
 
     def _all_fits(self) -> list[Fit]:
         return [(penalty, fold) for fold in range(self.folds) for penalty in self.grid]

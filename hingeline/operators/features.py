@@ -78,7 +78,8 @@ def usable_rows(
     df: DataFrame, features: Sequence[str] | None = None, label_col: str = LABEL
 ) -> DataFrame:
     """The rows that can be learned from: finite features and a known label."""
-    return df.where(has_finite_features(df, _chosen(df, features)) & is_known_label(F.col(label_col)))
+    finite = has_finite_features(df, _chosen(df, features))
+    return df.where(finite & is_known_label(F.col(label_col)))
 
 
 def unusable_rows(

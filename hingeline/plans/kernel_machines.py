@@ -74,9 +74,9 @@ def dense_kernel_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     training, holdout = read_both(spark, data_dir)
     kernel = Kernel("RBF", sigma=1.0)
-    weight = F.col("y") / max(training.labeled().count(), 1)
-    dense = training.spread().labeled(ID)
-    dense = dense.select(F.col(ID).alias("proto_id"), F.col("x").alias("coords"), weight.alias("weight"))
+    rows = max(training.labeled().count(), 1)
+    points = training.spread().labeled(ID)
+    dense = points.selectExpr("row_id AS proto_id", "x AS coords", f"y / {rows} AS weight")
     compact = compress_prototypes(dense, kernel, holdout.finite(ID), DENSE_SCORE_TOLERANCE)
     machine = KernelMachines.of({"dense": kernel}, compact.withColumn("machine", F.lit("dense")))
     return machine.score(holdout.spread().finite(ID)).drop("machine")

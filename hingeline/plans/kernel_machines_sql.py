@@ -1,5 +1,6 @@
 """What the queries on saved kernel machines return, as DuckDB SQL."""
 
+from hingeline.plans.inputs import FEATURES
 from hingeline.plans.inputs_sql import every_row, finite_rows, usable_rows
 
 _OWN_KERNEL = """CASE kernel
@@ -7,7 +8,8 @@ _OWN_KERNEL = """CASE kernel
     WHEN 'polynomial' THEN (poly_offset + list_dot_product(x, coords)) ** poly_degree
     ELSE exp(-(list_distance(x, coords) ** 2) / (2 * sigma ** 2))
 END"""
-_LAPLACIAN_KERNEL = f"exp(-({' + '.join(f'abs(x[{i}] - coords[{i}])' for i in range(1, 17))}) / sigma)"
+_DIFFERENCES = " + ".join(f"abs(x[{i}] - coords[{i}])" for i in range(1, len(FEATURES) + 1))
+_LAPLACIAN_KERNEL = f"exp(-({_DIFFERENCES}) / sigma)"
 
 
 def machine_scores(points: str, columns: str, kernel: str = _OWN_KERNEL) -> str:

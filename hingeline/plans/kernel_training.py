@@ -57,7 +57,8 @@ def kernel_svm_kernel_comparison(spark: SparkSession, data_dir: str) -> DataFram
     """Each kernel's model size, error rate and ROC area, trained and tested on scaled features."""
     training, holdout = read_both(spark, data_dir)
     scaler = Scaler.fit(training.labeled(), training.width)
-    train, test = scaler.transform(training.labeled(ID)), scaler.transform(holdout.spread().labeled())
+    train = scaler.transform(training.labeled(ID))
+    test = scaler.transform(holdout.spread().labeled())
     machines = train_kernel_svms(train, ONE_RUN_PER_KERNEL, MINIBATCHES)
     scored = materialize(machines.score(test), "kernel-scores")
     sizes = machines.prototypes.groupBy("machine").agg(F.count("*").alias("n_prototypes"))
@@ -83,7 +84,7 @@ def kernel_svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rbf_svm_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the test rows with an RBF SVM of width 4 that learned from every scaled training row."""
+    """Score the test rows with an RBF SVM of width 4 fitted on every scaled training row."""
     training, holdout = read_both(spark, data_dir)
     scaler = Scaler.fit(training.labeled(), training.width)
     train = scaler.transform(training.spread().labeled(ID))

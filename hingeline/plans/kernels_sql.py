@@ -9,8 +9,8 @@ _OPERANDS = """(
 _PAIRS = f"""(
     SELECT a.point_id AS left_id, b.point_id AS right_id, batch_id,
         a.side = 'w' AND b.side = 'x' AS left_to_right,
-        CASE WHEN len(a.coords) = len(b.coords) THEN list_dot_product(a.coords, b.coords) END AS dot,
-        CASE WHEN len(a.coords) = len(b.coords) THEN {sq_distance("a.coords", "b.coords")} END AS d2
+        if(len(a.coords) = len(b.coords), list_dot_product(a.coords, b.coords), NULL) AS dot,
+        if(len(a.coords) = len(b.coords), {sq_distance("a.coords", "b.coords")}, NULL) AS d2
     FROM {_OPERANDS} a JOIN {_OPERANDS} b USING (batch_id)
 )"""
 

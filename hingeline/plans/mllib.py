@@ -36,7 +36,7 @@ def fit_save_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every test row with a fitted model whose stages are assembler, scaler and kernel SVM."""
+    """Score every test row with one fitted model of assembler, scaler and kernel SVM."""
     training, holdout = read_both(spark, data_dir)
     model = _fit(training, KernelSVM(sigma=4.0, regParam=0.01, steps=100, batchSize=16))
     return predict(model, holdout.spread().table).drop("probability")
@@ -72,7 +72,8 @@ def best_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = zip(training.features, scaler.std.tolist(), classifier.coefficients.toArray().tolist())
     best = tuned.settings[tuned.result.best]
     rows = [(*term, *best) for term in (*terms, ("intercept", None, classifier.intercept))]
-    return local_table(spark, rows, "term string, scale double, coef double, reg double, mix double")
+    schema = "term string, scale double, coef double, reg double, mix double"
+    return local_table(spark, rows, schema)
 
 
 def _fit(training: Observations, classifier: Estimator) -> PipelineModel:

@@ -62,7 +62,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable test rows, each feature divided by its deviation over the training rows."""
     training, holdout = read_both(spark, data_dir)
     scaled = Scaler.fit(training.labeled(), training.width).transform(holdout.labeled(ID))
-    return scaled.select(ID, *(F.get("x", i).alias(name) for i, name in enumerate(holdout.features)))
+    columns = (F.get("x", position).alias(name) for position, name in enumerate(holdout.features))
+    return scaled.select(ID, *columns)
 
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,5 +41,5 @@ def score_table(spark: SparkSession, path: str, model_col: str) -> KeyedTable:
     The highest revision wins, then the highest delivery id, whenever they arrive. The outcome
     therefore depends neither on the order of loads nor on their being repeated.
     """
-    latest = partial(latest_per_key, keys=["obs_id", model_col], version=["revision", "delivery_id"])
-    return KeyedTable(spark, path, latest)
+    keys, version = ["obs_id", model_col], ["revision", "delivery_id"]
+    return KeyedTable(spark, path, partial(latest_per_key, keys=keys, version=version))

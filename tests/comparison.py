@@ -22,7 +22,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
     flat = [field for field in actual.schema if not pa.types.is_list(field.type)]
-    order = [(f.name, "ascending") for f in sorted(flat, key=lambda f: pa.types.is_floating(f.type))]
+    flat.sort(key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in flat]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.schema.names:
         got, wanted = actual[name].combine_chunks(), expected[name].combine_chunks()

@@ -90,8 +90,8 @@ def test_candidate_areas_are_exact(spark, scorers, scores_per_range):
     y = scorers["smooth"][1]
     scores = np.column_stack([*(own for own, _ in scorers.values()), np.zeros(len(y))])
     parts = np.where(np.arange(len(y)) % 3 > 0, "large", np.where(y > 0, "positive", "negative"))
-    frame = spark.createDataFrame(pa.table({"fold": parts, "y": y, "scores": to_list_array(scores)}))
-    areas = candidate_roc_areas(frame, "fold", scores_per_range)
+    table = pa.table({"fold": parts, "y": y, "scores": to_list_array(scores)})
+    areas = candidate_roc_areas(spark.createDataFrame(table), "fold", scores_per_range)
     large = parts == "large"
     expected = [roc_area(column, y[large]) for column in scores[large].T]
     assert areas["large"].roc_areas == pytest.approx(expected, abs=1e-12)

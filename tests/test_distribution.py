@@ -30,7 +30,8 @@ def test_a_join_side_is_broadcast_only_if_it_is_small(spark):
 
 
 def test_a_hot_key_is_cut_into_tiles_that_cover_each_pair_once(spark):
-    side = TileSide(spark.range(900).selectExpr("id", "if(id < 600, -1, id % 30) AS key"), ["id"], 50)
+    rows = spark.range(900).selectExpr("id", "if(id < 600, -1, id % 30) AS key")
+    side = TileSide(rows, ["id"], 50)
 
     def shape(left, right):
         return pa.table({"down": [len(left)], "across": [len(right)]})
@@ -68,7 +69,8 @@ def test_each_population_is_ranked_on_its_own(spark):
     points = made_up_points(300)
     members = {0: points.ids, 1: points.ids[points.y > 0]}
     populations = F.expr("if(y > 0, array(0, 1), array(0))")
-    draws = draw_rows(points.frame(spark).repartition(5), DrawSchedule(7, 30), populations).collect()
+    frame = points.frame(spark).repartition(5)
+    draws = draw_rows(frame, DrawSchedule(7, 30), populations).collect()
     assert len(draws) == 2 * 7 * 30
     for draw in draws:
         ids = members[draw.population]

@@ -67,7 +67,8 @@ def test_the_logistic_job_from_the_command_line(spark, paths, tmp_path):
     scores = assert_reports_saved_model(rows, score_linear(TEST.frame(spark), saved, 4))
     best = next(row for row in rows if row.is_best)
     assert scores == pytest.approx(fit_logistic(TRAIN, best.reg, best.mix).scores(TEST.x), abs=1e-4)
-    assert sorted(row.line for row in spark.read.parquet(rejects).collect()) == sorted(BAD_LINES * 2)
+    rejected = [row.line for row in spark.read.parquet(rejects).collect()]
+    assert sorted(rejected) == sorted(BAD_LINES * 2)
 
 
 def test_the_linear_svm_job(spark, paths):

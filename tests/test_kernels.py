@@ -22,7 +22,8 @@ FIRST_ROWS = {
 
 
 def matrices(largest):
-    return arrays(float, array_shapes(min_dims=2, max_dims=2), elements=st.floats(-largest, largest))
+    elements = st.floats(-largest, largest)
+    return arrays(float, array_shapes(min_dims=2, max_dims=2), elements=elements)
 
 
 @pytest.mark.parametrize("name", KERNEL_NAMES)
@@ -33,7 +34,8 @@ def test_every_form_of_a_kernel_gives_the_known_values(spark, name):
     rows = [([1.0, 0.0], other) for other in (*FOUR_POINTS.tolist(), [1.0])]
     pairs = local_table(spark, rows, "a array<float>, b array<double>")
     for width in (None, 2):
-        *values, unequal = (row[0] for row in pairs.select(kernel.column("a", "b", width)).collect())
+        column = kernel.column("a", "b", width)
+        *values, unequal = (row[0] for row in pairs.select(column).collect())
         assert (values, unequal) == (expected, None)
 
 
@@ -102,7 +104,8 @@ def test_top_neighbors_of_the_test_table(spark, odd_data):
 def test_a_small_table_gives_each_pair_once(spark, rows):
     points = made_up_points(rows)
     found = sorted(row.sq_distance for row in random_pairs(points.frame(spark), rows).collect())
-    assert found == pytest.approx(sorted(sq_distances(points.x, points.x)[np.triu_indices(rows, 1)]))
+    every_pair = sq_distances(points.x, points.x)[np.triu_indices(rows, 1)]
+    assert found == pytest.approx(sorted(every_pair))
 
 
 def test_distance_percentiles_have_nearly_the_right_rank(spark, odd_data):

@@ -34,7 +34,9 @@ def test_a_saved_and_loaded_model_scores_every_test_row(spark, odd_data):
     assert (scored.prediction == (scored.score > 0)).all()
 
 
-@pytest.mark.parametrize("query", [mllib.logistic_regression, mllib.linear_svm, mllib.random_forest])
+@pytest.mark.parametrize(
+    "query", [mllib.logistic_regression, mllib.linear_svm, mllib.random_forest]
+)
 def test_each_classifier_ranks_well_in_a_session_that_observes_metrics(spark, small_data, query):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     areas = dict(query(spark, small_data).collect())

@@ -43,7 +43,8 @@ def test_every_load_counts_once_even_after_retention(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), add_up)
     expected = {"shared": 0}
     for number in range(7):
-        load = local_table(spark, [("shared", 2**number), (f"k{number}", 1)], "key string, amount long")
+        rows = [("shared", 2**number), (f"k{number}", 1)]
+        load = local_table(spark, rows, "key string, amount long")
         table.merge(f"load-{number}", load)
         table.merge(f"load-{number}", load)
         expected |= {"shared": expected["shared"] + 2**number, f"k{number}": 1}

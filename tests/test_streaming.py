@@ -111,10 +111,12 @@ def test_the_streamed_logistic_model_is_close_to_a_fit_on_all_rows(spark, medium
 def test_the_streamed_kernel_svm_stays_within_its_budget(spark, medium_data, replay):
     run = SvmRun(Kernel("RBF", sigma=3.0), reg=0.001)
     start = partial(kernel_svm.start_kernel_svm_updates, run=run, budget=60)
-    machine = kernel_svm.read_kernel_svm(spark, run.kernel, replay(medium_data, "crime_train", start))
+    state = replay(medium_data, "crime_train", start)
+    machine = kernel_svm.read_kernel_svm(spark, run.kernel, state)
     train, prototypes = read_points(medium_data, "crime_train"), machine.prototypes.collect()
     assert len(prototypes) == 60
     for row in prototypes:
-        assert (row.coords, row.n_train) == (train.x[train.ids == row.proto_id][0].tolist(), len(train.y))
+        assert [row.coords] == train.x[train.ids == row.proto_id].tolist()
+        assert row.n_train == len(train.y)
     scored = machine.score(read_holdout(spark, medium_data).labeled()).toPandas()
     assert roc_area(scored.score, scored.y) > 0.78
