@@ -18,7 +18,10 @@ LINEAR_SCORE = f"""CASE WHEN x IS NOT NULL THEN intercept + list_sum([
 
 def every_row(table: str) -> str:
     """All rows, with ``x`` where every feature is finite."""
-    return f"(SELECT *, CASE WHEN {ALL_FINITE} THEN {VECTOR} END AS x FROM {table})"
+    return f"""(
+        FROM {finite_rows(table)}
+        UNION ALL SELECT *, NULL FROM {table} WHERE ({ALL_FINITE}) IS NOT TRUE
+    )"""
 
 
 def finite_rows(table: str) -> str:

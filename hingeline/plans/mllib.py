@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hingeline.learning.estimator import KernelSVM
 from hingeline.learning.pipelines import (
@@ -24,6 +25,11 @@ from hingeline.sources.workspace import materialize, scratch_path
 TUNED_AXES = {"regParam": (0.001, 0.1), "elasticNetParam": (0.1, 1.0)}
 
 
+def pipeline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scales and coefficients of assembler, scaler and logistic regression fitted as one."""
+    return _terms(spark, _fit(read_training(spark, data_dir), logistic_classifier()))
+
+
 def fit_save_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit assembler, scaler and logistic regression as one model, save it and load it again.
 
@@ -68,12 +74,16 @@ def best_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best of those settings, and its coefficients when refitted on all training rows."""
     training = read_training(spark, data_dir)
     tuned = _tune(training)
-    _, scaler, classifier = tuned.best_model.stages
-    terms = zip(training.features, scaler.std.tolist(), classifier.coefficients.toArray().tolist())
-    best = tuned.settings[tuned.result.best]
-    rows = [(*term, *best) for term in (*terms, ("intercept", None, classifier.intercept))]
-    schema = "term string, scale double, coef double, reg double, mix double"
-    return local_table(spark, rows, schema)
+    reg, mix = tuned.settings[tuned.result.best]
+    return _terms(spark, tuned.best_model).withColumns({"reg": F.lit(reg), "mix": F.lit(mix)})
+
+
+def _terms(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    assembler, scaler, classifier = model.stages
+    coefs = classifier.coefficients.toArray().tolist()
+    terms = list(zip(assembler.getInputCols(), scaler.std.tolist(), coefs))
+    terms.append(("intercept", None, classifier.intercept))
+    return local_table(spark, terms, "term string, scale double, coef double")
 
 
 def _fit(training: Observations, classifier: Estimator) -> PipelineModel:

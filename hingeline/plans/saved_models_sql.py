@@ -27,8 +27,9 @@ visits AS (
         ON child.model = step.model AND child.tree_no = step.tree_no AND child.node_no = next_no
 ),
 forest_scores AS (
-    SELECT row_id, model, sum(positive_share) AS score, avg(positive_share) AS probability
-    FROM visits WHERE feature_no IS NULL GROUP BY ALL
+    SELECT row_id, model, sum(if(feature_no IS NULL, positive_share, 0)) AS score,
+        score / count(*) FILTER (moves = 0) AS probability
+    FROM visits GROUP BY row_id, model
 )"""
 
 LATEST_DELIVERIES = f"""(
@@ -91,11 +92,9 @@ FOREST_SIZE_AREAS = f"""
 WITH {_WALKS}, sizes AS (
     FROM unnest([10, 50, 100]) trees(max_trees), unnest([2, 5, 10, 30]) depths(max_depth)
 ), sums AS (
-    SELECT row_id, model, max_trees, max_depth, count(*)::int AS n_trees,
-        round(sum(positive_share), 9) AS score
-    FROM visits, sizes
-    WHERE tree_no <= max_trees AND (moves = max_depth OR feature_no IS NULL AND moves < max_depth)
-    GROUP BY ALL
+    SELECT row_id, model, max_trees, max_depth, (count(*) FILTER (moves = 0))::int AS n_trees,
+        round(sum(if(moves = max_depth OR feature_no IS NULL, positive_share, 0)), 9) AS score
+    FROM visits, sizes WHERE tree_no <= max_trees AND moves <= max_depth GROUP BY ALL
 ), scored AS (FROM sums JOIN {_HOLDOUT} USING (row_id))
 SELECT model, max_trees, max_depth, n_trees, n_positive + n_negative AS n, roc_area
 FROM {areas("scored", "model, max_trees, max_depth, n_trees")}
