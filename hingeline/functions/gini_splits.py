@@ -7,16 +7,16 @@ the 0/1 label, then how often the row was drawn. Histograms of parts of a sample
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
-from hingeline.functions.matrices import slices
-
 MAX_BINS = 32
 
 # An address is ``tree_no << 32 | node_no``, and node i has the children 2i + 1 and 2i + 2. Rows go
 # left if their bin of ``feature`` is at most ``cut``. ``left`` is the left child's position in the
-# array, or 0 while the node is a leaf; the right child comes next.
+# array, or 0 while the node is a leaf; the right child comes next. ``counts`` are the node's
+# bootstrap rows and the positive ones among them.
 NODE = np.dtype(
     [
         ("address", "i8"),
@@ -29,10 +29,21 @@ NODE = np.dtype(
 )
 NODE_NO_MASK = 2**32 - 1
 
-NODES_PER_SEARCH = 256
 POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
 
 
+class Histograms(NamedTuple):
+    """The non-empty cells of some nodes' histograms, each of which has at least one.
+
+    Attributes:
+        cells: Ascending positions in an array of nodes by tried features by bins.
+        counts: Two rows, with the bootstrap rows and the positive ones of each cell.
+    """
+
+    cells: np.ndarray
+    counts: np.ndarray
+
+
 def bootstrap(rows: np.ndarray, keys: np.ndarray, tree_no: int) -> np.ndarray:
     """A tree's sample of binned, labelled rows: each is drawn Poisson(1) times, by its key."""
     chances = _scramble(keys ^ _scramble(np.array([tree_no]))) / 2.0**64 + 0.5
@@ -47,41 +58,47 @@ def tried_features(addresses: np.ndarray, width: int, seed: int) -> np.ndarray:
     return tickets.argsort(axis=1)[:, : math.ceil(math.sqrt(width))]
 
 
-def histograms(sample: np.ndarray, owners: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Counts by class, node, tried feature and bin. ``owners`` index the rows of ``features``."""
-    nodes, tried = features.shape
+def histograms(sample: np.ndarray, owners: np.ndarray, features: np.ndarray) -> Histograms:
+    """The histograms of a sample in which ``owners`` give each row's row of ``features``."""
+    # Cell, label and draws are packed into one integer, as plain sorts are by far the fastest.
+    tried, kind = features.shape[1], np.uint32 if features.size < 2**22 else np.uint64
+    common = (owners.astype(kind) * (tried * MAX_BINS) << 5) + (sample[:, -2] * 16 + sample[:, -1])
     starts = np.arange(0, sample.size, sample.shape[1])
-    cells = (sample[:, -2] * np.intp(nodes) + owners) * MAX_BINS
-    draws, values = sample[:, -1].astype(float), sample.ravel()
-    counts = np.empty((2, nodes, tried, MAX_BINS))
+    packed = np.empty((tried, len(sample)), kind)
     for slot, feature in enumerate(features.T):
-        summed = np.bincount(cells + values[starts + feature[owners]], draws, 2 * nodes * MAX_BINS)
-        counts[:, :, slot] = summed.reshape(2, nodes, MAX_BINS)
-    return counts
+        bins = sample.ravel().take(starts + feature.take(owners)).astype(kind)
+        packed[slot] = common + (bins + slot * MAX_BINS << 5)
+    packed = packed.ravel()
+    packed.sort()
+    cells, draws = packed >> 5, packed & 15
+    firsts = np.append(0, np.flatnonzero(cells[1:] != cells[:-1]) + 1)
+    positive_draws = draws * (packed >> 4 & 1)
+    counts = [np.add.reduceat(own, firsts, dtype=kind) for own in (draws, positive_draws)]
+    return Histograms(cells[firsts].astype(np.intp), np.array(counts, dtype=float))
 
 
 def can_split(nodes: np.ndarray, max_depth: int) -> np.ndarray:
     """Whether each node holds both classes and lies above the deepest level."""
-    return nodes["counts"].all(axis=1) & (nodes["address"] & NODE_NO_MASK < 2**max_depth - 1)
+    rows, positives = nodes["counts"].T
+    is_high_enough = nodes["address"] & NODE_NO_MASK < 2**max_depth - 1
+    return (positives > 0) & (positives < rows) & is_high_enough
 
 
 def split(
-    nodes: np.ndarray, chosen: np.ndarray, features: np.ndarray, counts: np.ndarray
+    nodes: np.ndarray, chosen: np.ndarray, features: np.ndarray, counted: Histograms
 ) -> np.ndarray:
     """Give each chosen node its best split, if any lowers the impurity, and append the children."""
-    totals = counts[:, :, 0].sum(axis=2).T
-    found = (_best_cuts(counts[:, part]) for part in slices(len(chosen), NODES_PER_SEARCH))
-    best, decrease, left_counts = map(np.concatenate, zip(*found))
+    totals, best_cells, decrease, left_counts = _best_cuts(counted, *features.shape)
     useful = np.flatnonzero(decrease > 0)
-    parents, (slots, cuts) = chosen[useful], np.divmod(best[useful], MAX_BINS)
+    parents, (slots, cuts) = chosen[useful], np.divmod(best_cells[useful], MAX_BINS)
 
     children = np.zeros((len(parents), 2), NODE)
     addresses = nodes["address"][parents]
     children["address"] = (addresses + (addresses & NODE_NO_MASK))[:, None] + [1, 2]
     children["counts"] = np.stack([left_counts, totals - left_counts], axis=1)[useful]
-    grown = np.concatenate([nodes, children.ravel()])
+    grown = np.append(nodes.view(np.int64), children.view(np.int64)).view(NODE)
     grown["counts"][chosen], grown["decrease"][chosen] = totals, decrease
-    grown["feature"][parents], grown["cut"][parents] = features[useful, slots], cuts
+    grown["feature"][parents], grown["cut"][parents] = features.ravel()[slots], cuts
     grown["left"][parents] = np.arange(len(nodes), len(grown), 2)
     return grown
 
@@ -89,22 +106,27 @@ def split(
 def step_down(nodes: np.ndarray, positions: np.ndarray, sample: np.ndarray) -> np.ndarray:
     """Each row's position one level further down; rows in leaves stay where they are."""
     starts = np.arange(0, sample.size, sample.shape[1])
-    goes_right = sample.ravel()[starts + nodes["feature"][positions]] > nodes["cut"][positions]
-    left = nodes["left"][positions]
-    return np.where(left > 0, left + goes_right, positions)
-
-
-def _best_cuts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: the best feature and bin as one index, its decrease, and its left class counts."""
-    up_to_bin = counts.reshape(-1, MAX_BINS) @ np.tri(MAX_BINS).T
-    negatives, positives = below = up_to_bin.reshape(2, counts.shape[1], -1)
-    left = negatives + positives
-    total = left[:, -1:]
+    bins = sample.ravel().take(starts + nodes["feature"].take(positions))
+    left = nodes["left"].take(positions)
+    return np.where(left > 0, left + (bins > nodes["cut"].take(positions)), positions)
+
+
+def _best_cuts(counted: Histograms, nodes: int, tried: int) -> tuple[np.ndarray, ...]:
+    """Per node: its counts, the cell after which to cut, the decrease, and the left counts."""
+    slots = counted.cells // MAX_BINS
+    owners = slots // tried
+    running = np.cumulative_sum(counted.counts, axis=1, include_initial=True)
+    starts = np.searchsorted(slots, np.arange(nodes * tried + 1))
+    totals = np.diff(running.take(starts, axis=1))[:, ::tried]
+    rows, positives = totals.take(owners, axis=1)
+    left_rows, left_positives = left = running[:, 1:] - running.take(starts[slots], axis=1)
     # The node's rows times its Gini decrease, with the fractions multiplied out.
-    gains = (positives * total - positives[:, -1:] * left) ** 2
-    gains /= np.maximum(left * (total - left), 1)
-    every_node, best = np.arange(len(gains)), gains.argmax(axis=1)
-    return best, 2 * gains[every_node, best] / total[:, 0].clip(1), below[:, every_node, best].T
+    decrease = 2 * (left_positives * rows - positives * left_rows) ** 2
+    decrease /= np.maximum(rows * left_rows * (rows - left_rows), 1)
+    highest = np.maximum.reduceat(decrease, starts[:-1:tried])
+    tied = np.flatnonzero(decrease == highest[owners])
+    best = tied[np.searchsorted(tied, starts[:-1:tried])]
+    return totals.T, counted.cells[best], highest, left[:, best].T
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:

@@ -30,7 +30,7 @@ from hingeline.operators.sampling import DrawSchedule, draw_rows
 from hingeline.scoring.kernel_machines import KernelMachines
 from hingeline.sources.commits import CommitLog
 from hingeline.sources.tables import local_table
-from hingeline.sources.workspace import materialize_counted, scratch_path
+from hingeline.sources.workspace import materialize, materialize_counted, scratch_path
 
 DRAWS_PER_TASK = 8192
 
@@ -94,7 +94,8 @@ def train_on_draws(
         stage = draws.where(F.col("step").between(done + 1, last))
         stage = _with_carried_sums(stage, kernels, log.read_all())
         log.commit(f"{settings}-{last}", _replay(stage, runs, schedule.batch_size, draws_per_task))
-    return KernelMachines.of(kernels, _averaged(log.read_all(), runs, schedule))
+    prototypes = materialize(_averaged(log.read_all(), runs, schedule), "prototypes")
+    return KernelMachines.of(kernels, prototypes)
 
 
 def _with_carried_sums(

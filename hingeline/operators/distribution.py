@@ -21,6 +21,7 @@ from hingeline.sources.workspace import materialize
 MAX_BROADCAST_ROWS = 250_000
 MAX_INLINED_ROWS = 1024
 REDUCE_FAN_IN = 64
+MAX_MERGED_BYTES = 64 << 20
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -128,10 +129,11 @@ def reduce_tasks(
     """Summarise every partition as a float array of one fixed shape, and merge the summaries.
 
     ``summarize`` of no batches must give the neutral element of ``merge``. Summaries are merged
-    on the executors, ``fan_in`` at a time, until at most that many are left to collect.
+    on the executors, up to ``fan_in`` at a time, until at most that many are left to collect.
     """
     neutral = summarize(iter(()))
     shape = neutral.shape
+    fan_in = max(2, min(fan_in, MAX_MERGED_BYTES // max(neutral.nbytes, 1)))
 
     def decode(blob: bytes) -> np.ndarray:
         return np.frombuffer(blob).reshape(shape)

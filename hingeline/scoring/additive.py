@@ -18,6 +18,7 @@ from hingeline.operators.distribution import TileSide, tiles, with_each
 from hingeline.sources.workspace import materialize
 
 MAX_SHIPPED_BYTES = 64 << 20
+MODEL_BYTES_PER_TILE = 16 << 20
 ROWS_PER_TILE = 50_000
 
 # Gives one row of outputs for each row of a feature matrix.
@@ -33,28 +34,33 @@ class PartsLayout:
         unit_col: Rows of a model that are equal in it, like a tree's nodes, only work together.
         outputs: The names of the predictor's columns. Each must be a sum over the units.
         compile: Makes a predictor from any set of whole units of one model.
+        row_bytes: A SQL expression for the memory that a row takes.
     """
 
     name_col: str
     unit_col: str
     outputs: Sequence[str]
     compile: Callable[[pa.Table], Predictor]
+    row_bytes: str = "64"
 
 
 class AdditiveModels:
     """A table of models of any size, ready to score any number of tables.
 
-    Up to ``max_parts`` rows, the models are sent to every task and scoring needs no shuffle.
+    Up to ``max_bytes``, the models are sent to every task and scoring needs no shuffle.
     Beyond that they stay distributed: blocks of rows meet blocks of units in tiles, and each
     row's partial sums are added up.
     """
 
-    def __init__(self, parts: DataFrame, layout: PartsLayout, max_parts: int) -> None:
+    def __init__(
+        self, parts: DataFrame, layout: PartsLayout, max_bytes: int = MAX_SHIPPED_BYTES
+    ) -> None:
+        rows, size = parts.selectExpr("count(*)", f"coalesce(sum({layout.row_bytes}), 1)").first()
         self._parts = parts
         self._layout = layout
-        self._max_parts = max_parts
+        self._parts_per_tile = max(1, rows * min(max_bytes, MODEL_BYTES_PER_TILE) // size)
         self._predictors: dict[object, Predictor] | None = None
-        if parts.count() <= max_parts:
+        if size <= max_bytes:
             models = split_by(parts.toArrow(), layout.name_col)
             self._predictors = {name.as_py(): layout.compile(rows) for name, rows in models}
 
@@ -101,7 +107,7 @@ class AdditiveModels:
 
         partial_sums = tiles(
             TileSide(rows.select(*keys, "x"), ["_row"], ROWS_PER_TILE),
-            TileSide(self._parts, [layout.unit_col], self._max_parts),
+            TileSide(self._parts, [layout.unit_col], self._parts_per_tile),
             layout.name_col,
         ).applyInArrow(score_tile, self._output_schema(rows.select(*keys)))
         sums = partial_sums.groupBy(*keys).agg(*(F.sum(o).alias(o) for o in layout.outputs))

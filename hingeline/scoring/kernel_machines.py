@@ -26,6 +26,7 @@ PROTOTYPES_TABLE = "prototypes"
 CATALOGUE_SCHEMA = (
     "machine string, kernel string, sigma double, poly_degree int, poly_offset double"
 )
+PROTOTYPE_BYTES = "64 + 8 * greatest(size(coords), 0)"
 
 
 def saved_kernel(entry: Mapping) -> Kernel:
@@ -117,15 +118,8 @@ class KernelMachines:
 
         weighted = self.prototypes.select("machine", "proto_id", "coords", "weight")
         parts = self.catalogue.join(weighted.where("weight != 0"), "machine", "left")
-        layout = PartsLayout("machine", "proto_id", ["score"], compile_machine)
-        limit = prototypes_within(self.prototypes, self.max_shipped_bytes)
-        return AdditiveModels(parts, layout, limit)
-
-
-def prototypes_within(prototypes: DataFrame, max_bytes: int = MAX_SHIPPED_BYTES) -> int:
-    """How many of these prototypes, which are all equally long, fit into ``max_bytes``."""
-    example = prototypes.select(F.size("coords")).first()
-    return max(max_bytes // (8 * (example[0] if example else 0) + 64), 1)
+        layout = PartsLayout("machine", "proto_id", ["score"], compile_machine, PROTOTYPE_BYTES)
+        return AdditiveModels(parts, layout, self.max_shipped_bytes)
 
 
 def score_candidates(
@@ -153,8 +147,8 @@ def score_candidates(
         return predict
 
     outputs = [f"_candidate_{number}" for number in range(len(kernels))]
-    layout = PartsLayout(part_col, "proto_id", outputs, compile_candidates)
-    scored = AdditiveModels(prototypes, layout, prototypes_within(prototypes)).score(points)
+    layout = PartsLayout(part_col, "proto_id", outputs, compile_candidates, PROTOTYPE_BYTES)
+    scored = AdditiveModels(prototypes, layout).score(points)
     return scored.withColumn("scores", F.array(*outputs)).drop(*outputs)
 
 

@@ -37,7 +37,8 @@ def test_distributed_machines_score_the_rows_assigned_to_them(spark, odd_data):
 def test_distributed_trees_score_like_shipped_ones(spark, odd_data):
     points = read_holdout(spark, odd_data).every_row()
     nodes = read_table(spark, odd_data, "forest_nodes")
-    assert_same_rows(score_forests(points, nodes, max_shipped=400), score_forests(points, nodes))
+    distributed = score_forests(points, nodes, max_shipped_bytes=25_600)
+    assert_same_rows(distributed, score_forests(points, nodes))
 
 
 @pytest.mark.parametrize("folder", ["odd_data", "medium_data"])
