@@ -11,15 +11,14 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from hingeline.functions.kernels import KERNEL_NAMES, Kernel
-from hingeline.jobs.kernel_svm import TEST_ROWS, train_and_test_kernel_svm
+from hingeline.jobs.inputs import INPUT_FORMATS, InputOptions
+from hingeline.jobs.kernel_svm import PARQUET_INPUT, TEST_ROWS, train_and_test_kernel_svm
 from hingeline.jobs.tuned_classifiers import (
-    CsvOptions,
     tune_linear_svm,
     tune_logistic_regression,
     tune_random_forest,
 )
 from hingeline.learning.kernel_svm import SvmRun
-from hingeline.operators.features import ID, LABEL
 from hingeline.operators.sampling import DrawSchedule
 from hingeline.plans import (
     evaluation,
@@ -87,12 +86,11 @@ def _parser() -> argparse.ArgumentParser:
 
     for name in TUNING_JOBS:
         command = add_command(name, f"tune, save and test a {name.replace('-', ' ')}", _tune)
-        _add_inputs(command, "CSV", CsvOptions().label_col)
+        _add_inputs(command, InputOptions())
         command.add_argument("model", help="new folder for the refitted model")
-        command.add_argument("--rejects", help="new folder for the unusable lines")
 
     command = add_command("kernel-svm", "train and test a kernel SVM", _train_kernel_svm)
-    _add_inputs(command, "Parquet", LABEL)
+    _add_inputs(command, PARQUET_INPUT)
     _add_kernel_svm_settings(command)
 
     command = add_command("query", "run a ready-made query over a data folder", _query)
@@ -102,11 +100,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_inputs(command: argparse.ArgumentParser, kind: str, label_col: str) -> None:
-    command.add_argument("train", help=f"training {kind} file or folder")
-    command.add_argument("test", help=f"test {kind} file or folder")
-    command.add_argument("--label-col", default=label_col)
-    command.add_argument("--id-col", default=ID, help="generated if the input has no such column")
+def _add_inputs(command: argparse.ArgumentParser, defaults: InputOptions) -> None:
+    command.add_argument("train", help="training file or folder")
+    command.add_argument("test", help="test file or folder")
+    command.add_argument(
+        "--format", choices=INPUT_FORMATS, default=defaults.format, help="default: %(default)s"
+    )
+    command.add_argument("--label-col", default=defaults.label_col, help="default: %(default)s")
+    command.add_argument("--id-col", default=defaults.id_col, help="generated if it is absent")
+    command.add_argument("--rejects", help="new folder for the unusable rows")
 
 
 def _add_kernel_svm_settings(command: argparse.ArgumentParser) -> None:
@@ -123,9 +125,13 @@ def _add_kernel_svm_settings(command: argparse.ArgumentParser) -> None:
     command.add_argument("--test-rows", type=int, default=TEST_ROWS, help="0 scores all rows")
 
 
+def _input_options(args: argparse.Namespace) -> InputOptions:
+    return InputOptions(args.format, args.label_col, args.id_col, args.rejects)
+
+
 def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    options = CsvOptions(args.label_col, args.id_col, args.rejects)
-    return TUNING_JOBS[args.command](spark, args.train, args.test, args.model, options=options)
+    job = TUNING_JOBS[args.command]
+    return job(spark, args.train, args.test, args.model, options=_input_options(args))
 
 
 def _train_kernel_svm(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -137,8 +143,7 @@ def _train_kernel_svm(spark: SparkSession, args: argparse.Namespace) -> DataFram
         SvmRun(Kernel(args.kernel, args.sigma, args.degree, args.offset), args.reg),
         DrawSchedule(args.steps, args.batch_size, args.seed),
         test_rows=args.test_rows or None,
-        label_col=args.label_col,
-        id_col=args.id_col,
+        options=_input_options(args),
     )
 
 

@@ -1,27 +1,19 @@
-"""Train a kernel SVM on a Parquet table, without scaling or tuning, and test it."""
+"""Train a kernel SVM, without scaling or tuning, and test it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hingeline.jobs.inputs import InputOptions, read_datasets
 from hingeline.learning.kernel_svm import SvmRun, train_kernel_svms
-from hingeline.operators.features import (
-    CONTEXT_COLUMNS,
-    ID,
-    LABEL,
-    feature_columns,
-    labeled_points,
-    unusable_rows,
-)
+from hingeline.operators.features import LABEL
 from hingeline.operators.metrics import error_report
 from hingeline.operators.sampling import DrawSchedule, head
 from hingeline.sources.files import require_unused
-from hingeline.sources.workspace import materialize, set_aside
 
 TEST_ROWS = 10_000
+PARQUET_INPUT = InputOptions("parquet", LABEL)
 
 
 def train_and_test_kernel_svm(
@@ -32,30 +24,25 @@ def train_and_test_kernel_svm(
     run: SvmRun = SvmRun(),
     schedule: DrawSchedule = DrawSchedule(),
     test_rows: int | None = TEST_ROWS,
-    label_col: str = LABEL,
-    id_col: str = ID,
+    options: InputOptions = PARQUET_INPUT,
 ) -> DataFrame:
     """Train on all usable training rows, and score the ``test_rows`` usable ones with lowest id.
 
-    ``test_rows=None`` scores the whole test table. Tables without ``id_col`` are taken in storage
-    order. Unusable rows are set aside in the shared folder and counted in the log.
+    ``test_rows=None`` scores the whole test table. Ids must be unique; tables without any are
+    taken in storage order.
 
     Returns one row: ``(n_train, n_prototypes, n_scored, mean_residual, sum_residual, mse,
     zero_one_loss)``.
     """
     if model_path is not None:
         require_unused(spark, model_path)
-    train_table, test_table = spark.read.parquet(train_path), spark.read.parquet(test_path)
-    features = feature_columns(train_table, (id_col, label_col, *CONTEXT_COLUMNS))
-    train, n_unusable = _usable_points(train_table, "training rows", features, label_col, id_col)
-    test, _ = _usable_points(test_table, "test rows", features, label_col, id_col)
-
-    machines = train_kernel_svms(train, {"svm": run}, schedule)
+    data = read_datasets(spark, train_path, test_path, options)
+    machines = train_kernel_svms(data.train, {"svm": run}, schedule)
     if model_path is not None:
         machines.save(model_path)
-    chosen = test if test_rows is None else head(test, test_rows)
+    chosen = data.test if test_rows is None else head(data.test, test_rows)
     return error_report(machines.score(chosen.select("x", "y"))).select(
-        F.lit(train_table.count() - n_unusable).cast("long").alias("n_train"),
+        F.lit(data.train.count()).cast("long").alias("n_train"),
         F.lit(machines.prototypes.count()).cast("long").alias("n_prototypes"),
         F.col("n").alias("n_scored"),
         "mean_residual",
@@ -63,15 +50,3 @@ def train_and_test_kernel_svm(
         "mse",
         "zero_one_loss",
     )
-
-
-def _usable_points(
-    table: DataFrame, what: str, features: Sequence[str], label_col: str, id_col: str
-) -> tuple[DataFrame, int]:
-    """The table's labelled points, and the number of rows that were set aside."""
-    if id_col not in table.columns:
-        # Stored, the generated ids stay the same in every pass.
-        table = materialize(table.withColumn(id_col, F.monotonically_increasing_id()), "numbered")
-    n_unusable = set_aside(unusable_rows(table, features, label_col), what)
-    row_id = F.col(id_col).cast("long").alias(ID)
-    return labeled_points(table, [row_id], features, label_col), n_unusable

@@ -6,7 +6,6 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from hingeline.functions.gini_splits import MAX_BINS
 from hingeline.functions.hashing import DEFAULT_SEED
 from hingeline.functions.vectors import pick
 from hingeline.learning.deep_forest import grow_deep_forest
+from hingeline.learning.pipelines import as_examples
 from hingeline.operators.scaling import Scaler
 from hingeline.scoring.forest import ForestSize
 from hingeline.sources.tables import local_table
@@ -104,7 +104,6 @@ def _grow_with_mllib(points: DataFrame, size: ForestSize, seed: int) -> DataFram
     are those of a Gini forest, and a node's prediction is its positive share. The classifier would
     merge sibling leaves that vote alike, and so throw away the very shares that rank rows.
     """
-    examples = points.select(array_to_vector("x").alias("features"), F.expr("double(y > 0) label"))
     path = scratch_path(points.sparkSession, "forest")
     RandomForestRegressor(
         numTrees=size.trees,
@@ -112,7 +111,7 @@ def _grow_with_mllib(points: DataFrame, size: ForestSize, seed: int) -> DataFram
         maxBins=MAX_BINS,
         featureSubsetStrategy="sqrt",
         seed=seed,
-    ).fit(examples).save(path)
+    ).fit(as_examples(points)).save(path)
     saved = points.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
     nodes = saved.selectExpr(
         "treeID + 1 AS tree_no",

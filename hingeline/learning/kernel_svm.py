@@ -14,6 +14,7 @@ replay the stage's own steps in order, for a bounded number of draws per task.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from hingeline.functions.kernels import AnyKernel, Kernel, weighted_kernel_sums
 from hingeline.functions.matrices import to_matrix
 from hingeline.functions.vectors import pick
-from hingeline.operators.distribution import fixed_partitions
+from hingeline.operators.distribution import fixed_partitions, on_all_cores
 from hingeline.operators.sampling import DrawSchedule, draw_rows
 from hingeline.scoring.kernel_machines import KernelMachines
 from hingeline.sources.commits import CommitLog
@@ -105,7 +106,7 @@ def _with_carried_sums(
     if updates is None:
         return stage.withColumn("score", F.lit(0.0))
     so_far = KernelMachines.of(kernels, _sum_by_row(updates, F.col("y")))
-    return so_far.score(fixed_partitions(stage, "step", "slot").withColumn("x", F.col("coords")))
+    return so_far.score(on_all_cores(stage).withColumn("x", F.col("coords")))
 
 
 def _replay(
@@ -129,8 +130,9 @@ def _replay(
 
     # A batch too large for one task is a stage by itself, and its draws do not affect each other.
     shares = stage.withColumn("share", F.expr(f"slot div {draws_per_task}"))
+    groups = len(runs) * math.ceil(batch_size / draws_per_task)
     return (
-        fixed_partitions(shares, "machine", "share")
+        fixed_partitions(shares, "machine", "share", at_most=groups)
         .groupBy("machine", "share")
         .applyInArrow(replay_steps, shares.drop("score").schema)
         .drop("share")

@@ -66,7 +66,7 @@ class LinearModel:
     scales: list[float]
     coefs: list[float]
     intercept: float
-    objective: float
+    objective: float | None = None
 
     @classmethod
     def of(cls, descent: Descent, moments: Moments) -> LinearModel:

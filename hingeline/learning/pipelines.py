@@ -7,23 +7,21 @@ They take flat tables of any width and any MLlib classifier, including
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from itertools import product
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hingeline.functions.hashing import DEFAULT_FOLDS, DEFAULT_SEED, fold_of
+from hingeline.functions.hashing import DEFAULT_FOLDS, DEFAULT_SEED
 from hingeline.functions.losses import signed_label
 from hingeline.functions.vectors import quoted
-from hingeline.learning.tuning import SearchResult
 from hingeline.operators.curves import curve_areas
 from hingeline.operators.features import ID, LABEL, has_finite_features, usable_rows
 
@@ -50,11 +48,15 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
-def scaled_pipeline(features: Sequence[str], classifier: Estimator) -> Pipeline:
-    """Assemble the features, divide them by their deviations without centring, and classify."""
+def scaled_pipeline(features: Sequence[str] | None, classifier: Estimator) -> Pipeline:
+    """Assemble the features, divide them by their deviations without centring, and classify.
+
+    Without ``features``, the input must hold the assembled vector already.
+    """
+    assembly = [] if features is None else [assembler(features)]
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=False)
     wired = classifier.copy({classifier.featuresCol: "scaled", classifier.labelCol: "label"})
-    return _SummaryFreePipeline(stages=[assembler(features), scaler, wired])
+    return _SummaryFreePipeline(stages=[*assembly, scaler, wired])
 
 
 def training_examples(
@@ -65,6 +67,12 @@ def training_examples(
     return usable_rows(df, features, label_col).select(id_col, *map(quoted, features), label)
 
 
+def as_examples(points: DataFrame) -> DataFrame:
+    """Replace ``x`` and ``y`` by MLlib's vector ``features`` and 0/1 ``label``."""
+    columns = {"features": array_to_vector("x"), "label": (F.col("y") > 0).cast("double")}
+    return points.withColumns(columns).drop("x", "y")
+
+
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
     """``(*keep, score, probability, prediction)`` for every row of ``df``, from one scan.
 
@@ -99,40 +107,36 @@ def holdout_areas(model: PipelineModel, df: DataFrame, label_col: str = LABEL) -
     return curve_areas(scored, ["model"]).unpivot([], ["roc_area", "pr_area"], "metric", "value")
 
 
-@dataclass(frozen=True)
-class TunedPipeline:
-    """The grid's settings, their cross-validated areas, and the best one refitted on all rows."""
-
-    settings: list[tuple]
-    result: SearchResult
-    best_model: PipelineModel
-
-
-def tune_pipeline(
+def cross_validate(
     examples: DataFrame,
     pipeline: Pipeline,
-    axes: Mapping[str, Sequence],
+    settings: Sequence[Mapping[str, object]],
     folds: int = DEFAULT_FOLDS,
-    parallelism: int = 4,
-    id_col: str = ID,
-) -> TunedPipeline:
-    """Cross-validate every combination of the classifier's named parameters by exact ROC area.
+    parallelism: int = 8,
+) -> tuple[list[float], PipelineModel]:
+    """Each setting's mean exact ROC area over the ``fold`` column, and the first best, refitted.
 
-    The last axis varies fastest. This fits each fold and setting separately and suits any
-    classifier; :mod:`hingeline.learning.tuning` is far cheaper for the built-in families.
+    A setting names parameters of the classifier. Every fold and setting is a fit of its own, of
+    which up to ``parallelism`` run at a time.
     """
     classifier = pipeline.getStages()[-1]
-    settings = list(product(*axes.values()))
     search = CrossValidator(
         estimator=pipeline,
-        estimatorParamMaps=[dict(zip(map(classifier.getParam, axes), each)) for each in settings],
+        estimatorParamMaps=[
+            {classifier.getParam(name): value for name, value in setting.items()}
+            for setting in settings
+        ],
         evaluator=BinaryClassificationEvaluator(numBins=0),
         numFolds=folds,
-        foldCol="_fold",
+        foldCol="fold",
         parallelism=parallelism,
-    ).fit(examples.withColumn("_fold", fold_of(id_col, folds)))
-    areas = [float(area) for area in search.avgMetrics]
-    return TunedPipeline(settings, SearchResult(areas), search.bestModel)
+    ).fit(examples)
+    return [float(area) for area in search.avgMetrics], search.bestModel
+
+
+def parameter_grid(**axes: Sequence) -> list[dict[str, object]]:
+    """Every combination of the parameters' values, with the last parameter varying fastest."""
+    return [dict(zip(axes, values)) for values in product(*axes.values())]
 
 
 class _SummaryFreePipeline(Pipeline):

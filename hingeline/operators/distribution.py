@@ -24,20 +24,29 @@ REDUCE_FAN_IN = 64
 MAX_MERGED_BYTES = 64 << 20
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Deal a bounded number of costly rows out evenly, one partition to each core."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that precedes heavy per-row work.
 
     A scan that has enough partitions already, as any large one does, is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return on_all_cores(scan) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def fixed_partitions(df: DataFrame, *keys: str) -> DataFrame:
-    """Partition by keys whose rows are few but costly, so that Spark must not merge partitions."""
+def fixed_partitions(df: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame:
+    """Partition by keys whose rows are few but costly, so that Spark must not merge partitions.
+
+    ``at_most`` saves empty tasks where the number of groups is known.
+    """
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    partitions = max(configured, spark.sparkContext.defaultParallelism)
+    return df.repartition(min(partitions, at_most or partitions), *keys)
 
 
 def collect_within(df: DataFrame, max_rows: int) -> pa.Table | None:

@@ -15,7 +15,15 @@ ID = "row_id"
 LABEL = "crime"
 
 # Columns that say which observation a row is, and where and when it was made or delivered.
-CONTEXT_COLUMNS = ("station_id", "observed_at", "delivery_id", "obs_id", "revision", "arrived_at")
+CONTEXT_COLUMNS = (
+    "station_id",
+    "observed_at",
+    "delivery_id",
+    "obs_id",
+    "revision",
+    "arrived_at",
+    "file",
+)
 
 
 def feature_columns(

@@ -56,7 +56,7 @@ def random_pairs(points: DataFrame, rows: int, seed: int = DEFAULT_SEED) -> Data
         "y",
     )
     return (
-        fixed_partitions(seated, "ring")
+        fixed_partitions(seated, "ring", at_most=rings)
         .groupBy("ring")
         .applyInArrow(pair_up, "sq_distance double, agreement double")
     )

@@ -9,7 +9,7 @@ from hingeline.functions.losses import is_known_label
 from hingeline.functions.vectors import is_finite, pick, quoted
 from hingeline.operators.distribution import lookup_side
 from hingeline.operators.features import LABEL, feature_columns
-from hingeline.operators.scaling import sample_std
+from hingeline.operators.scaling import moments_of, sample_std
 from hingeline.sources.csv import (
     INTEGER_PATTERN,
     NUMBER_PATTERN,
@@ -43,18 +43,23 @@ def column_report(df: DataFrame, label_col: str = LABEL) -> DataFrame:
         .agg(
             (F.count("*") - F.count("value")).alias("n_null"),
             (F.count("value") - F.count("valid")).alias("n_invalid"),
-            F.count("valid").alias("n_valid"),
-            F.min("valid").alias("min_value"),
-            F.max("valid").alias("max_value"),
-            F.avg("valid").alias("mean"),
-            F.when(F.count("valid") > 1, sample_std("valid")).alias("std"),
-            (F.min("valid") == F.max("valid")).alias("is_constant"),
+            *moments_of("valid"),
         )
     )
     columns = local_table(df.sparkSession, enumerate(names), "position int, column_name string")
     return (
         columns.join(figures, "position", "left")
-        .drop("position")
+        .select(
+            "column_name",
+            "n_null",
+            "n_invalid",
+            F.col("n").alias("n_valid"),
+            F.col("low").alias("min_value"),
+            F.col("high").alias("max_value"),
+            "mean",
+            F.when(F.col("n") > 1, sample_std()).alias("std"),
+            (F.col("low") == F.col("high")).alias("is_constant"),
+        )
         .fillna({"n_null": 0, "n_invalid": 0, "n_valid": 0, "is_constant": False})
     )
 

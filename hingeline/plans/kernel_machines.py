@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hingeline.functions.kernels import Kernel, laplacian_kernel
 from hingeline.functions.losses import predicted_class
 from hingeline.learning.kernel_svm import SvmRun
-from hingeline.operators.distribution import fixed_partitions
+from hingeline.operators.distribution import on_all_cores
 from hingeline.operators.features import ID
 from hingeline.operators.metrics import add_error_sums, error_rates, error_sums, inside_margin
 from hingeline.operators.sampling import nested_heads
@@ -53,7 +53,7 @@ def kernel_prefix_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     machines = KernelMachines.load(spark, data_dir)
     heads = nested_heads(read_holdout(spark, data_dir).labeled(ID), TEST_CUTS)
-    points = fixed_partitions(heads, ID).select("smallest_cut", "x", "y")
+    points = on_all_cores(heads.select("smallest_cut", "x", "y"))
     keys, each_cut = ["machine", "cut"], F.explode(F.lit(list(TEST_CUTS))).alias("cut")
     layers = machines.score(points).groupBy("machine", "smallest_cut").agg(*error_sums())
     sums = add_error_sums(layers.select("*", each_cut).where("smallest_cut <= cut"), keys)

@@ -6,26 +6,29 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hingeline.functions.hashing import fold_of
 from hingeline.learning.estimator import KernelSVM
 from hingeline.learning.pipelines import (
-    TunedPipeline,
+    cross_validate,
     forest_classifier,
     holdout_areas,
     logistic_classifier,
+    parameter_grid,
     predict,
     scaled_pipeline,
     svm_classifier,
     training_examples,
-    tune_pipeline,
 )
+from hingeline.learning.tuning import SearchResult
+from hingeline.operators.features import ID
 from hingeline.plans.inputs import Observations, read_both, read_training
 from hingeline.sources.tables import local_table
-from hingeline.sources.workspace import materialize, scratch_path
+from hingeline.sources.workspace import cached, materialize, scratch_path
 
-TUNED_AXES = {"regParam": (0.001, 0.1), "elasticNetParam": (0.1, 1.0)}
+TUNED_SETTINGS = parameter_grid(regParam=(0.001, 0.1), elasticNetParam=(0.1, 1.0))
 
 
-def pipeline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scales and coefficients of assembler, scaler and logistic regression fitted as one."""
     return _terms(spark, _fit(read_training(spark, data_dir), logistic_classifier()))
 
@@ -65,17 +68,18 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean validation ROC areas that MLlib's cross-validator gives four logistic settings."""
-    tuned = _tune(read_training(spark, data_dir))
+    search, _ = _tune(read_training(spark, data_dir))
+    rows = search.rows([setting.values() for setting in TUNED_SETTINGS])
     schema = "grid_no int, reg double, mix double, cv_roc double, is_best boolean"
-    return local_table(spark, tuned.result.rows(tuned.settings), schema)
+    return local_table(spark, rows, schema)
 
 
 def best_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best of those settings, and its coefficients when refitted on all training rows."""
     training = read_training(spark, data_dir)
-    tuned = _tune(training)
-    reg, mix = tuned.settings[tuned.result.best]
-    return _terms(spark, tuned.best_model).withColumns({"reg": F.lit(reg), "mix": F.lit(mix)})
+    search, model = _tune(training)
+    reg, mix = TUNED_SETTINGS[search.best].values()
+    return _terms(spark, model).withColumns({"reg": F.lit(reg), "mix": F.lit(mix)})
 
 
 def _terms(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -87,8 +91,8 @@ def _terms(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def _fit(training: Observations, classifier: Estimator) -> PipelineModel:
-    examples = training_examples(training.spread().table, training.features)
-    return scaled_pipeline(training.features, classifier).fit(examples)
+    with cached(training_examples(training.spread().table, training.features)) as examples:
+        return scaled_pipeline(training.features, classifier).fit(examples)
 
 
 def _fit_and_test(spark: SparkSession, data_dir: str, classifier: Estimator) -> DataFrame:
@@ -96,7 +100,8 @@ def _fit_and_test(spark: SparkSession, data_dir: str, classifier: Estimator) ->
     return holdout_areas(_fit(training, classifier), holdout.spread().table)
 
 
-def _tune(training: Observations) -> TunedPipeline:
-    examples = training_examples(training.table, training.features)
+def _tune(training: Observations) -> tuple[SearchResult, PipelineModel]:
+    examples = training_examples(training.table, training.features).withColumn("fold", fold_of(ID))
     stages = scaled_pipeline(training.features, logistic_classifier())
-    return tune_pipeline(examples, stages, TUNED_AXES)
+    cv_roc, best = cross_validate(examples, stages, TUNED_SETTINGS)
+    return SearchResult(cv_roc), best

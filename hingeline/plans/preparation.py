@@ -13,19 +13,19 @@ from hingeline.operators.sampling import DrawSchedule, draw_rows, nested_heads
 from hingeline.operators.scaling import Scaler, fold_deviations
 from hingeline.operators.validation import column_report, infer_column_types, line_report
 from hingeline.plans.inputs import CSV_FORMAT, TEST_CUTS, read_both, read_holdout, read_training
-from hingeline.sources.tables import read_table
+from hingeline.sources.tables import by_dataset, read_table
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both labelled tables as they are stored, as one table with a ``dataset`` column."""
     training, holdout = read_both(spark, data_dir)
-    return _by_dataset(training.table, holdout.table)
+    return by_dataset(training.table, holdout.table)
 
 
 def feature_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, invalid values, ranges and constant columns of both tables, ahead of a long fit."""
     training, holdout = read_both(spark, data_dir)
-    return _by_dataset(column_report(training.table), column_report(holdout.table))
+    return by_dataset(column_report(training.table), column_report(holdout.table))
 
 
 def csv_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +87,3 @@ def sample_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows that 100 steps of 64 uniform draws select."""
     points = read_training(spark, data_dir).labeled(ID).select(ID, "y")
     return draw_rows(points, DrawSchedule(steps=100, batch_size=64)).drop("population")
-
-
-def _by_dataset(train: DataFrame, test: DataFrame) -> DataFrame:
-    return train.select(F.lit("train").alias("dataset"), "*").unionByName(
-        test.select(F.lit("test").alias("dataset"), "*")
-    )

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def by_dataset(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Two tables with the same columns as one, led by ``dataset``: ``train`` or ``test``."""
+    return train.select(F.lit("train").alias("dataset"), "*").unionByName(
+        test.select(F.lit("test").alias("dataset"), "*")
+    )
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few Python rows, such as a parameter grid or fitted coefficients.
 

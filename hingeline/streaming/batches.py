@@ -35,7 +35,6 @@ def start_batches(
     applied: CommitLog,
     apply_batch: Callable[[DataFrame, str], None],
     interval: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply_batch(rows, name)`` for each batch; its last act is to commit ``name``.
 
@@ -50,9 +49,8 @@ def start_batches(
         else:
             apply_batch(batch, name)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     with _state_on_disk(stream.sparkSession):
-        return start_query(writer, path, interval)
+        return start_query(stream.writeStream.foreachBatch(apply_once), path, interval)
 
 
 @contextmanager

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hingeline.operators.features import feature_columns, labeled_points
-from hingeline.operators.scaling import feature_moments, named_moments
+from hingeline.operators.scaling import feature_moments, named_statistics, pool_moments
 from hingeline.sources.commits import CommitLog
 from hingeline.streaming.batches import start_batches
 
@@ -14,20 +15,22 @@ from hingeline.streaming.batches import start_batches
 def start_scaler_updates(
     observations: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Store the moments of all usable rows so far after each batch.
-
-    They are a streaming aggregation, whose state is a few numbers per feature.
-    """
+    """Pool the moments of each batch's usable rows with the stored ones, and store the result."""
     features = feature_columns(observations)
     statistics = CommitLog(observations.sparkSession, f"{path}/statistics")
 
-    def store(moments: DataFrame, name: str) -> None:
-        statistics.commit(name, named_moments(moments, features))
+    def add_batch(batch: DataFrame, name: str) -> None:
+        moments, stored = feature_moments(batch), statistics.read_latest()
+        if stored is not None:
+            earlier = stored.where(F.col("n") > 0).select(*moments.columns)
+            moments = pool_moments(moments.unionByName(earlier))
+        statistics.commit(name, named_statistics(moments, features))
 
-    moments = feature_moments(labeled_points(observations, keep=()))
-    return start_batches(moments, path, statistics, store, interval, output_mode="complete")
+    points = labeled_points(observations, keep=())
+    return start_batches(points, path, statistics, add_batch, interval)
 
 
 def read_scaler_statistics(spark: SparkSession, path: str) -> DataFrame:
-    """``(feature, n, mean, std)``."""
-    return CommitLog(spark, f"{path}/statistics").require_latest()
+    """``(feature, n, mean, std)`` over all usable rows so far."""
+    stored = CommitLog(spark, f"{path}/statistics").require_latest()
+    return stored.select("feature", "n", "mean", "std")

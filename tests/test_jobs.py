@@ -5,11 +5,17 @@ import pandas as pd
 import pytest
 
 from hingeline.cli import main
-from hingeline.jobs.tuned_classifiers import tune_linear_svm, tune_random_forest
+from hingeline.jobs.inputs import InputOptions
+from hingeline.jobs.tuned_classifiers import (
+    tune_linear_svm,
+    tune_logistic_regression,
+    tune_random_forest,
+)
 from hingeline.learning.linear import Penalty
 from hingeline.scoring.forest import ForestSize, score_forests
 from hingeline.scoring.kernel_machines import KernelMachines
 from hingeline.scoring.linear import score_linear
+from hingeline.sources.csv import ingest_csv
 from hingeline.sources.tables import read_table
 from tests.brute_force import (
     KERNELS,
@@ -71,6 +77,27 @@ def test_the_logistic_job_from_the_command_line(spark, paths, tmp_path):
     assert sorted(rejected) == sorted(BAD_LINES * 2)
 
 
+@pytest.mark.parametrize("input_format", ["csv", "parquet"])
+def test_leniently_read_and_ingested_files_give_the_same_search(spark, paths, input_format):
+    *inputs, model = paths
+    if input_format == "parquet":
+        ingested = ingest_csv(spark, dict(zip(("train", "test"), inputs)), f"{model}-input")
+        inputs = [dataset.table_path for dataset in ingested.values()]
+    options = InputOptions(input_format)
+    (row,) = tune_logistic_regression(spark, *inputs, model, [Penalty(0.1)], options).collect()
+    assert (row.n_train, row.n_test) == (len(TRAIN.y), len(TEST.y))
+    assert row.cv_roc == pytest.approx(cross_validated(lambda own: fit_logistic(own, 0.1, 0.0)))
+
+
+def test_a_job_on_many_features(spark, tmp_path):
+    points, path = made_up_points(150, width=200), str(tmp_path / "wide.csv")
+    pd.DataFrame(points.x).add_prefix("f").assign(Crime=points.y > 0).to_csv(path, index=False)
+    model, options = str(tmp_path / "model"), InputOptions("csv")
+    (row,) = tune_logistic_regression(spark, path, path, model, [Penalty(1.0)], options).collect()
+    exact = fit_logistic(points, 1.0, 0.0).scores(points.x)
+    assert row.roc_area == pytest.approx(roc_area(exact, points.y), abs=1e-3)
+
+
 def test_the_linear_svm_job(spark, paths):
     rows = tune_linear_svm(spark, *paths, grid=[Penalty(0.1), Penalty(10.0)]).collect()
     for row in rows:

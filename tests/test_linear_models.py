@@ -5,13 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hingeline.functions.hashing import fold_of
+from hingeline.learning import tuning
 from hingeline.learning.linear import Penalty, fit_linear
-from hingeline.learning.packed import PackedPoints
 from hingeline.learning.per_group import fit_per_group
-from hingeline.learning.pipelines import logistic_classifier, scaled_pipeline, tune_pipeline
 from hingeline.learning.resumable_search import ResumableSearch
 from hingeline.learning.studies import out_of_fold_probabilities
-from hingeline.learning.tuning import search_linear
 from hingeline.plans import training
 from tests.brute_force import (
     Linear,
@@ -155,17 +153,16 @@ def test_groups_too_large_for_a_task_are_fitted_in_shared_passes(spark):
         assert_is_minimum(row, points.where(groups == row.site), 0.1, 0.1)
 
 
-def test_the_shared_search_agrees_with_the_mllib_cross_validator(spark):
-    points = made_up_points(800).frame(spark).coalesce(1)
-    with PackedPoints(points, fold_of("row_id")) as packed:
-        shared = search_linear(packed, 4, "logistic", [Penalty(10.0, 0.5), Penalty(0.1, 0.5)])
-    features = [f"f{position}" for position in range(4)]
-    flat = points.selectExpr("row_id", *(f"x[{i}] AS f{i}" for i in range(4)), "int(y > 0) label")
-    stages = scaled_pipeline(features, logistic_classifier(mix=0.5))
-    tuned = tune_pipeline(flat, stages, {"regParam": [10.0, 0.1]})
-    assert shared.cv_roc == pytest.approx(tuned.result.cv_roc, abs=1e-4)
-    assert (shared.cv_roc[0], shared.best, tuned.result.best) == (0.5, 1, 1)
-    assert tuned.best_model.stages[-1].getRegParam() == 0.1
+def test_the_shared_search_agrees_with_the_mllib_cross_validator(spark, monkeypatch):
+    points = made_up_points(800).frame(spark).withColumn("fold", fold_of("row_id")).coalesce(1)
+    grid = [Penalty(10.0, 0.5), Penalty(0.1, 0.5), Penalty(1.0)]
+    search, model = tuning.tune_linear(points, 4, "logistic", grid)
+    monkeypatch.setattr(tuning, "MAX_SHARED_WIDTH", 3)
+    mllib_search, mllib_model = tuning.tune_linear(points, 4, "logistic", grid)
+    assert search.cv_roc == pytest.approx(mllib_search.cv_roc, abs=1e-4)
+    assert (search.cv_roc[0], search.best) == (0.5, mllib_search.best)
+    for field in ("scales", "coefs", "intercept"):
+        assert getattr(model, field) == pytest.approx(getattr(mllib_model, field), abs=1e-4)
 
 
 def test_a_resumed_search_does_only_the_missing_fits(spark, tmp_path):

@@ -44,6 +44,16 @@ def test_each_classifier_ranks_well_in_a_session_that_observes_metrics(spark, sm
     assert areas["pr_area"] > 0.35
 
 
+def test_fitted_and_refitted_terms_are_the_minimum(spark, small_data):
+    train = read_points(small_data, "crime_train")
+    refitted = mllib.best_model_refit(spark, small_data).collect()
+    fitted = mllib.scaled_model_fit(spark, small_data).collect()
+    for terms, setting in ((fitted, (0.1, 0.1)), (refitted, (refitted[0].reg, refitted[0].mix))):
+        exact = fit_logistic(train, *setting)
+        expected = [*exact.coefs, exact.intercept]
+        assert [term.coef for term in terms] == pytest.approx(expected, abs=1e-3)
+
+
 def test_a_kernel_svm_stage_fits_saves_and_loads(spark, odd_data, tmp_path):
     training, holdout = read_both(spark, odd_data)
     svm = KernelSVM(sigma=4.0, regParam=0.01, steps=20, batchSize=8)

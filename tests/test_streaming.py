@@ -97,6 +97,22 @@ def test_scaler_statistics_equal_one_pass(spark, odd_data, replay):
     np.testing.assert_allclose(found.loc[list(FEATURES)], expected, rtol=1e-10)
 
 
+def test_with_an_interval_a_job_keeps_running(spark, small_data, tmp_path):
+    inbox, state = tmp_path / "inbox", str(tmp_path / "state")
+    inbox.mkdir()
+    table = read_table(spark, small_data, "crime_train")
+    usable = len(read_points(small_data, "crime_train").y)
+    stream = watch_parquet(spark, str(inbox), table.schema)
+    query = scaler.start_scaler_updates(stream, state, interval="200 milliseconds")
+    try:
+        for deliveries in (1, 2):
+            table.write.parquet(str(inbox), mode="append")
+            query.processAllAvailable()
+            assert scaler.read_scaler_statistics(spark, state).first().n == deliveries * usable
+    finally:
+        query.stop()
+
+
 def test_the_streamed_logistic_model_is_close_to_a_fit_on_all_rows(spark, medium_data, replay):
     state = replay(medium_data, "crime_train", logistic.start_logistic_updates)
     points = read_holdout(spark, medium_data).labeled("row_id")
