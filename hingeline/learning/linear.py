@@ -55,7 +55,7 @@ class Moments(NamedTuple):
     def design(self, x: np.ndarray) -> np.ndarray:
         """Standardised features and a column of ones. Centring just moves the intercept."""
         factors = unscaled_weights(np.ones(len(self.scales)), self.scales)
-        return np.column_stack([(x - self.means) * factors, np.ones(len(x))])
+        return np.vstack([((x - self.means) * factors).T, np.ones(len(x))]).T
 
 
 @dataclass(frozen=True)

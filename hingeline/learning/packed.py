@@ -70,9 +70,10 @@ class PackedPoints:
 
 
 def blocks_of(cell: int, rows: pa.Table) -> list[Block]:
-    """Cut labelled points into blocks."""
+    """Cut labelled points into blocks, laid out feature by feature for fast column arithmetic."""
     x, y = to_matrix(rows["x"]), rows["y"].to_numpy()
-    return [Block(cell, x[part], y[part]) for part in slices(len(y), ROWS_PER_BLOCK)]
+    parts = slices(len(y), ROWS_PER_BLOCK)
+    return [Block(cell, np.asfortranarray(x[part]), y[part]) for part in parts]
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +81,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell, rows in split_by(table, "cell"):
             yield pa.RecordBatch.from_pylist(
                 [
-                    {"cell": block.cell, "x": block.x.tobytes(), "y": block.y.tobytes()}
+                    {"cell": block.cell, "x": block.x.T.tobytes(), "y": block.y.tobytes()}
                     for block in blocks_of(cell.as_py(), rows)
                 ]
             )
@@ -90,4 +91,5 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for cell, x, y in zip(batch["cell"], batch["x"], batch["y"]):
             labels = np.frombuffer(y.as_buffer())
-            yield Block(cell.as_py(), np.frombuffer(x.as_buffer()).reshape(len(labels), -1), labels)
+            features = np.frombuffer(x.as_buffer()).reshape(-1, len(labels))
+            yield Block(cell.as_py(), features.T, labels)

@@ -22,7 +22,10 @@ from hingeline.learning.packed import Block, Pass
 # Both losses are ``s * ln(1 + exp((target - margin) / s))`` for a softness ``s``. The log-loss has
 # target 0 and softness 1; the hinge loss has target 1 and is the limit of a shrinking softness.
 MARGIN_TARGETS = {"logistic": 0.0, "svm": 1.0}
-SHARPENING = 0.5
+
+# The softness is halved at a time. While about this many rows per coefficient lie within it of the
+# margin, the mean loss is smooth anyway, and it is quartered.
+ROWS_FOR_FAST_SHARPENING = 200
 
 # A model is finished when its objective, which starts below 1, is about this close to its minimum.
 TOLERANCES = {"logistic": 1e-12, "svm": 1e-5}
@@ -67,8 +70,9 @@ class Descent:
         self._value_to_beat = math.inf
         self._slope = 0.0
 
-    def advance(self, means: np.ndarray) -> None:
-        """Take in the row means of :func:`loss_sums` at ``trial``, and choose the next trial."""
+    def advance(self, sums: np.ndarray, rows: int) -> None:
+        """Take in the :func:`loss_sums` of all rows at ``trial``, and choose the next trial."""
+        means = sums / rows
         smooth_loss, hinge_loss, smoothing_gap = means[:3]
         penalty = self.regularizer.value(self.trial)
         if not smooth_loss + penalty <= self._value_to_beat + 1e-4 * self._slope:
@@ -84,8 +88,10 @@ class Descent:
         self.finished = gap - self._slope <= self.tolerance
         if -self._slope < gap:
             # Smoothing now costs more than is left to gain under it, so aim at a sharper loss.
-            self._plan_step(gradient + drift * (SHARPENING - 1) * self.softness)
-            self.softness *= SHARPENING
+            is_crowded = rows * self.softness >= ROWS_FOR_FAST_SHARPENING * width
+            sharper = self.softness / (4 if is_crowded else 2)
+            self._plan_step(gradient + drift * (sharper - self.softness))
+            self.softness = sharper
             self._value_to_beat = math.inf
 
     def _plan_step(self, loss_gradient: np.ndarray) -> None:
@@ -140,7 +146,7 @@ def minimize(run_pass: Pass, training_sets: Sequence[TrainingSet]) -> None:
         sums = iter(run_pass(_summarizer(unfinished), np.add))
         for training, descents in unfinished:
             for descent in descents:
-                descent.advance(next(sums) / training.rows)
+                descent.advance(next(sums), training.rows)
     logger.warning("some models had not converged after %d passes", MAX_PASSES)
 
 
@@ -180,8 +186,8 @@ def _weighted_grams(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
         for gram, own in zip(grams, weights):
             # Under a sharp hinge loss, only the rows close to the margin bend it.
             bending = own > 1e-6 * own.max()
-            scaled = design[bending]
-            scaled *= np.sqrt(own[bending])[:, None]
+            rows = bending if 2 * np.count_nonzero(bending) < len(own) else slice(None)
+            scaled = design[rows] * np.sqrt(own[rows])[:, None]
             np.matmul(scaled.T, scaled, out=gram)
     else:
         # Many models share the products of the columns.

@@ -39,9 +39,9 @@ def roc_interval(
     """
 
     def resample_stretch(points: pa.Table) -> pa.Table:
-        shares = _area_shares(points.sort_by("point_no"), resamples)
+        pairs = _ordered_pairs(points.sort_by("point_no"), resamples)
         key_values = {key: pa.repeat(points[key][0], resamples) for key in keys}
-        return pa.table({**key_values, "resample": np.arange(resamples), "share": shares})
+        return pa.table({**key_values, "resample": np.arange(resamples), "pairs": pairs})
 
     stretches = curve.where(F.least("n_positive", "n_negative") >= MIN_CLASS_ROWS).withColumns(
         {
@@ -54,22 +54,27 @@ def roc_interval(
     spread = (
         fixed_partitions(stretches, *keys, "stretch")
         .groupBy(*keys, "stretch")
-        .applyInArrow(resample_stretch, schema.add("resample", "long").add("share", "double"))
+        .applyInArrow(resample_stretch, schema.add("resample", "long").add("pairs", "double"))
         .groupBy(*keys, "resample")
-        .agg(F.least(F.sum("share"), F.lit(1.0)).alias("area"))
+        .agg(F.sum("pairs").alias("pairs"))
         .groupBy(*keys)
         .agg(
-            F.stddev_samp("area").alias("std_error"),
-            F.percentile("area", tail).alias("roc_low"),
-            F.percentile("area", 1 - tail).alias("roc_high"),
+            F.stddev_samp("pairs").alias("std_error"),
+            F.percentile("pairs", tail).alias("roc_low"),
+            F.percentile("pairs", 1 - tail).alias("roc_high"),
         )
     )
-    exact = areas_under(curve, keys).selectExpr(*keys, "n_positive + n_negative AS n", "roc_area")
-    return exact.join(spread, list(keys), "left")
+    as_areas = [
+        F.expr(f"try_divide({name}, double(n_positive) * n_negative) AS {name}")
+        for name in spread.drop(*keys).columns
+    ]
+    rows = F.expr("n_positive + n_negative AS n")
+    joined = areas_under(curve, keys).join(spread, list(keys), "left")
+    return joined.select(*keys, rows, "roc_area", *as_areas)
 
 
-def _area_shares(points: pa.Table, resamples: int) -> np.ndarray:
-    """What one stretch of a curve adds to the ROC area of each resample."""
+def _ordered_pairs(points: pa.Table, resamples: int) -> np.ndarray:
+    """For each resample, the positives ahead of each negative of a stretch, ties counting half."""
     first = points.slice(0, 1).to_pylist()[0]
     positives, negatives = points["positives"].to_numpy(), points["negatives"].to_numpy()
     # The order within a run of points of one class cannot matter, so the run is drawn as one.
@@ -90,7 +95,7 @@ def _area_shares(points: pa.Table, resamples: int) -> np.ndarray:
         resamples=resamples,
     )
     ahead = above[:, None] + np.cumsum(drawn_positives, axis=1) - drawn_positives / 2
-    return (drawn_negatives * ahead).sum(axis=1) / first["n_positive"] / first["n_negative"]
+    return (drawn_negatives * ahead).sum(axis=1)
 
 
 def _draw_counts(
