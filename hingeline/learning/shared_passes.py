@@ -86,8 +86,8 @@ class Descent:
         self._plan_step(gradient)
         gap = smoothing_gap if self.family == "svm" else 0.0
         self.finished = gap - self._slope <= self.tolerance
-        if -self._slope < gap:
-            # Smoothing now costs more than is left to gain under it, so aim at a sharper loss.
+        if -self._slope < gap / 4:
+            # Smoothing now costs much more than is left to gain under it: aim at a sharper loss.
             is_crowded = rows * self.softness >= ROWS_FOR_FAST_SHARPENING * width
             sharper = self.softness / (4 if is_crowded else 2)
             self._plan_step(gradient + drift * (sharper - self.softness))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from hingeline.sources.workspace import materialize, materialize_counted
 
-ROWS_PER_RANGE = 1_000_000
+ROWS_PER_RANGE = 100_000
+# A table with fewer ranges than this is summed faster than it is cut.
+MIN_RANGES = 8
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 32
 
@@ -35,28 +37,24 @@ def running_totals(
     stored, rows = materialize_counted(df, "running-totals")
     ranges = min(math.ceil(rows / rows_per_range), MAX_RANGES)
     direction = F.desc if descending else F.asc
-    if ranges <= 1:
+    if ranges < MIN_RANGES:
         return bounded_running_totals(stored, keys, direction(order_col), amounts)
 
     ranged = _with_range(stored, order_col, rows, ranges)
-    range_keys = [*keys, "_range"]
-    sums = ranged.groupBy(*range_keys).agg(*(F.sum(name).alias(name) for name in amounts))
+    # As a struct, null keys match too, and the join can reuse the window's partitioning.
+    piece = F.struct(*keys, "_range").alias("_piece")
+    sums = ranged.groupBy(*keys, "_range").agg(*(F.sum(name).alias(name) for name in amounts))
     offsets = bounded_running_totals(sums, keys, direction("_range"), amounts).select(
-        *range_keys,
+        piece,
         *(f"{name}_total" for name in amounts),
-        *((F.col(f"{name}_so_far") - F.col(name)).alias(f"_{name}_before") for name in amounts),
+        *(F.expr(f"{name}_so_far - {name} AS _{name}_before") for name in amounts),
     )
-    so_far = (
-        Window.partitionBy(*range_keys)
-        .orderBy(direction(order_col))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    within = ranged.withColumns({f"{name}_so_far": F.sum(name).over(so_far) for name in amounts})
+    within = bounded_running_totals(
+        ranged.select("*", piece), ["_piece"], direction(order_col), amounts
+    ).drop(*(f"{name}_total" for name in amounts))
     # Stored, the offsets have a known size, and Spark broadcasts them only if that is small.
-    offsets = materialize(offsets, "range-offsets")
-    joined = within.join(offsets, [within[key].eqNullSafe(offsets[key]) for key in range_keys])
-    return joined.select(
-        *(within[name] for name in df.columns),
+    return within.join(materialize(offsets, "range-offsets"), "_piece").select(
+        *df.columns,
         *(F.expr(f"{name}_so_far + _{name}_before AS {name}_so_far") for name in amounts),
         *(f"{name}_total" for name in amounts),
     )

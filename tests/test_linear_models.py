@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from hingeline.functions.hashing import fold_of
 from hingeline.learning import tuning
-from hingeline.learning.linear import Penalty, fit_linear
+from hingeline.learning.linear import Penalty, fit_linear, fit_on_all
+from hingeline.learning.packed import PackedPoints
 from hingeline.learning.per_group import fit_per_group
 from hingeline.learning.resumable_search import ResumableSearch
 from hingeline.learning.studies import out_of_fold_probabilities
@@ -83,6 +84,18 @@ def test_a_large_offset_in_a_feature_does_no_harm(spark):
     assert model.coefs == pytest.approx(fit_logistic(points, 0.01, 0.5).coefs, abs=1e-5)
 
 
+def test_losing_the_cached_blocks_between_passes_changes_nothing(spark):
+    points = made_up_points(300)
+    with PackedPoints(points.frame(spark).repartition(3)) as packed:
+
+        def pass_after_loss(summarize, merge):
+            spark.catalog.clearCache()
+            return packed.run_pass(summarize, merge)
+
+        (model,) = fit_on_all(pass_after_loss, 4, "logistic", [Penalty(0.1, 0.1)]).models
+    assert_is_minimum(model, points, 0.1, 0.1)
+
+
 def test_one_class_cannot_be_fitted(spark):
     positives = made_up_points(50).frame(spark).where("y > 0")
     with pytest.raises(ValueError, match="both classes"):
