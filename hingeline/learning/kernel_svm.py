@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,10 @@ from pyspark.sql import functions as F
 from hingeline.functions.kernels import AnyKernel, Kernel, weighted_kernel_sums
 from hingeline.functions.matrices import to_matrix
 from hingeline.functions.vectors import pick
+from hingeline.operators.candidates import CandidateAreas, candidate_roc_areas
 from hingeline.operators.distribution import fixed_partitions, on_all_cores
 from hingeline.operators.sampling import DrawSchedule, draw_rows
-from hingeline.scoring.kernel_machines import KernelMachines
+from hingeline.scoring.kernel_machines import KernelMachines, score_candidates
 from hingeline.sources.commits import CommitLog
 from hingeline.sources.tables import local_table
 from hingeline.sources.workspace import materialize, materialize_counted, scratch_path
@@ -75,6 +77,48 @@ def train_on_draws(
     draws_per_task: int = DRAWS_PER_TASK,
 ) -> KernelMachines:
     """:func:`train_kernel_svms` on given draws ``(population, step, slot, row_id, x, y)``."""
+    updates = _update_log(draws, runs, schedule, state_path, steps_per_save, draws_per_task)
+    prototypes = materialize(_averaged(updates, runs, schedule), "prototypes")
+    return KernelMachines.of({name: run.kernel for name, run in runs.items()}, prototypes)
+
+
+def quality_by_steps(
+    train: DataFrame, test: DataFrame, run: SvmRun, batch_size: int, step_counts: Sequence[int]
+) -> DataFrame:
+    """``(steps, n_prototypes, n_test, roc_area)`` had training ended after each number of steps.
+
+    A shorter run's updates are the start of the longest run's, so that one alone is trained.
+    """
+    runs, schedule = {"svm": run}, DrawSchedule(max(step_counts), batch_size)
+    updates = _update_log(draw_rows(train, schedule), runs, schedule)
+    machines = (
+        _averaged(updates, runs, replace(schedule, steps=steps)).withColumn("candidate", F.lit(i))
+        for i, steps in enumerate(step_counts)
+    )
+    prototypes = materialize(reduce(DataFrame.unionByName, machines), "prototypes")
+    sizes = dict(prototypes.groupBy("candidate").count().collect())
+    if not sizes:
+        raise ValueError("a machine needs at least two steps to have prototypes")
+    points = test.select(F.lit("svm").alias("machine"), "x", "y")
+    scored = score_candidates(points, prototypes, "machine", [run.kernel] * len(step_counts))
+    no_rows = CandidateAreas.without_rows(len(step_counts))
+    areas = candidate_roc_areas(scored, "machine").get("svm", no_rows)
+    return local_table(
+        train.sparkSession,
+        [(s, sizes.get(i, 0), areas.n, areas.roc_areas[i]) for i, s in enumerate(step_counts)],
+        "steps int, n_prototypes long, n_test long, roc_area double",
+    )
+
+
+def _update_log(
+    draws: DataFrame,
+    runs: Mapping[str, SvmRun],
+    schedule: DrawSchedule,
+    state_path: str | None = None,
+    steps_per_save: int | None = None,
+    draws_per_task: int = DRAWS_PER_TASK,
+) -> DataFrame:
+    """Run the stages that the saved state lacks, and return all updating draws."""
     spark = draws.sparkSession
     draws, count = materialize_counted(draws, "draws")
     if not count:
@@ -95,8 +139,7 @@ def train_on_draws(
         stage = draws.where(F.col("step").between(done + 1, last))
         stage = _with_carried_sums(stage, kernels, log.read_all())
         log.commit(f"{settings}-{last}", _replay(stage, runs, schedule.batch_size, draws_per_task))
-    prototypes = materialize(_averaged(log.read_all(), runs, schedule), "prototypes")
-    return KernelMachines.of(kernels, prototypes)
+    return log.read_all()
 
 
 def _with_carried_sums(

@@ -67,6 +67,12 @@ def kernel_svm_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     return KernelMachines.load(spark, data_dir).objective(points, SvmRun().reg)
 
 
+def single_precision_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved machine's test scores survive storing its inputs in single precision."""
+    points = read_holdout(spark, data_dir).spread().finite()
+    return KernelMachines.load(spark, data_dir).single_precision_report(points)
+
+
 def dense_kernel_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test rows with the RBF machine that gives each of n training rows weight y/n.
 

@@ -12,13 +12,15 @@ _DIFFERENCES = " + ".join(f"abs(x[{i}] - coords[{i}])" for i in range(1, len(FEA
 _LAPLACIAN_KERNEL = f"exp(-({_DIFFERENCES}) / sigma)"
 
 
-def machine_scores(points: str, columns: str, kernel: str = _OWN_KERNEL) -> str:
+def machine_scores(
+    points: str, columns: str, kernel: str = _OWN_KERNEL, prototypes: str = "prototypes"
+) -> str:
     """``(columns, machine, score)`` for every machine; ``columns`` must identify a point."""
     return f"""(
         SELECT {columns}, machine,
             CASE WHEN bool_and(x IS NOT NULL) THEN coalesce(sum(weight * {kernel}), 0) END AS score
         FROM (SELECT {columns}, x FROM {points}),
-            (FROM kernel_machines LEFT JOIN prototypes USING (machine))
+            (FROM kernel_machines LEFT JOIN {prototypes} USING (machine))
         GROUP BY {columns}, machine
     )"""
 
@@ -63,3 +65,20 @@ SELECT losses.*, coalesce(sq_norm, 0) AS sq_norm,
     hinge_loss + 0.2 * coalesce(sq_norm, 0) / 2 AS objective
 FROM losses LEFT JOIN norms USING (machine)
 """
+
+SINGLE_PRECISION_DIFFERENCES = f"""
+WITH points AS {finite_rows("crime_test")},
+narrow_points AS (SELECT row_id, x::float[]::double[] AS x FROM points),
+narrow_prototypes AS (
+    SELECT machine, coords::float[]::double[] AS coords, weight::float::double AS weight
+    FROM prototypes
+)
+SELECT machine, count(*) AS n,
+    avg(abs(narrow.score - exact.score) / greatest(abs(exact.score), 1)) AS mean_shift,
+    max(abs(narrow.score - exact.score) / greatest(abs(exact.score), 1)) AS max_shift,
+    count(*) FILTER ((narrow.score > 0) != (exact.score > 0)) AS n_flipped
+FROM {machine_scores("points", "row_id")} exact
+JOIN {machine_scores("narrow_points", "row_id", prototypes="narrow_prototypes")} narrow
+    USING (row_id, machine)
+GROUP BY ALL
+"""

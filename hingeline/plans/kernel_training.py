@@ -11,7 +11,7 @@ from hingeline.functions.kernels import KERNEL_NAMES, Kernel
 from hingeline.functions.losses import predicted_class
 from hingeline.jobs.kernel_svm import train_and_test_kernel_svm
 from hingeline.learning.basis_svm import fit_basis_svm
-from hingeline.learning.kernel_svm import SvmRun, train_kernel_svms
+from hingeline.learning.kernel_svm import SvmRun, quality_by_steps, train_kernel_svms
 from hingeline.learning.tuning import search_kernel_svm
 from hingeline.operators.curves import curve_areas
 from hingeline.operators.features import ID
@@ -71,6 +71,13 @@ def kernel_svm_kernel_comparison(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def kernel_svm_step_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default kernel SVM's test ROC area after 25 to 6,400 steps, to show how many it needs."""
+    training, holdout = read_both(spark, data_dir)
+    train, test = training.labeled(ID), holdout.spread().labeled()
+    return quality_by_steps(train, test, SvmRun(), 1, (25, 100, 400, 1600, 6400))
+
+
 def kernel_svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated ROC area of the RBF machine for three widths by three penalties."""
     settings = list(product((1.0, 2.0, 4.0), (0.0001, 0.001, 0.1)))

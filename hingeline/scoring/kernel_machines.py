@@ -7,7 +7,7 @@ and their prototypes ``(proto_id, machine, coords, weight)``.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -107,6 +107,31 @@ class KernelMachines:
             .withColumn("objective", F.col("hinge_loss") + reg * F.col("sq_norm") / 2)
         )
 
+    def single_precision_report(self, points: DataFrame) -> DataFrame:
+        """How far scores move if features, prototypes and weights are stored as 32-bit floats.
+
+        The columns are ``(machine, n, mean_shift, max_shift, n_flipped)``. A shift is relative to
+        the score's size, or to the margin of 1 for smaller scores, so that a few huge scores do not
+        drown the rest. ``n_flipped`` counts the rows whose predicted class changes.
+        """
+        narrowed = self.prototypes.withColumns(
+            {
+                "coords": F.col("coords").cast("array<float>"),
+                "weight": F.col("weight").cast("float").cast("double"),
+            }
+        )
+        exact = self.score(points.select("x", F.col("x").cast("array<float>").alias("narrow_x")))
+        both = replace(self, prototypes=narrowed).score(
+            exact.selectExpr("machine", "score AS exact", "narrow_x AS x")
+        )
+        shift = F.expr("abs(score - exact) / greatest(abs(exact), 1)")
+        return both.groupBy("machine").agg(
+            F.count("*").alias("n"),
+            F.avg(shift).alias("mean_shift"),
+            F.max(shift).alias("max_shift"),
+            F.count_if(F.expr("(score > 0) != (exact > 0)")).alias("n_flipped"),
+        )
+
     @cached_property
     def _models(self) -> AdditiveModels:
         kernel_of = self.kernel_of

@@ -129,6 +129,15 @@ def test_the_kernel_comparison(spark, odd_data, train, holdout):
         assert found == pytest.approx([np.count_nonzero(weights), len(x), *quality])
 
 
+def test_the_step_curve_equals_separate_shorter_runs(spark, odd_data, train, holdout):
+    rows = kernel_training.kernel_svm_step_curve(spark, odd_data).collect()
+    assert [row.steps for row in rows] == [25, 100, 400, 1600, 6400]
+    for steps, *found in rows:
+        weights, _ = fit_kernel_svm(train, KERNELS["RBF"], 0.2, steps, 1)
+        area = roc_area(scores_of(KERNELS["RBF"], holdout.x, train, weights), holdout.y)
+        assert found == pytest.approx([np.count_nonzero(weights), len(holdout.y), area])
+
+
 def test_the_grid_search(spark, odd_data, train):
     rows, folds = kernel_training.kernel_svm_grid_search(spark, odd_data).collect(), train.folds()
     assert [(row.sigma, row.reg) for row in rows[2:4]] == [(1.0, 0.1), (2.0, 0.0001)]
