@@ -159,17 +159,8 @@ def _replay(
 
     def replay_steps(draws: pa.Table) -> pa.Table:
         draws = draws.sort_by([("step", "ascending"), ("slot", "ascending")])
-        run = runs[draws["machine"][0].as_py()]
-        x, y = to_matrix(draws["coords"]), draws["y"].to_numpy()
-        sums = draws["score"].to_numpy().copy()
-        steps, starts = np.unique(draws["step"].to_numpy(), return_index=True)
-        updates = []
-        for step, start, end in zip(steps, starts, [*starts[1:], len(y)]):
-            margins = y[start:end] * sums[start:end] / batch_size / (run.reg * step)
-            violators = start + np.flatnonzero(margins < 1)
-            sums[end:] += weighted_kernel_sums(run.kernel, x[end:], x[violators], y[violators])
-            updates.append(violators)
-        return draws.take(np.concatenate(updates)).drop_columns("score")
+        violators = _violators(draws, runs[draws["machine"][0].as_py()], batch_size)
+        return draws.filter(violators).drop_columns("score")
 
     # A batch too large for one task is a stage by itself, and its draws do not affect each other.
     shares = stage.withColumn("share", F.expr(f"slot div {draws_per_task}"))
@@ -182,6 +173,27 @@ def _replay(
     )
 
 
+def _violators(draws: pa.Table, run: SvmRun, batch_size: int) -> np.ndarray:
+    """Which of one run's draws, in step order, violate the margin when their step comes."""
+    x, y, steps = to_matrix(draws["coords"]), draws["y"].to_numpy(), draws["step"].to_numpy()
+    sums, violates = draws["score"].to_numpy().copy(), np.zeros(len(y), dtype=bool)
+
+    # Halving the steps lets updates act on later draws in a few large kernel products.
+    def decide(start: int, end: int) -> None:
+        if steps[start] == steps[end - 1]:
+            margins = y[start:end] * sums[start:end] / batch_size / (run.reg * steps[start])
+            violates[start:end] = margins < 1
+            return
+        middle = np.searchsorted(steps, (steps[start] + steps[end - 1]) // 2, side="right")
+        decide(start, middle)
+        updates = start + np.flatnonzero(violates[start:middle])
+        sums[middle:end] += weighted_kernel_sums(run.kernel, x[middle:end], x[updates], y[updates])
+        decide(middle, end)
+
+    decide(0, len(y))
+    return violates
+
+
 def _averaged(updates: DataFrame, runs: Mapping[str, SvmRun], schedule: DrawSchedule) -> DataFrame:
     """The mean machine of all steps: an update counts ``1 / t`` in each later step ``t``."""
     later_steps = np.append(np.cumsum(1 / np.arange(schedule.steps, 0, -1))[::-1], 0.0)

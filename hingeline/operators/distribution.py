@@ -155,7 +155,7 @@ def reduce_tasks(
         return pa.table({"summary": [merged.tobytes()], "slot": group["slot"][:1]})
 
     summaries = df.mapInArrow(summarize_partition, "summary binary")
-    remaining = df.rdd.getNumPartitions()
+    remaining = summaries.rdd.getNumPartitions()
     slot = "spark_partition_id()"
     while remaining > fan_in:
         grouped = summaries.withColumn("slot", F.expr(f"{slot} div {fan_in}")).groupBy("slot")

@@ -19,7 +19,6 @@ from hingeline.sources.workspace import materialize
 
 MAX_SHIPPED_BYTES = 64 << 20
 MODEL_BYTES_PER_TILE = 16 << 20
-ROWS_PER_TILE = 50_000
 
 # Gives one row of outputs for each row of a feature matrix.
 Predictor = Callable[[np.ndarray], np.ndarray]
@@ -35,13 +34,15 @@ class PartsLayout:
         outputs: The names of the predictor's columns. Each must be a sum over the units.
         compile: Makes a predictor from any set of whole units of one model.
         row_bytes: A SQL expression for the memory that a row takes.
+        points_per_tile: More points mean fewer copies of a distributed model, but longer tasks.
     """
 
     name_col: str
     unit_col: str
     outputs: Sequence[str]
     compile: Callable[[pa.Table], Predictor]
-    row_bytes: str = "64"
+    row_bytes: str
+    points_per_tile: int
 
 
 class AdditiveModels:
@@ -106,7 +107,7 @@ class AdditiveModels:
             return _with_outputs(tile_rows.select([*keys, "x"]), predictor, layout.outputs)
 
         partial_sums = tiles(
-            TileSide(rows.select(*keys, "x"), ["_row"], ROWS_PER_TILE),
+            TileSide(rows.select(*keys, "x"), ["_row"], layout.points_per_tile),
             TileSide(self._parts, [layout.unit_col], self._parts_per_tile),
             layout.name_col,
         ).applyInArrow(score_tile, self._output_schema(rows.select(*keys)))

@@ -26,7 +26,6 @@ PROTOTYPES_TABLE = "prototypes"
 CATALOGUE_SCHEMA = (
     "machine string, kernel string, sigma double, poly_degree int, poly_offset double"
 )
-PROTOTYPE_BYTES = "64 + 8 * greatest(size(coords), 0)"
 
 
 def saved_kernel(entry: Mapping) -> Kernel:
@@ -143,7 +142,7 @@ class KernelMachines:
 
         weighted = self.prototypes.select("machine", "proto_id", "coords", "weight")
         parts = self.catalogue.join(weighted.where("weight != 0"), "machine", "left")
-        layout = PartsLayout("machine", "proto_id", ["score"], compile_machine, PROTOTYPE_BYTES)
+        layout = _layout("machine", ["score"], compile_machine)
         return AdditiveModels(parts, layout, self.max_shipped_bytes)
 
 
@@ -172,11 +171,20 @@ def score_candidates(
         return predict
 
     outputs = [f"_candidate_{number}" for number in range(len(kernels))]
-    layout = PartsLayout(part_col, "proto_id", outputs, compile_candidates, PROTOTYPE_BYTES)
+    layout = _layout(part_col, outputs, compile_candidates)
     scored = AdditiveModels(prototypes, layout).score(points)
     return scored.withColumn("scores", F.array(*outputs)).drop(*outputs)
 
 
+def _layout(
+    name_col: str, outputs: Sequence[str], compile_prototypes: Callable[[pa.Table], Predictor]
+) -> PartsLayout:
+    row_bytes = "64 + 8 * greatest(size(coords), 0)"
+    return PartsLayout(
+        name_col, "proto_id", outputs, compile_prototypes, row_bytes, points_per_tile=50_000
+    )
+
+
 def _predictor(kernel: AnyKernel, coords: np.ndarray, weights: np.ndarray) -> Predictor:
     """Linear and quadratic machines are added up first, so their size does not slow scoring."""
     name = kernel.name if isinstance(kernel, Kernel) and len(weights) else None
