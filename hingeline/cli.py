@@ -1,4 +1,4 @@
-"""The command line: run a training job, or write the result of a ready-made query."""
+"""The command line: run a training job, ingest CSV files or run a ready-made query."""
 
 from __future__ import annotations
 
@@ -31,6 +31,8 @@ from hingeline.plans import (
     training,
 )
 from hingeline.session import build_session
+from hingeline.sources.csv import ingest_csv
+from hingeline.sources.tables import local_table
 
 TUNING_JOBS = {
     "logistic-regression": tune_logistic_regression,
@@ -93,9 +95,19 @@ def _parser() -> argparse.ArgumentParser:
     _add_inputs(command, PARQUET_INPUT)
     _add_kernel_svm_settings(command)
 
+    command = add_command("ingest", "turn CSV files into typed tables and a quarantine", _ingest)
+    command.add_argument("train", help="training file or folder")
+    command.add_argument("test", help="test file or folder")
+    command.add_argument("tables", help="folder for the tables")
+    command.add_argument("--load", default="initial", help="name of this set of files")
+
     command = add_command("query", "run a ready-made query over a data folder", _query)
-    names = sorted(ready_made_queries())
-    command.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    queries = ready_made_queries()
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(
+        f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in queries.items()
+    )
+    command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     command.add_argument("data_dir", help="folder of Parquet tables")
     return parser
 
@@ -147,5 +159,11 @@ def _train_kernel_svm(spark: SparkSession, args: argparse.Namespace) -> DataFram
     )
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    ingested = ingest_csv(spark, {"train": args.train, "test": args.test}, args.tables, args.load)
+    rows = [(name, paths.table_path, paths.quarantine_path) for name, paths in ingested.items()]
+    return local_table(spark, rows, "dataset string, table_path string, quarantine_path string")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ready_made_queries()[args.name](spark, args.data_dir)

@@ -75,7 +75,8 @@ def with_each(rows: DataFrame, entries: DataFrame, max_inline: int = MAX_INLINED
         return rows.select("*", F.inline(F.from_json(listing, ArrayType(entries.schema))))
     slots = 4 * rows.sparkSession.sparkContext.defaultParallelism
     copies = entries.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    slotted = rows.withColumn("_slot", hash_bucket(slots, *rows.columns))
+    # With the partition in the hash, copies of one row do not all land in one slot.
+    slotted = rows.withColumn("_slot", hash_bucket(slots, F.spark_partition_id(), *rows.columns))
     return slotted.join(copies.hint("merge"), "_slot").drop("_slot")
 
 

@@ -69,10 +69,21 @@ def curve_of_histograms(histograms: DataFrame, key: str) -> DataFrame:
 
 
 def _ordered_bits(scores: pa.ChunkedArray) -> np.ndarray:
-    """Integers in the same order as the scores, with 0.0 and -0.0 alike."""
+    """Integers in the same order as the scores, with 0.0 and -0.0 alike.
+
+    Floating-point bits resolve ever finer towards 0. Probabilities and margins crowd at 1 and -1
+    as well, so the bits of the distance from there are added in.
+    """
+
+    def bits(values: np.ndarray | float) -> np.ndarray:
+        return np.asarray(values).view(np.int64)
+
     values = scores.to_numpy()
-    magnitudes = np.abs(values).view(np.int64)
-    return np.where(values < 0, -magnitudes, magnitudes)
+    # The ceiling leaves room in 63 bits for the added part.
+    sizes = np.minimum(np.abs(values), 1e270)
+    closeness = bits(0.5) - bits(np.abs(sizes - 1).clip(2.0**-54, 0.5))
+    added = np.where(sizes < 1, closeness, 2 * (bits(0.5) - bits(2.0**-54)) - closeness)
+    return np.where(values < 0, -1, 1) * (bits(sizes) + added)
 
 
 def _merge(parts: list[_Histogram], max_bins: int) -> _Histogram:

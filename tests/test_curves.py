@@ -35,6 +35,7 @@ def scorers():
         "narrow": (1000 + smooth * 1e-7, y),
         "spiked": (np.where((smooth > 0) & (smooth < 3), 2.0, smooth), y),
         "rare": (generator.normal(rare * 1.5), rare),
+        "saturated": (1 / (1 + np.exp(-8 * smooth)), y),
     }
 
 
@@ -95,7 +96,8 @@ def test_candidate_areas_are_exact(spark, scorers, scores_per_range):
     large = parts == "large"
     expected = [roc_area(column, y[large]) for column in scores[large].T]
     assert areas["large"].roc_areas == pytest.approx(expected, abs=1e-12)
-    assert (areas["positive"].roc_areas, areas["negative"].roc_areas) == ([1.0] * 6, [0.0] * 6)
+    assert areas["positive"].roc_areas == [1.0] * len(expected)
+    assert areas["negative"].roc_areas == [0.0] * len(expected)
     assert sum(part.n for part in areas.values()) == len(y)
 
 

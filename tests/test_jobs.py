@@ -134,6 +134,15 @@ def test_the_kernel_job_on_tables_without_ids(spark, tmp_path):
     assert rescored.toPandas().score.to_numpy() == pytest.approx(scores)
 
 
+def test_ingesting_from_the_command_line(spark, paths, tmp_path):
+    main(["ingest", *paths, "--output", str(tmp_path / "report")])
+    counts = {
+        dataset: [spark.read.parquet(path).count() for path in written]
+        for dataset, *written in spark.read.parquet(str(tmp_path / "report")).collect()
+    }
+    assert counts == {"train": [len(TRAIN.y), 3], "test": [len(TEST.y), 3]}
+
+
 def test_a_ready_made_query_from_the_command_line(spark, small_data, capsys):
     main(["query", "zero_one_loss", small_data])
     assert "zero_one_loss" in capsys.readouterr().out
