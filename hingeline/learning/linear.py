@@ -52,6 +52,15 @@ class Moments(NamedTuple):
     def has_both_classes(self) -> bool:
         return 0 < self.n_positive < self.n
 
+    def pooled(self, other: Moments) -> Moments:
+        """The moments of this set and another one together."""
+
+        def summary(own: Moments) -> np.ndarray:
+            squares = own.scales**2 * max(own.n - 1, 0)
+            return np.array(np.broadcast_arrays(own.n, own.n_positive, own.means, squares))
+
+        return _moments_of(_pool(summary(self), summary(other)))
+
     def design(self, x: np.ndarray) -> np.ndarray:
         """Standardised features and a column of ones. Centring just moves the intercept."""
         factors = unscaled_weights(np.ones(len(self.scales)), self.scales)
@@ -156,10 +165,12 @@ def measure(run_pass: Pass, width: int, cell_sets: Sequence[Container[int]]) ->
             summary[:, sets] = _pool(summary[:, sets], np.array(own)[:, None])
         return summary
 
-    return [
-        Moments(int(n[0]), int(positives[0]), means, np.sqrt(squares / max(n[0] - 1, 1)))
-        for n, positives, means, squares in run_pass(summarize, _pool).swapaxes(0, 1)
-    ]
+    return [_moments_of(summary) for summary in run_pass(summarize, _pool).swapaxes(0, 1)]
+
+
+def _moments_of(summary: np.ndarray) -> Moments:
+    n, positives, means, squares = summary
+    return Moments(int(n[0]), int(positives[0]), means, np.sqrt(squares / max(n[0] - 1, 1)))
 
 
 def _pool(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -50,7 +50,10 @@ class KeyedTable:
         return self._resolve(self._spark.read.parquet(*current))
 
     def superseded_folders(self) -> list[str]:
-        """Commits that later ones include, which may be deleted once no one reads them."""
+        """Commits that later ones include, which may be deleted once no one reads them.
+
+        Deleting a commit forgets its load's name, so keep those of loads that may come again.
+        """
         return sorted(set(self.loads.folders().values()) - set(self._current_folders()))
 
     def _current_folders(self) -> list[str]:

@@ -1,7 +1,7 @@
 """A logistic regression that learns from each arriving batch once.
 
-Earlier batches are remembered as a quadratic: the coefficients so far and the summed Hessian that
-says how firmly the data fixed them. A new batch minimises its own log-loss plus that quadratic.
+Earlier batches are remembered as a quadratic, whose summed Hessian says how firmly their rows fixed
+the coefficients. A new batch minimises its own log-loss plus that quadratic.
 This is renewable estimation (Luo and Song, 2020), which approaches the fit on all rows at once.
 """
 
@@ -18,14 +18,14 @@ from hingeline.learning.linear import ALL_CELLS, LinearModel, Moments, measure
 from hingeline.learning.packed import PackedPoints
 from hingeline.learning.shared_passes import Descent, Regularizer, TrainingSet, minimize
 from hingeline.operators.features import feature_columns, labeled_points
-from hingeline.scoring.linear import LINEAR_MODEL_SCHEMA, score_linear
+from hingeline.scoring.linear import LINEAR_MODEL_SCHEMA, score_linear, unscaled_weights
 from hingeline.sources.commits import CommitLog
 from hingeline.sources.tables import local_table
 from hingeline.streaming.batches import start_batches
 
 STATE_SCHEMA = (
-    f"{LINEAR_MODEL_SCHEMA}, n_train long, "
-    "means array<double>, centred_coefs array<double>, precision array<double>"
+    f"{LINEAR_MODEL_SCHEMA}, n_train long, n_positive long, "
+    "means array<double>, precision array<double>, pull array<double>"
 )
 
 # Far below the sampling error of any batch.
@@ -35,7 +35,7 @@ OBJECTIVE_TOLERANCE = 1e-8
 def start_logistic_updates(
     observations: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Update the model from the usable rows of each batch, and save it."""
+    """Update the scaler and the model from the usable rows of each batch, and save them."""
     width = len(feature_columns(observations))
     models = CommitLog(observations.sparkSession, f"{path}/models")
 
@@ -44,9 +44,8 @@ def start_logistic_updates(
             (moments,) = measure(packed.run_pass, width, [ALL_CELLS])
             if not moments.n:
                 return
-            saved = models.read_latest()
-            memory = _Memory.blank(moments) if saved is None else _Memory.read(saved)
-            state = memory.updated(packed, moments.n)
+            memory = _Memory.read(models.read_latest(), width)
+            state = memory.in_units(memory.units.pooled(moments)).updated(packed, moments.n)
         models.commit(name, local_table(models.spark, [state], STATE_SCHEMA))
 
     return start_batches(labeled_points(observations, keep=()), path, models, learn, interval)
@@ -55,7 +54,7 @@ def start_logistic_updates(
 def read_logistic_model(spark: SparkSession, path: str) -> DataFrame:
     """The current model as a linear-model table of one row, with the ``n_train`` rows it saw."""
     state = CommitLog(spark, f"{path}/models").require_latest()
-    return state.drop("means", "centred_coefs", "precision")
+    return state.drop("n_positive", "means", "precision", "pull")
 
 
 def score_with_current_model(points: DataFrame, path: str) -> DataFrame:
@@ -68,37 +67,45 @@ def score_with_current_model(points: DataFrame, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Memory:
-    """What earlier batches taught. The first batch fixes the units in which it is kept."""
+    """The summed loss of earlier rows, as ``w' precision w / 2 - pull' w``.
+
+    ``w`` applies to features standardised by ``units``, and ends with the intercept.
+    """
 
-    rows: int
     units: Moments
-    coefs: np.ndarray
     precision: np.ndarray
+    pull: np.ndarray
 
     @classmethod
-    def blank(cls, first_batch: Moments) -> _Memory:
-        """A prior worth a few rows, which keeps the fit finite even if a batch is separable."""
-        size = len(first_batch.scales) + 1
-        # A feature that is constant at first may vary later, so it must keep a usable scale.
-        units = first_batch._replace(scales=np.where(first_batch.scales > 0, first_batch.scales, 1))
-        return cls(0, units, np.zeros(size), np.eye(size))
-
-    @classmethod
-    def read(cls, saved: DataFrame) -> _Memory:
-        state = saved.first()
-        coefs = np.array(state.centred_coefs)
-        units = Moments(0, 0, np.array(state.means), np.array(state.scales))
-        return cls(state.n_train, units, coefs, np.reshape(state.precision, (len(coefs), -1)))
+    def read(cls, saved: DataFrame | None, width: int) -> _Memory:
+        size = width + 1
+        if saved is None:
+            no_rows = Moments(0, 0, np.zeros(width), np.zeros(width))
+            return cls(no_rows, np.zeros((size, size)), np.zeros(size))
+        row = saved.first()
+        units = Moments(row.n_train, row.n_positive, np.array(row.means), np.array(row.scales))
+        return cls(units, np.reshape(row.precision, (size, size)), np.array(row.pull))
+
+    def in_units(self, units: Moments) -> _Memory:
+        """The same loss, for coefficients on features that are standardised differently."""
+        to_old = np.diag(np.append(unscaled_weights(self.units.scales, units.scales), 1.0))
+        to_old[-1, :-1] = unscaled_weights(self.units.means - units.means, units.scales)
+        return _Memory(units, to_old.T @ self.precision @ to_old, to_old.T @ self.pull)
 
     def updated(self, batch: PackedPoints, rows: int) -> tuple:
         """The row of ``STATE_SCHEMA`` after learning from a batch of ``rows`` rows."""
-        past = Regularizer(self.precision / rows, centre=self.coefs)
-        descent = Descent("logistic", past, self.coefs, OBJECTIVE_TOLERANCE)
+        # A prior worth a few rows keeps the fit finite even if all rows so far are separable.
+        prior = np.eye(len(self.pull))
+        start = np.linalg.solve(self.precision + prior, self.pull)
+        past = Regularizer((self.precision + prior) / rows, centre=start)
+        descent = Descent("logistic", past, start, OBJECTIVE_TOLERANCE)
         minimize(batch.run_pass, [TrainingSet(ALL_CELLS, rows, self.units.design, [descent])])
+        precision = self.precision + rows * descent.hessian
         return (
             *LinearModel.of(descent, self.units).as_row("streamed"),
-            self.rows + rows,
+            self.units.n,
+            self.units.n_positive,
             self.units.means.tolist(),
-            descent.coefs.tolist(),
-            (self.precision + rows * descent.hessian).ravel().tolist(),
+            precision.ravel().tolist(),
+            ((precision + prior) @ descent.coefs).tolist(),
         )

@@ -16,7 +16,7 @@ from hingeline.plans.kernel_machines_sql import machine_scores
 from hingeline.plans.saved_models_sql import LATEST_DELIVERIES
 from hingeline.scoring.kernel_machines import KernelMachines
 from hingeline.sources.csv import watch_lines
-from hingeline.sources.tables import read_table
+from hingeline.sources.tables import local_table, read_table
 from hingeline.streaming import kernel_svm, logistic, monitoring, scaler, scoring
 from hingeline.streaming.batches import watch_parquet
 from tests.brute_force import deviations, fit_logistic, read_points, roc_area
@@ -136,3 +136,31 @@ def test_the_streamed_kernel_svm_stays_within_its_budget(spark, medium_data, rep
         assert row.n_train == len(train.y)
     scored = machine.score(read_holdout(spark, medium_data).labeled()).toPandas()
     assert roc_area(scored.score, scored.y) > 0.78
+
+
+def deliver_in_order(spark, tmp_path, batches, start):
+    """Deliver lists of ``(feature, label)`` as one batch each, and return the job's folder."""
+    inbox, state = str(tmp_path / "inbox"), str(tmp_path / "state")
+    for number, batch in enumerate(batches):
+        rows = [(1000 * number + place, *row) for place, row in enumerate(batch)]
+        table = local_table(spark, rows, "row_id long, f double, crime int")
+        table.coalesce(1).write.parquet(inbox, mode="append")
+        start(watch_parquet(spark, inbox, table.schema), path=state).awaitTermination()
+    return state
+
+
+def test_the_logistic_model_recovers_from_a_constant_one_sided_first_batch(spark, tmp_path):
+    batches = [[(None, 1)], [(5.0, 0)] * 3, [(1.0, 1), (4.0, 0)] * 20]
+    state = deliver_in_order(spark, tmp_path, batches, logistic.start_logistic_updates)
+    points = local_table(spark, [[[1.0]], [[4.0]]], "x array<double>")
+    low, high = logistic.score_with_current_model(points, state).collect()
+    assert (low.n_train, low.probability > 0.8, high.probability < 0.2) == (43, True, True)
+
+
+def test_a_batch_without_violators_adds_no_prototypes(spark, tmp_path):
+    run = SvmRun(Kernel("linear"), reg=0.01)
+    batches = [[(1.0, 1), (-1.0, 0)], [(9.0, 1), (-9.0, 0)]]
+    start = partial(kernel_svm.start_kernel_svm_updates, run=run)
+    state = deliver_in_order(spark, tmp_path, batches, start)
+    prototypes = kernel_svm.read_kernel_svm(spark, run.kernel, state).prototypes.collect()
+    assert sorted((row.proto_id, row.n_train) for row in prototypes) == [(0, 4), (1, 4)]
