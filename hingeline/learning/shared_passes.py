@@ -2,8 +2,8 @@
 
 MLlib fits one model at a time and reads the table once per iteration, so a grid of 25 settings on
 5 folds reads it thousands of times. Here one Spark job sums the loss, gradient and Hessian of
-every unfinished model, and each model then takes a Newton step. Logistic models finish in fewer
-than ten such passes, however many there are. A Hessian grows with the square of the number of
+every unfinished model, and each model then takes a Newton step. Logistic models finish in about
+seven such passes, however many there are. A Hessian grows with the square of the number of
 coefficients, so this suits up to a few hundred of them; use MLlib for wider models.
 """
 
@@ -55,7 +55,11 @@ class Descent:
     """
 
     def __init__(
-        self, family: str, regularizer: Regularizer, start: np.ndarray, tolerance: float = 0.0
+        self,
+        family: str,
+        regularizer: Regularizer,
+        start: np.ndarray,
+        tolerance: float | None = None,
     ) -> None:
         if family not in MARGIN_TARGETS:
             raise ValueError(f"unknown family {family!r}; choose one of {list(MARGIN_TARGETS)}")

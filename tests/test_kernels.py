@@ -9,6 +9,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from hingeline.functions.kernels import KERNEL_NAMES, CustomKernel, Kernel, laplacian_kernel
 from hingeline.operators.kernel_choice import distance_quantiles, random_pairs, target_alignments
 from hingeline.operators.neighbors import nearest_neighbors
+from hingeline.operators.pairwise import pairwise_values
 from hingeline.plans import kernels
 from hingeline.sources.tables import local_table
 from tests.brute_force import KERNELS, Points, made_up_points, read_points, sq_distances
@@ -68,6 +69,15 @@ def test_a_custom_kernel_need_not_be_vectorized():
     np.testing.assert_allclose(plain.matrix(a, b), laplacian_kernel(2.0).matrix(a, b))
 
 
+def test_a_custom_gram_matrix_is_whole_even_when_some_tiles_are_empty(spark):
+    points, kernel = made_up_points(12), laplacian_kernel(5.0)
+    operands = points.frame(spark).selectExpr("row_id AS point_id", "1 AS batch_id", "x AS coords")
+    gram = pairwise_values(operands, operands, {"value": kernel.matrix}, points_per_block=1)
+    values = [row.value for row in gram.orderBy("left_id", "right_id").collect()]
+    distances = np.abs(points.x[:, None] - points.x).sum(axis=2)
+    assert values == pytest.approx(np.exp(-distances / 5).ravel())
+
+
 def assert_exact_neighbors(found, queries, points, k):
     distances = sq_distances(queries.x, points.x)
     nearest = np.argsort(distances, axis=1, kind="stable")[:, :k]

@@ -17,6 +17,7 @@ from tests.brute_force import (
     made_up_points,
     rbf,
     read_points,
+    roc_area,
     scaled,
     sigmoid,
 )
@@ -54,6 +55,22 @@ def test_fitted_and_refitted_terms_are_the_minimum(spark, small_data):
         assert [term.coef for term in terms] == pytest.approx(expected, abs=1e-3)
 
 
+def test_the_cross_validator_uses_the_repeatable_folds(spark, small_data):
+    train = read_points(small_data, "crime_train")
+    folds = train.folds()
+    splits = [(train.where(folds != fold), train.where(folds == fold)) for fold in range(5)]
+    for row in mllib.grid_search_cv(spark, small_data).collect():
+        models = [(fit_logistic(others, row.reg, row.mix), own) for others, own in splits]
+        exact = np.mean([roc_area(model.scores(own.x), own.y) for model, own in models])
+        assert row.cv_roc == pytest.approx(exact, abs=1e-4)
+
+
+def test_a_scaled_kernel_svm_ranks_the_test_table_well(spark, small_data):
+    test = read_points(small_data, "crime_test")
+    scores = mllib.batch_predict(spark, small_data).toPandas().set_index("row_id").score
+    assert roc_area(scores[test.ids], test.y) > 0.7
+
+
 def test_a_kernel_svm_stage_fits_saves_and_loads(spark, odd_data, tmp_path):
     training, holdout = read_both(spark, odd_data)
     svm = KernelSVM(sigma=4.0, regParam=0.01, steps=20, batchSize=8)
