@@ -13,6 +13,12 @@ def require_unused(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} exists already, and is never overwritten")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The fully qualified paths that match a pattern, sorted."""
     file_system, location = _locate(spark, pattern)

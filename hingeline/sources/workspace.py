@@ -7,7 +7,6 @@ lazy and may read these tables at any later time, so the library never deletes t
 from __future__ import annotations
 
 import logging
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,20 +14,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 logger = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may do without naming one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hingeline-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder or, if it names none, its warehouse, which is shared too."""
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return (folder or spark.conf.get(WAREHOUSE_SETTING)).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
