@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 
 from hingeline.llm.arrays import concatenate_rows, unpack
 from hingeline.llm.documents import text_function, text_of
-from hingeline.llm.tokenizer import TOKEN_ID, encode_by_chunks, read_vocabulary
+from hingeline.llm.tokenizer import TOKEN_ID, ChunkMemory, read_vocabulary
 
 # The split pattern of the public byte-level vocabularies: contractions, words, numbers, other
 # signs and white space.
@@ -47,7 +47,6 @@ class BytePairCodec:
         by_id = {rank: token for token, rank in ranks.items()}
         tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
         self._pattern = pattern
-        # A worker keeps a broadcast value between tasks, and with it the chunks that it has seen.
         self._ranks = spark.sparkContext.broadcast((dict(ranks), {}))
         self._tokens = spark.sparkContext.broadcast(tokens)
 
@@ -56,18 +55,22 @@ class BytePairCodec:
         shared, pattern = self._ranks, self._pattern
 
         def encode_texts(texts: pa.Array) -> pa.Array:
-            ranks, memory = shared.value
+            ranks, state = shared.value
             find_matches = regex.compile(pattern).findall
 
-            def encode_one(chunk: bytes) -> bytes:
+            def encode_one(chunk: str) -> bytes:
                 ids = []
-                for match in find_matches(chunk.decode()):
+                for match in find_matches(chunk):
                     ids += merge_pairs(match.encode(), ranks)
                 return struct.pack(f"<{len(ids)}I", *ids)
 
-            if pattern == SPLIT_PATTERN:
-                return encode_by_chunks(texts, lambda new: list(map(encode_one, new)), memory)
-            return pa.array(map(encode_one, texts.cast(pa.binary()).to_pylist()), pa.binary())
+            def encode_each(some: pa.Array) -> pa.Array:
+                strings = some.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+                return pa.array(map(encode_one, strings), pa.large_binary())
+
+            if pattern != SPLIT_PATTERN:
+                return encode_each(texts)
+            return ChunkMemory.kept_in(state).encode(texts, encode_each)
 
         return text_function(encode_texts, "binary")(text_of(text))
 

@@ -6,9 +6,11 @@ import itertools
 import os
 import string
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
@@ -16,13 +18,12 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from hingeline.llm.arrays import byte_set, concatenate_rows, offsets_of, pack, unpack
 from hingeline.llm.documents import text_function, text_of
+from hingeline.llm.words import string_hashes
 
 TOKEN_ID = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_VOCABULARY_BYTES = 64 << 20
-# A worker remembers this many short chunks, about 70 MB.
-REMEMBERED_CHUNKS = 500_000
-REMEMBERED_CHUNK_BYTES = 48
+REMEMBERED_BYTES = 64 << 20
 CHUNKS_PER_STRING = 256
 STRINGS_PER_CALL = 16
 
@@ -62,15 +63,14 @@ def load_encoder(spark: SparkSession, tokenizer_path: str) -> Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     token_bytes = _token_bytes(tokenizer) if _splits_at_chunks(tokenizer) else None
-    # A worker keeps a broadcast value between tasks, and with it the chunks that it has seen.
     shared = spark.sparkContext.broadcast((tokenizer, token_bytes, {}))
 
     def encode(texts: pa.Array) -> pa.Array:
         # Spark gives each core a task, so the library need not start threads of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        model, sizes, memory = shared.value
+        model, sizes, state = shared.value
         if sizes is not None:
-            return encode_by_chunks(texts, lambda new: _encode_joined(model, sizes, new), memory)
+            return ChunkMemory.kept_in(state).encode(texts, partial(_encode_joined, model, sizes))
         encodings = (model.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return pa.array([np.array(one.ids, TOKEN_ID).tobytes() for one in encodings], pa.binary())
 
@@ -88,26 +88,48 @@ def with_end_id(ids: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(values, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
-def encode_by_chunks(
-    texts: pa.Array, encode: Callable[[list[bytes]], list[bytes]], memory: dict[bytes, bytes]
-) -> pa.Array:
-    """Cut texts by :func:`chunk_offsets`, and ``encode`` only the chunks not in ``memory``."""
-    data, offsets = unpack(texts)
-    cuts = chunk_offsets(data, offsets)
-    chunks = pack(data, cuts).dictionary_encode()
-    distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-    ids = list(map(memory.get, distinct))
-    new = [place for place, known in enumerate(ids) if known is None]
-    if len(memory) + len(new) > REMEMBERED_CHUNKS:
-        # Frequent chunks were met early, so the later half goes.
-        while len(memory) > REMEMBERED_CHUNKS // 2:
-            memory.popitem()
-    for place, encoded in zip(new, encode([distinct[place] for place in new]), strict=True):
-        ids[place] = encoded
-        if len(distinct[place]) <= REMEMBERED_CHUNK_BYTES and len(memory) < REMEMBERED_CHUNKS:
-            memory[distinct[place]] = encoded
-    in_order = pa.array(ids, pa.large_binary()).take(chunks.indices)
-    return concatenate_rows(in_order, np.searchsorted(cuts, offsets))
+class ChunkMemory:
+    """The ids of the chunks that a worker has met, in flat arrays under a table of hash slots.
+
+    A slot names the latest chunk that hashed to it, and a hit is confirmed on the bytes. When the
+    memory is full its later half goes, since frequent chunks are met early.
+    """
+
+    def __init__(self, max_bytes: int = REMEMBERED_BYTES) -> None:
+        self._max_bytes = max_bytes
+        self._slots = np.zeros(max(max_bytes // 8, 1), np.int32)
+        self._chunks = self._ids = pa.array([b""], pa.large_binary())
+
+    @classmethod
+    def kept_in(cls, worker_state: dict) -> ChunkMemory:
+        """The memory in a broadcast dictionary, which a worker keeps from one task to the next."""
+        if not worker_state:
+            worker_state["memory"] = cls()
+        return worker_state["memory"]
+
+    def encode(self, texts: pa.Array, encode_new: Encoder) -> pa.Array:
+        """Cut texts by :func:`chunk_offsets`, and have only the unknown chunks encoded."""
+        data, offsets = unpack(texts)
+        cuts = chunk_offsets(data, offsets)
+        chunks = pack(data, cuts).dictionary_encode()
+        entries = self._entries(chunks.dictionary, encode_new)
+        in_order = self._ids.take(entries).take(chunks.indices)
+        while self._chunks.nbytes + self._ids.nbytes > self._max_bytes and len(self._ids) > 1:
+            half = slice(len(self._ids) // 2)
+            self._chunks, self._ids = self._chunks[half], self._ids[half]
+        return concatenate_rows(in_order, np.searchsorted(cuts, offsets))
+
+    def _entries(self, distinct: pa.Array, encode_new: Encoder) -> np.ndarray:
+        slots = string_hashes(distinct) % np.uint64(len(self._slots))
+        entries = self._slots[slots].clip(max=len(self._ids) - 1)
+        new = np.flatnonzero(pc.not_equal(self._chunks.take(entries), distinct))
+        self._slots[slots[new]] = entries[new] = len(self._ids) + np.arange(len(new))
+        unknown = distinct.take(new)
+        self._ids, self._chunks = (
+            pa.concat_arrays([self._ids, encode_new(unknown).cast(pa.large_binary())]),
+            pa.concat_arrays([self._chunks, unknown]),
+        )
+        return entries
 
 
 def chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -155,10 +177,10 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     return sizes
 
 
-def _encode_joined(tokenizer: Tokenizer, sizes: np.ndarray, chunks: list[bytes]) -> list[bytes]:
+def _encode_joined(tokenizer: Tokenizer, sizes: np.ndarray, chunks: pa.Array) -> pa.Array:
     """Encode chunks as few long strings, joined only where they would be cut apart again."""
-    joined, bounds = b"".join(chunks), offsets_of(list(map(len, chunks)))
-    parts_again = np.isin(bounds, chunk_offsets(np.frombuffer(joined, np.uint8), bounds[:0]))
+    data, bounds = unpack(chunks)
+    joined, parts_again = data.tobytes(), np.isin(bounds, chunk_offsets(data, bounds[:0]))
     breaks = np.union1d(bounds[~parts_again], bounds[::CHUNKS_PER_STRING]).tolist()
     strings = (joined[first:end].decode() for first, end in itertools.pairwise(breaks))
     ids = []
@@ -166,5 +188,4 @@ def _encode_joined(tokenizer: Tokenizer, sizes: np.ndarray, chunks: list[bytes])
         for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
             ids += encoding.ids
     values = np.array(ids, TOKEN_ID)
-    by_chunk = pack(values, np.searchsorted(offsets_of(sizes[values]), bounds))
-    return by_chunk.to_numpy(zero_copy_only=False).tolist()
+    return pack(values, np.searchsorted(offsets_of(sizes[values]), bounds))

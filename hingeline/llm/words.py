@@ -58,7 +58,7 @@ def gram_hashes(words: Words, k: int, keep_short: bool = False) -> tuple[np.ndar
     With ``keep_short``, a text of fewer words, but at least one, has one hash of all of them.
     """
     counts = np.diff(words.offsets)
-    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_pylist()), np.uint64)
+    distinct = string_hashes(words.distinct)
     # k blanks after each text keep its last grams from running into the next text.
     spaced = np.zeros(len(words.codes) + k * len(words.offsets), np.uint64)
     spaced[np.arange(len(words.codes)) + k * row_numbers(words.offsets)] = distinct[words.codes]
@@ -70,6 +70,12 @@ def gram_hashes(words: Words, k: int, keep_short: bool = False) -> tuple[np.ndar
     return hashes[ranges(starts, n_grams)].view(np.int64), offsets_of(n_grams)
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each value of a binary column."""
+    values = strings.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+
+
 def mix(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Extend unsigned 64-bit hashes of sequences by one more value each."""
     mixed = hashes ^ values

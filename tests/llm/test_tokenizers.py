@@ -15,13 +15,7 @@ from tokenizers import Tokenizer
 
 from hingeline.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, merge_pairs, read_ranks
 from hingeline.llm.queries import RANK_FILE, byte_pair_round_trip
-from hingeline.llm.tokenizer import (
-    TOKEN_ID,
-    encode_by_chunks,
-    load_encoder,
-    token_ids,
-    vocabulary_path,
-)
+from hingeline.llm.tokenizer import TOKEN_ID, ChunkMemory, load_encoder, token_ids, vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, read_texts
 
 PARTS = [*"ab sS'.,!1é\n\t\x1c\x85\xa0   　😀", "'ll", "<|endoftext|>"]
@@ -42,14 +36,18 @@ def as_ids(encoded):
 
 
 @settings(max_examples=500, deadline=None)
-@given(texts=TEXTS)
-def test_chunks_never_split_a_match_of_the_pattern(texts):
+@given(texts=TEXTS, max_bytes=st.sampled_from([1, 150, 10_000]))
+def test_chunks_never_split_a_match_however_small_the_memory(texts, max_bytes):
     def marked(text):
         return "".join(f"[{match}]" for match in regex.findall(SPLIT_PATTERN, text)).encode()
 
-    column = pa.array(texts, pa.string())
-    found = encode_by_chunks(column, lambda new: [marked(one.decode()) for one in new], {})
-    assert found.to_pylist() == list(map(marked, texts))
+    def mark_each(chunks):
+        return pa.array([marked(chunk.decode()) for chunk in chunks.to_pylist()], pa.binary())
+
+    memory = ChunkMemory(max_bytes)
+    for some in (texts, texts[::-1], texts[1:]):
+        found = memory.encode(pa.array(some, pa.string()), mark_each)
+        assert found.to_pylist() == list(map(marked, some))
 
 
 @settings(max_examples=500, deadline=None)
