@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -19,6 +20,37 @@ MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 32
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """Ascending cuts that part the values of a numeric column into ranges of about equal size."""
+
+    cuts: list[float]
+
+    @classmethod
+    def of(cls, df: DataFrame, column: str, rows: int, rows_per_range: int) -> Ranges:
+        """Cut at the quantiles of a bounded sample. Beyond ``MAX_RANGES``, ranges grow instead."""
+        ranges = min(math.ceil(rows / rows_per_range), MAX_RANGES)
+        if ranges <= 1:
+            return cls([])
+        fraction = min(1.0, SAMPLES_PER_RANGE * ranges / rows)
+        sample = df.select(F.col(column).cast("double")).sample(fraction, seed=0).toArrow()
+        values, levels = np.append(sample.column(0).to_numpy(), 0.0), np.arange(1, ranges) / ranges
+        cuts = np.quantile(values[np.isfinite(values)], levels, method="lower")
+        return cls(np.unique(cuts + 0.0).tolist())
+
+    def __len__(self) -> int:
+        return len(self.cuts) + 1
+
+    def assign(self, df: DataFrame, column: str, output: str = "_range") -> DataFrame:
+        """Add the number, from 0, of the range that holds ``column``."""
+        if not self.cuts:
+            return df.withColumn(output, F.lit(0))
+        splits = [-math.inf, *self.cuts, math.inf]
+        ranger = Bucketizer(splits=splits, inputCol="_at", outputCol=output, handleInvalid="keep")
+        ranged = ranger.transform(df.withColumn("_at", F.col(column) + 0.0)).drop("_at")
+        return ranged.withColumn(output, F.col(output).cast("int"))
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -35,12 +67,11 @@ def running_totals(
     but they only balance the work: the sums are exact.
     """
     stored, rows = materialize_counted(df, "running-totals")
-    ranges = min(math.ceil(rows / rows_per_range), MAX_RANGES)
     direction = F.desc if descending else F.asc
-    if ranges < MIN_RANGES:
+    if math.ceil(rows / rows_per_range) < MIN_RANGES:
         return bounded_running_totals(stored, keys, direction(order_col), amounts)
 
-    ranged = _with_range(stored, order_col, rows, ranges)
+    ranged = Ranges.of(stored, order_col, rows, rows_per_range).assign(stored, order_col)
     # As a struct, null keys match too, and the join can reuse the window's partitioning.
     piece = F.struct(*keys, "_range").alias("_piece")
     sums = ranged.groupBy(*keys, "_range").agg(*(F.sum(name).alias(name) for name in amounts))
@@ -92,13 +123,3 @@ def top_per_group(
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The one row of each key that is highest in the ``version`` columns."""
     return top_per_group(df, keys, [F.desc(name) for name in version], 1).drop("place")
-
-
-def _with_range(df: DataFrame, order_col: str, rows: int, ranges: int) -> DataFrame:
-    fraction = min(1.0, SAMPLES_PER_RANGE * ranges / rows)
-    sample = df.select(F.col(order_col).cast("double")).sample(fraction, seed=0).toArrow()
-    values = np.append(sample.column(0).to_numpy(), 0.0)
-    cuts = np.quantile(values[np.isfinite(values)], np.arange(1, ranges) / ranges, method="lower")
-    splits = [-math.inf, *np.unique(cuts).tolist(), math.inf]
-    ranger = Bucketizer(splits=splits, inputCol=order_col, outputCol="_range", handleInvalid="keep")
-    return ranger.transform(df).withColumn("_range", F.col("_range").cast("int"))

@@ -1,11 +1,12 @@
 """Choosing rows by their rank in id order or by hash. Storage order never matters.
 
-Ids are unique integers and may have gaps. Ranks come from counting the rows in each block of
-consecutive ids, so only the blocks that hold a wanted row are ever shuffled and sorted.
+Ids are unique integers, spread in any way. They are cut into blocks at their quantiles, and ranks
+come from the blocks' counts, so only the blocks that hold a wanted row are shuffled and sorted.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,14 +15,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hingeline.functions.hashing import DEFAULT_SEED, hash_bucket, stable_hash
+from hingeline.functions.vectors import quoted
 from hingeline.operators.distribution import lookup_side
 from hingeline.operators.features import ID
-from hingeline.operators.ordering import running_totals
+from hingeline.operators.ordering import Ranges, bounded_running_totals
+from hingeline.sources.workspace import materialize, materialize_counted
 
-# A block spans 2**BLOCK_BITS ids, and so holds at most that many rows.
-BLOCK_BITS = 8
+ROWS_PER_BLOCK = 512
 HASH_RANGE = 2**53
 
+# A table is split into up to PREFERRED_PARTITIONS partitions, or more if they would be too large.
+MIN_ROWS_PER_PARTITION = 25_000
+MAX_ROWS_PER_PARTITION = 500_000
+PREFERRED_PARTITIONS = 32
+
 
 @dataclass(frozen=True)
 class DrawSchedule:
@@ -36,18 +43,45 @@ class DrawSchedule:
             raise ValueError(f"steps and batch_size must be positive, got {self}")
 
 
+@dataclass(frozen=True)
+class IdBlocks:
+    """A table's ids in blocks of about ``size`` rows.
+
+    ``ranks`` has a row per ``population`` and ``_block``: its ``_first_rank``, ``_last_rank`` and
+    ``_last_id``, and the ``population_size``.
+    """
+
+    ranges: Ranges
+    size: int
+    ranks: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, id_col: str = ID) -> IdBlocks:
+        """Count the blocks of rows that carry a ``population``, in one scan of them."""
+        ids, count = materialize_counted(rows.select("population", id_col), "ids")
+        ranges = Ranges.of(ids, id_col, count, ROWS_PER_BLOCK)
+        blocks = ranges.assign(ids, id_col, "_block").groupBy("population", "_block")
+        sizes = blocks.agg(F.count("*").alias("size"), F.max(id_col).alias("_last_id"))
+        ranks = bounded_running_totals(sizes, ["population"], F.asc("_block"), ["size"]).selectExpr(
+            "population",
+            "_block",
+            "size_so_far - size AS _first_rank",
+            "size_so_far - 1 AS _last_rank",
+            "_last_id",
+            "size_total AS population_size",
+        )
+        return cls(ranges, max(count // len(ranges), 1), materialize(ranks, "id-blocks"))
+
+
 def head(df: DataFrame, n: int, id_col: str = ID) -> DataFrame:
     """The ``n`` rows with the lowest ids, or all if there are fewer, with ``row_no`` from 1."""
-    rows = df.withColumns({"population": F.lit(0), "_block": F.shiftright(id_col, BLOCK_BITS)})
-    blocks = lookup_side(
-        _rank_blocks(rows).where(F.col("_first_rank") < n).select("_block", "_first_rank")
-    )
-    last_block = blocks.agg(F.max("_block")).first()[0] or 0
-    highest_id = ((last_block + 1) << BLOCK_BITS) - 1
+    blocks = IdBlocks.of(df.withColumn("population", F.lit(0)), id_col)
+    needed = blocks.ranks.where(F.col("_first_rank") < n)
+    (highest_id,) = needed.agg(F.max("_last_id")).first()
     place = F.row_number().over(Window.partitionBy("_block").orderBy(id_col))
     return (
-        rows.where(F.col(id_col) <= highest_id)
-        .join(blocks, "_block")
+        blocks.ranges.assign(df.where(F.col(id_col) <= F.lit(highest_id)), id_col, "_block")
+        .join(lookup_side(needed.select("_block", "_first_rank")), "_block")
         .select(*df.columns, (F.col("_first_rank") + place).alias("row_no"))
         .where(F.col("row_no") <= n)
     )
@@ -62,8 +96,9 @@ def nested_heads(df: DataFrame, cuts: Sequence[int], id_col: str = ID) -> DataFr
 def draw_rows(
     df: DataFrame, schedule: DrawSchedule, populations: Column | None = None, id_col: str = ID
 ) -> DataFrame:
-    """Uniform, repeatable draws with replacement: ``(population, step, slot, row_rank, *row)``.
+    """Uniform, repeatable draws with replacement.
 
+    The columns are ``(population, population_size, step, slot, row_rank, *row)``.
     Steps count from 1 and slots from 0. A draw takes the row whose zero-based rank by id is
     ``stable_hash('draw', seed, step, slot)`` modulo the number of rows.
 
@@ -72,15 +107,16 @@ def draw_rows(
     """
     population = F.lit(0) if populations is None else F.explode(populations)
     rows = df.withColumn("population", population)
-    rows = rows.withColumn("_block", F.shiftright(id_col, BLOCK_BITS))
-    wanted = lookup_side(_locate_draws(_rank_blocks(rows), schedule))
+    blocks = IdBlocks.of(rows, id_col)
+    wanted = lookup_side(_locate_draws(blocks, schedule))
     block = ["population", "_block"]
     offset = F.row_number().over(Window.partitionBy(*block).orderBy(id_col)) - 1
     return (
-        rows.join(wanted, block, "left_semi")
+        blocks.ranges.assign(rows, id_col, "_block")
+        .join(wanted, block, "left_semi")
         .withColumn("_offset", offset)
         .join(wanted, [*block, "_offset"])
-        .select("population", "step", "slot", "row_rank", *df.columns)
+        .select("population", "population_size", "step", "slot", "row_rank", *df.columns)
     )
 
 
@@ -97,35 +133,48 @@ def collect_sample(
     return df.where(ticket < int(share * HASH_RANGE)).orderBy(ticket, id_col).limit(size).toArrow()
 
 
-def _rank_blocks(rows: DataFrame) -> DataFrame:
-    """For each block of each population: its first and last rank, and the population's size."""
-    sizes = rows.groupBy("population", "_block").agg(F.count("*").alias("size"))
-    return running_totals(sizes, ["population"], "_block", ["size"]).selectExpr(
-        "population",
-        "_block",
-        "size_so_far - size AS _first_rank",
-        "size_so_far - 1 AS _last_rank",
-        "size_total",
+def in_repeatable_order(df: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The rows with a random ``key``, in partitions and an order that follow from their values.
+
+    A seeded learner then gives the same model under any file layout and on any number of cores.
+    Copies of a row get different keys.
+    """
+    rows = max(df.count(), 1)
+    partitions = max(
+        math.ceil(rows / MAX_ROWS_PER_PARTITION),
+        min(rows // MIN_ROWS_PER_PARTITION, PREFERRED_PARTITIONS),
+    )
+    columns = list(map(quoted, df.columns))
+    # Copies of a row are dealt out in lots, as one row may make up much of the table.
+    lots = (
+        df.groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_lot", F.expr(f"explode(sequence(1, least(_copies, {partitions})))"))
+        .withColumn("_place", F.xxhash64(F.lit(seed), *columns, "_lot"))
+    )
+    return (
+        lots.repartition(partitions, "_place")
+        .sortWithinPartitions("_place")
+        .withColumn("_copy", F.expr(f"explode(sequence(_lot, _copies, {partitions}))"))
+        .select(F.xxhash64("_place", "_copy").alias("key"), *columns)
     )
 
 
-def _locate_draws(blocks: DataFrame, schedule: DrawSchedule) -> DataFrame:
+def _locate_draws(blocks: IdBlocks, schedule: DrawSchedule) -> DataFrame:
     """The block that holds each draw's rank, and the rank's offset in it."""
-    rank = stable_hash("draw", schedule.seed, "step", "slot") % F.col("size_total")
+    rank = stable_hash("draw", schedule.seed, "step", "slot") % F.col("population_size")
     draws = (
-        blocks.where(F.col("_first_rank") == 0)
+        blocks.ranks.where(F.col("_first_rank") == 0)
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(schedule.steps))))
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(schedule.batch_size - 1))))
         .select("population", "step", "slot", rank.alias("row_rank"))
-        .withColumn("page", F.shiftright("row_rank", BLOCK_BITS))
+        .withColumn("page", F.expr(f"row_rank div {blocks.size}"))
     )
-    # A block's ranks touch at most two pages of ranks, which turns the range join into an
-    # equi-join.
-    pages = F.sequence(*(F.shiftright(end, BLOCK_BITS) for end in ("_first_rank", "_last_rank")))
+    # A block's ranks touch few pages of ranks, which turns the range join into an equi-join.
+    pages = F.expr(f"sequence(_first_rank div {blocks.size}, _last_rank div {blocks.size})")
     return (
-        draws.join(blocks.withColumn("page", F.explode(pages)), ["population", "page"])
+        draws.join(blocks.ranks.withColumn("page", F.explode(pages)), ["population", "page"])
         .where("row_rank BETWEEN _first_rank AND _last_rank")
-        .selectExpr(
-            "population", "step", "slot", "row_rank", "_block", "row_rank - _first_rank AS _offset"
-        )
+        .withColumn("_offset", F.expr("row_rank - _first_rank"))
+        .select("population", "population_size", "step", "slot", "row_rank", "_block", "_offset")
     )

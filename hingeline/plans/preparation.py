@@ -86,4 +86,5 @@ def head_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows that 100 steps of 64 uniform draws select."""
     points = read_training(spark, data_dir).labeled(ID).select(ID, "y")
-    return draw_rows(points, DrawSchedule(steps=100, batch_size=64)).drop("population")
+    draws = draw_rows(points, DrawSchedule(steps=100, batch_size=64))
+    return draws.drop("population", "population_size")

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from hingeline.operators.distribution import TileSide, lookup_side, reduce_tasks, tiles, with_each
 from hingeline.operators.ordering import bounded_running_totals, running_totals
-from hingeline.operators.sampling import DrawSchedule, collect_sample, draw_rows, nested_heads
+from hingeline.operators.sampling import (
+    DrawSchedule,
+    IdBlocks,
+    collect_sample,
+    draw_rows,
+    nested_heads,
+)
 from tests.brute_force import made_up_points, text_hash
 from tests.comparison import assert_same_rows
 
@@ -77,6 +83,15 @@ def test_each_population_is_ranked_on_its_own(spark):
         assert draw.row_id == ids[text_hash(f"draw:42:{draw.step}:{draw.slot}") % len(ids)]
 
 
+def test_sparse_and_huge_ids_make_few_blocks_and_the_right_draws(spark):
+    ids = np.concatenate([np.arange(10_000) * 1000, 2**62 + np.arange(10_000)])
+    frame = spark.createDataFrame(pa.table({"row_id": ids}))
+    assert 20 < IdBlocks.of(frame.withColumn("population", F.lit(0))).ranks.count() <= 40
+    draws = draw_rows(frame, DrawSchedule(50)).collect()
+    assert len(draws) == 50
+    assert all(d.row_id == ids[text_hash(f"draw:42:{d.step}:0") % len(ids)] for d in draws)
+
+
 def test_nothing_is_drawn_from_no_rows(spark):
     nothing = made_up_points(5).frame(spark).limit(0)
     assert draw_rows(nothing, DrawSchedule()).count() == nested_heads(nothing, [3]).count() == 0
