@@ -6,6 +6,7 @@ from hingeline.operators.ordering import running_totals
 from hingeline.plans import evaluation, kernels, preparation, saved_models
 from hingeline.plans.inputs import CSV_FORMAT, read_holdout
 from hingeline.scoring.linear import score_linear
+from hingeline.sources.csv import read_lines
 from hingeline.sources.tables import read_table
 
 # The JVM interprets longer methods instead of compiling them, which is many times slower.
@@ -44,18 +45,20 @@ def test_running_totals_shuffle_the_rows_once_even_without_a_broadcast(spark, pl
     assert plan.count("Arguments: hashpartitioning(_piece") == plan.count("hashpartitioning") == 2
 
 
-def test_per_row_arithmetic_is_one_compilable_stage(spark, small_data):
+def test_per_row_arithmetic_is_one_compilable_stage(spark, small_data, tmp_path):
     holdout = read_holdout(spark, small_data)
     models = read_table(spark, small_data, "linear_models")
-    lines = read_table(spark, small_data, "csv_lines").selectExpr("line_text AS line")
+    (tmp_path / "lines.csv").write_text(",".join(CSV_FORMAT.columns))
+    judged = CSV_FORMAT.judged(read_lines(spark, str(tmp_path)))
+    # A plan with a join is final only once it has run.
+    judged.collect()
     debug = spark._jvm.org.apache.spark.sql.execution.debug.package
     for df in (
         score_linear(holdout.every_row(), models, holdout.width),
         kernels.kernel_rbf(spark, small_data),
         kernels.kernel_polynomial(spark, small_data),
         preparation.standard_scale(spark, small_data),
-        CSV_FORMAT.accepted(lines),
-        CSV_FORMAT.rejected(lines),
+        judged,
     ):
         stages = debug.codegenStringSeq(df._jdf.queryExecution().executedPlan())
         assert stages.size() == 1
