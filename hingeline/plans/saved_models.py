@@ -12,7 +12,7 @@ from hingeline.operators.curves import curve_areas
 from hingeline.operators.features import feature_columns
 from hingeline.operators.ordering import top_per_group
 from hingeline.plans.inputs import read_holdout
-from hingeline.scoring.current import delivery_points, monthly_loads, score_table
+from hingeline.scoring.current import delivery_points, latest_deliveries, monthly_loads, score_table
 from hingeline.scoring.forest import ForestSize, score_forests, size_report
 from hingeline.scoring.linear import ablation_report, score_linear
 from hingeline.sources.tables import read_table
@@ -83,12 +83,10 @@ def forest_size_depth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the live rows, one month of arrival at a time, into a table of current scores."""
     deliveries = read_table(spark, data_dir, "live_rows")
-    scored = score_linear(
-        delivery_points(deliveries, "station_id", "arrived_at"),
-        read_table(spark, data_dir, "linear_models"),
-        len(feature_columns(deliveries)),
-    ).select("obs_id", "model", "revision", "delivery_id", "station_id", "score", "arrived_at")
+    models, width = read_table(spark, data_dir, "linear_models"), len(feature_columns(deliveries))
+    columns = ["obs_id", "model", "revision", "delivery_id", "station_id", "score"]
     table = score_table(spark, scratch_path(spark, "current-scores"), "model")
-    for month, load in monthly_loads(scored):
-        table.merge(month, load)
+    for month, load in monthly_loads(delivery_points(deliveries, "station_id", "arrived_at")):
+        scored = score_linear(latest_deliveries(load), models, width)
+        table.merge(month, scored.select(*columns), resolved=True)
     return table.read()

@@ -13,6 +13,13 @@ from hingeline.sources.files import glob
 from hingeline.sources.keyed_table import KeyedTable
 from hingeline.sources.workspace import scratch_path
 
+VERSION = ["revision", "delivery_id"]
+
+
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each observation's delivery with the highest revision, and then the highest delivery id."""
+    return latest_per_key(deliveries, ["obs_id"], VERSION)
+
 
 def delivery_points(deliveries: DataFrame, *keep: str) -> DataFrame:
     """``(obs_id, revision, delivery_id, *keep, x)``; ``x`` is null for unusable features."""
@@ -41,5 +48,5 @@ def score_table(spark: SparkSession, path: str, model_col: str) -> KeyedTable:
     The highest revision wins, then the highest delivery id, whenever they arrive. The outcome
     therefore depends neither on the order of loads nor on their being repeated.
     """
-    keys, version = ["obs_id", model_col], ["revision", "delivery_id"]
-    return KeyedTable(spark, path, partial(latest_per_key, keys=keys, version=version))
+    latest = partial(latest_per_key, keys=["obs_id", model_col], version=VERSION)
+    return KeyedTable(spark, path, latest)

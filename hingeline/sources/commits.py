@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hingeline.sources.files import glob, touch
+from hingeline.sources.files import glob, qualified, touch
 
 MARKER = "_COMMITTED"
 
@@ -44,7 +44,7 @@ class CommitLog:
         folder = f"{self.path}/{sequence:010d}.{name}.{uuid.uuid4().hex[:12]}"
         df.write.parquet(folder)
         touch(self.spark, f"{folder}/{MARKER}")
-        return self.folders()[name]
+        return qualified(self.spark, folder)
 
     def read_all(self) -> DataFrame | None:
         """The rows of all commits, or None before the first."""

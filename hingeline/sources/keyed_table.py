@@ -30,8 +30,11 @@ class KeyedTable:
         self._spark = spark
         self._resolve = resolve
 
-    def merge(self, load: str, rows: DataFrame) -> None:
-        """Insert new keys and update known ones, unless a load of this name has been merged."""
+    def merge(self, load: str, rows: DataFrame, resolved: bool = False) -> None:
+        """Insert new keys and update known ones, unless a load of this name has been merged.
+
+        ``resolved`` rows have one row per key already, which may save a shuffle.
+        """
         folders = self.loads.folders()
         if load in folders:
             return
@@ -40,7 +43,7 @@ class KeyedTable:
         carried = [by_number[number] for number in _covering(merged) - _covering(merged + 1)]
         if carried:
             rows = rows.unionByName(self._spark.read.schema(rows.schema).parquet(*carried))
-        self.loads.commit(load, self._resolve(rows))
+        self.loads.commit(load, rows if resolved and not carried else self._resolve(rows))
 
     def read(self) -> DataFrame:
         """The table as of the last complete load."""

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hingeline.sources.commits import CommitLog
@@ -23,12 +23,6 @@ def watch_parquet(
     return reader.parquet(path, recursiveFileLookup=True)
 
 
-def start_query(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
-    """Start a query whose checkpoint lies under ``path``."""
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    return writer.option("checkpointLocation", f"{path}/checkpoint").trigger(**trigger).start()
-
-
 def start_batches(
     stream: DataFrame,
     path: str,
@@ -49,8 +43,10 @@ def start_batches(
         else:
             apply_batch(batch, name)
 
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
     with _state_on_disk(stream.sparkSession):
-        return start_query(stream.writeStream.foreachBatch(apply_once), path, interval)
+        return writer.option("checkpointLocation", f"{path}/checkpoint").start()
 
 
 @contextmanager

@@ -5,19 +5,20 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hingeline.operators.distribution import spread
-from hingeline.scoring.current import delivery_points, score_table
+from hingeline.scoring.current import delivery_points, latest_deliveries, score_table
 from hingeline.scoring.kernel_machines import KernelMachines
 from hingeline.scoring.linear import score_linear
-from hingeline.sources.csv import CsvFormat
-from hingeline.streaming.batches import start_batches, start_query
+from hingeline.sources.commits import CommitLog
+from hingeline.sources.csv import CsvFormat, rejected_lines, usable_points
+from hingeline.sources.tables import local_table
+from hingeline.sources.workspace import cached
+from hingeline.streaming.batches import start_batches
 
 CSV_OUTPUT_SCHEMA = (
     "file string, row_id long, model string, family string, score double, probability double, "
-    "prediction int, line string, reason string, outcome string"
+    "prediction int, line string, reason string"
 )
 
 
@@ -28,34 +29,35 @@ def start_csv_scoring(
     path: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Score a stream of ``(file, line)`` with linear models, whatever the label field holds.
+    """Score the stream of ``watch_lines`` with linear models, whatever the label field holds.
 
-    Scores and quarantined lines are two partitions of one Parquet sink, so a batch adds both or
-    neither.
+    A batch's scores and quarantined lines are one commit, so it adds both or neither.
     """
     csv_format = replace(csv_format, check_label=False)
-    scored = score_linear(csv_format.points(lines), models, len(csv_format.features))
-    outcomes = scored.withColumn("outcome", F.lit("scored")).unionByName(
-        csv_format.rejected(lines).withColumn("outcome", F.lit("quarantined")),
-        allowMissingColumns=True,
-    )
-    writer = outcomes.writeStream.format("parquet").partitionBy("outcome")
-    return start_query(writer.option("path", f"{path}/output"), path, interval)
+    output = CommitLog(lines.sparkSession, f"{path}/output")
+
+    def append(batch: DataFrame, name: str) -> None:
+        with cached(csv_format.judged(batch)) as judged:
+            scored = score_linear(usable_points(judged).drop("y"), models, len(csv_format.features))
+            outcomes = scored.unionByName(rejected_lines(judged), allowMissingColumns=True)
+            output.commit(name, outcomes)
+
+    return start_batches(lines, path, output, append, interval)
 
 
 def read_csv_scores(spark: SparkSession, path: str) -> DataFrame:
     """One row per scored line and model, with the line's ``file`` and ``row_id``."""
-    return _read_outcome(spark, path, "scored").drop("line", "reason")
+    return _read_outcomes(spark, path).where("reason IS NULL").drop("line", "reason")
 
 
 def read_csv_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """``(file, line, reason)`` for every line that could not be scored."""
-    return _read_outcome(spark, path, "quarantined").select("file", "line", "reason")
+    return _read_outcomes(spark, path).where("reason IS NOT NULL").select("file", "line", "reason")
 
 
-def _read_outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:
-    output = spark.read.schema(CSV_OUTPUT_SCHEMA).parquet(f"{path}/output")
-    return output.where(F.col("outcome") == outcome).drop("outcome")
+def _read_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    outcomes = CommitLog(spark, f"{path}/output").read_all()
+    return local_table(spark, [], CSV_OUTPUT_SCHEMA) if outcomes is None else outcomes
 
 
 def start_kernel_scoring(
@@ -68,7 +70,8 @@ def start_kernel_scoring(
     table = score_table(deliveries.sparkSession, f"{path}/scores", "machine")
 
     def upsert(batch: DataFrame, name: str) -> None:
-        table.merge(name, machines.score(delivery_points(spread(batch))))
+        latest = latest_deliveries(delivery_points(batch))
+        table.merge(name, machines.score(latest), resolved=True)
 
     return start_batches(deliveries, path, table.loads, upsert, interval)
 

@@ -13,19 +13,18 @@ from hingeline.sources.tables import local_table
 from hingeline.sources.workspace import shared_folder
 
 
-def session_like(master, setting):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
+def session_like(setting):
+    conf = {"spark.checkpoint.dir": setting, "spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    return SimpleNamespace(sparkContext=SimpleNamespace(getCheckpointDir=lambda: None), conf=conf)
 
 
 def add_up(rows):
     return rows.groupBy("key").sum("amount").toDF("key", "amount")
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(session_like("yarn", "hdfs:///shared/")) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_like("yarn", None))
+def test_scratch_tables_go_only_to_folders_that_the_session_shares():
+    assert shared_folder(session_like("hdfs:///shared/")) == "hdfs:///shared"
+    assert shared_folder(session_like(None)) == "hdfs:///warehouse"
 
 
 def test_commits_keep_their_order_and_are_written_once(spark, tmp_path):

@@ -54,8 +54,10 @@ def test_csv_files_are_scored_exactly_once(spark, small_data, tmp_path):
     inbox, state = tmp_path / "inbox", str(tmp_path / "state")
     inbox.mkdir()
     models = read_table(spark, small_data, "linear_models")
+    reordered, misplaced = ",".join(CSV_FORMAT.columns[::-1]), ",".join("1" * 18)
+    (inbox / "other.csv").write_text(f"{reordered}\n{misplaced}")
     for number in range(2):
-        text = "\n".join([",".join(CSV_FORMAT.columns), *ODD_LINES])
+        text = "\n".join([",".join(CSV_FORMAT.columns), *ODD_LINES, reordered])
         (inbox / f"{number}.csv").write_bytes(text.encode())
         lines = watch_lines(spark, str(inbox))
         scoring.start_csv_scoring(lines, CSV_FORMAT, models, state).awaitTermination()
@@ -65,7 +67,8 @@ def test_csv_files_are_scored_exactly_once(spark, small_data, tmp_path):
     per_file = scoring.read_csv_scores(spark, state).groupBy("file", "model").count().collect()
     assert [row["count"] for row in per_file] == [len(scorable)] * 2 * models.count()
     quarantined = [row.line for row in scoring.read_csv_quarantine(spark, state).collect()]
-    assert sorted(quarantined) == sorted([*(set(ODD_LINES) - {"", *scorable})] * 2)
+    unusable = [*(set(ODD_LINES) - {"", *scorable}), reordered]
+    assert sorted(quarantined) == sorted([*unusable, *unusable, reordered, misplaced])
 
 
 def test_kernel_scores_follow_the_latest_revision(spark, odd_data, replay):
