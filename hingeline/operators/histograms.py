@@ -1,15 +1,20 @@
-"""Mergeable score histograms of bounded size, from which curve areas can be estimated.
+"""Mergeable score histograms, from which curve areas can be estimated within a proven error.
 
-A bin holds the scores whose floating-point forms agree in their leading bits. A histogram keeps
-as many bits as its size allows: all of them while there are few distinct scores, and one fewer
-each time it overflows. It needs no score range in advance, and the result does not depend on the
-order or grouping of the rows.
+Each class has its own bins, placed by rank and not by score. Going down from the highest score, a
+bin holds about ``BIN_SHARE`` of the rows above it, so the top of the curve, where precision is most
+sensitive, stays exact. A large tie keeps its own score.
+
+Binning already binned rows adds to the error, so histograms are kept in *tiers*: tier ``t`` has
+been binned ``t`` times, and is binned again only once that shrinks it ``FAN_IN`` times. Every tier
+moves the count above any score by at most ``BIN_SHARE`` of itself, and the ROC area by at most as
+much. Ten tiers, and so an error of 0.005, suffice for 10^13 rows, however scores are distributed
+and in whatever order and batches they arrive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,92 +25,94 @@ from pyspark.sql import functions as F
 from hingeline.functions.matrices import gather, split_by
 from hingeline.operators.curves import histogram_curve
 
-MAX_BINS = 16_384
-SUMMARIZED_BYTES = 16 << 20
-FIELDS = "dropped_bits long, bins array<long>, positives array<long>, negatives array<long>"
+BIN_SHARE = 0.0005
+FAN_IN = 8
+SUMMARIZED_BYTES = 64 << 20
+FIELDS = "y double, tier long, scores array<double>, counts array<long>"
+
 
+class Histogram(NamedTuple):
+    """Scores of one class with their numbers of rows, after ``tier`` rounds of binning."""
 
-class _Histogram(NamedTuple):
-    dropped_bits: int
-    bins: np.ndarray
-    positives: np.ndarray
-    negatives: np.ndarray
+    tier: int
+    scores: np.ndarray
+    counts: np.ndarray
 
 
 def update_histograms(
-    scored: DataFrame, key: str, earlier: DataFrame | None = None, max_bins: int = MAX_BINS
+    scored: DataFrame, key: str, earlier: DataFrame | None = None, bin_share: float = BIN_SHARE
 ) -> DataFrame:
-    """One histogram row per key, covering its rows in ``scored`` and its ``earlier`` histogram.
+    """A row per key, class and tier, covering ``scored`` and the ``earlier`` histograms.
 
     Every task summarises its own rows first, so only histograms are shuffled.
     """
-    if max_bins < 2:
-        raise ValueError(f"a histogram needs at least 2 bins, got {max_bins}")
+
+    def as_rows(group: tuple, parts: Iterable[Histogram]) -> Iterator[pa.RecordBatch]:
+        names = {name: pa.repeat(value, 1) for name, value in zip((key, "y"), group)}
+        for merged in merge_histograms(parts, bin_share):
+            yield pa.record_batch(names | {name: [own] for name, own in merged._asdict().items()})
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in gather(batches, SUMMARIZED_BYTES):
-            for value, rows in split_by(table, key):
-                is_positive = rows["y"].to_numpy() > 0
-                exact = _Histogram(0, _ordered_bits(rows["score"]), is_positive, ~is_positive)
-                yield _as_row(key, value, _merge([exact], max_bins))
+            for value, of_key in split_by(table, key):
+                for y, rows in split_by(of_key, "y"):
+                    exact = Histogram(0, rows["score"].to_numpy(), np.ones(len(rows), np.int64))
+                    yield from as_rows((value, y), [exact])
 
-    def merge_key(
+    def merge_class(
         group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        parts = (_from_row(batch, row) for batch in batches for row in range(len(batch)))
-        yield _as_row(key, group[0], reduce(lambda a, b: _merge([a, b], max_bins), parts))
+        return as_rows(group, (_from_row(one, row) for one in batches for row in range(len(one))))
 
     schema = f"{key} {scored.schema[key].dataType.simpleString()}, {FIELDS}"
     parts = scored.select(key, "score", "y").mapInArrow(summarize, schema)
     if earlier is not None:
         parts = parts.unionByName(earlier.select(*parts.columns))
-    return parts.groupBy(key).applyInArrow(merge_key, schema)
+    return parts.groupBy(key, "y").applyInArrow(merge_class, schema)
 
 
 def curve_of_histograms(histograms: DataFrame, key: str) -> DataFrame:
     """The curve on which each bin counts as one score."""
-    bins = histograms.select(key, F.inline(F.arrays_zip("bins", "positives", "negatives")))
-    return histogram_curve(bins.withColumnRenamed("bins", "threshold"), [key])
-
-
-def _ordered_bits(scores: pa.ChunkedArray) -> np.ndarray:
-    """Integers in the same order as the scores, with 0.0 and -0.0 alike.
-
-    Floating-point bits resolve ever finer towards 0. Probabilities and margins crowd at 1 and -1
-    as well, so the bits of the distance from there are added in.
-    """
-
-    def bits(values: np.ndarray | float) -> np.ndarray:
-        return np.asarray(values).view(np.int64)
-
-    values = scores.to_numpy()
-    # The ceiling leaves room in 63 bits for the added part.
-    sizes = np.minimum(np.abs(values), 1e270)
-    closeness = bits(0.5) - bits(np.abs(sizes - 1).clip(2.0**-54, 0.5))
-    added = np.where(sizes < 1, closeness, 2 * (bits(0.5) - bits(2.0**-54)) - closeness)
-    return np.where(values < 0, -1, 1) * (bits(sizes) + added)
-
-
-def _merge(parts: list[_Histogram], max_bins: int) -> _Histogram:
-    dropped = max(part.dropped_bits for part in parts)
-    bins = np.concatenate([part.bins >> (dropped - part.dropped_bits) for part in parts])
-    order = np.argsort(bins)
-    bins = bins[order]
-    if len(bins) > max_bins:
-        # Two neighbours stay apart for as long as their highest differing bit is kept.
-        differences = (bins[1:] ^ bins[:-1]).view(np.uint64)
-        more = int(np.partition(differences, -max_bins)[-max_bins]).bit_length()
-        bins, dropped = bins >> more, dropped + more
-    starts = np.flatnonzero(np.append(True, bins[1:] != bins[:-1]))
-    counts = np.hstack([(part.positives, part.negatives) for part in parts]).astype(np.int64)
-    return _Histogram(dropped, bins[starts], *np.add.reduceat(counts[:, order], starts, axis=1))
-
-
-def _as_row(key: str, value: pa.Scalar, histogram: _Histogram) -> pa.RecordBatch:
-    fields = {name: [field] for name, field in histogram._asdict().items()}
-    return pa.record_batch({key: pa.repeat(value, 1), **fields})
-
-
-def _from_row(batch: pa.RecordBatch, row: int) -> _Histogram:
-    lists = (batch[name][row].values.to_numpy() for name in _Histogram._fields[1:])
-    return _Histogram(batch["dropped_bits"][row].as_py(), *lists)
+    bins = histograms.select(key, "y", F.inline(F.arrays_zip("scores", "counts")))
+    both = bins.groupBy(key, F.col("scores").alias("threshold")).agg(
+        F.sum(F.expr("if(y > 0, counts, 0)")).alias("positives"),
+        F.sum(F.expr("if(y > 0, 0, counts)")).alias("negatives"),
+    )
+    return histogram_curve(both, [key])
+
+
+def merge_histograms(parts: Iterable[Histogram], bin_share: float = BIN_SHARE) -> list[Histogram]:
+    """At most one histogram per tier, with distinct scores in descending order."""
+    tiers: dict[int, Histogram] = {}
+    for part in parts:
+        while True:
+            part = _combined(part, *([tiers.pop(part.tier)] if part.tier in tiers else []))
+            n_bins = (1 + math.log1p(part.counts.sum() * bin_share)) / bin_share
+            if len(part.scores) <= FAN_IN * n_bins:
+                break
+            part = _binned(part, bin_share)
+        tiers[part.tier] = part
+    return list(tiers.values())
+
+
+def _combined(*parts: Histogram) -> Histogram:
+    _, scores, counts = zip(*parts)
+    distinct, places = np.unique_inverse(np.concatenate(scores))
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, places, np.concatenate(counts))
+    return Histogram(parts[0].tier, distinct[::-1].copy(), totals[::-1].copy())
+
+
+def _binned(histogram: Histogram, bin_share: float) -> Histogram:
+    """A score goes to the bin in which its middle rank falls, and a bin takes its median score."""
+    above = np.cumsum(histogram.counts)
+    numbers = np.log(above - histogram.counts / 2) // math.log1p(bin_share)
+    ends = above[np.append(numbers[1:] != numbers[:-1], True)]
+    counts = np.diff(ends, prepend=0)
+    medians = histogram.scores[np.searchsorted(above, ends - counts / 2)]
+    return Histogram(histogram.tier + 1, medians, counts)
+
+
+def _from_row(batch: pa.RecordBatch, row: int) -> Histogram:
+    lists = (batch[name][row].values.to_numpy() for name in ("scores", "counts"))
+    return Histogram(batch["tier"][row].as_py(), *lists)

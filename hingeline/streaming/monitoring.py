@@ -46,7 +46,7 @@ def _daily_sums(spark: SparkSession, path: str) -> KeyedTable:
 def start_running_areas(
     score_log: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """After each batch, publish every scorer's bounded score histogram with its two areas."""
+    """After each batch, publish every scorer's score histograms with its two areas."""
     published = CommitLog(score_log.sparkSession, f"{path}/areas")
 
     def publish(batch: DataFrame, name: str) -> None:
@@ -60,4 +60,4 @@ def start_running_areas(
 def read_running_areas(spark: SparkSession, path: str) -> DataFrame:
     """``(scorer, n_positive, n_negative, roc_area, pr_area)``; the counts are exact."""
     published = CommitLog(spark, f"{path}/areas").require_latest()
-    return published.select("scorer", "n_positive", "n_negative", "roc_area", "pr_area")
+    return published.select("scorer", "n_positive", "n_negative", "roc_area", "pr_area").distinct()
