@@ -27,10 +27,10 @@ def judged_scores(score_log: DataFrame, *keep: str) -> DataFrame:
     Rows of one case and scorer are exact copies. On a stream every case is remembered, so that a
     copy counts once however late it comes.
     """
-    judged = score_log.where(is_finite("score") & is_known_label(F.col(LABEL))).select(
-        "case_id", "scorer", *keep, "score", signed_label(F.col(LABEL)).alias("y")
-    )
-    return judged.dropDuplicates(["case_id", "scorer"]).drop("case_id")
+    case, y = F.col("case_id").alias("_case"), signed_label(F.col(LABEL)).alias("y")
+    known = score_log.where(is_finite("score") & is_known_label(F.col(LABEL)))
+    judged = known.select(case, "scorer", *keep, "score", y)
+    return judged.dropDuplicates(["_case", "scorer"]).drop("_case")
 
 
 def error_sums() -> list[Column]:

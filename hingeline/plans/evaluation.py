@@ -1,12 +1,16 @@
-"""How well the scorers in the score log rank, classify and agree."""
+"""How well the scorers in the score log rank, classify and agree, and how live data drifts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hingeline.functions.vectors import is_finite
+from hingeline.learning.calibration import calibrate, fit_isotonic
 from hingeline.operators.bootstrap import roc_interval
+from hingeline.operators.comparisons import feature_drift, paired_roc_tests
 from hingeline.operators.curves import best_f1_threshold, curve_areas, curve_rates, threshold_counts
+from hingeline.operators.features import usable_rows
 from hingeline.operators.metrics import (
     calibration_report,
     confusion_report,
@@ -14,7 +18,10 @@ from hingeline.operators.metrics import (
     judged_scores,
     scorer_agreement,
 )
+from hingeline.plans.inputs import read_training
+from hingeline.scoring.current import latest_deliveries
 from hingeline.sources.tables import read_table
+from hingeline.sources.workspace import materialize
 
 BY_SCORER = ["scorer"]
 CLASS_COUNTS = ["n_positive", "n_negative"]
@@ -81,6 +88,28 @@ def score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorer_agreement(read_table(spark, data_dir, "score_log"))
 
 
+def paired_roc_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one scorer's ROC area really beats another's on the cases that they share."""
+    return paired_roc_tests(judged_scores(read_table(spark, data_dir, "score_log"), "case_id"))
+
+
+def probability_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and save each scorer's map to probabilities, and write every scored case with one."""
+    maps = materialize(fit_isotonic(_scores(spark, data_dir), "scorer"), "calibration-maps")
+    finite = read_table(spark, data_dir, "score_log").where(is_finite("score"))
+    cases = finite.select("case_id", "scorer", "score").dropDuplicates(["case_id", "scorer"])
+    return materialize(calibrate(cases, maps, "scorer"), "calibrated-scores")
+
+
+def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the live observations lies from the training table, by month."""
+    training = read_training(spark, data_dir)
+    latest = latest_deliveries(read_table(spark, data_dir, "live_rows"))
+    live = latest.dropna(subset="observed_at").withColumn("obs_month", F.trunc("observed_at", "MM"))
+    baseline = usable_rows(training.table, training.features)
+    return feature_drift(baseline, live, "obs_month", training.features)
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged_scores(read_table(spark, data_dir, "score_log"))
 

@@ -1,6 +1,7 @@
 """What the evaluation queries return, as DuckDB SQL."""
 
-from hingeline.plans.inputs_sql import SIGNED_LABEL, areas, curve
+from hingeline.plans.inputs import FEATURES
+from hingeline.plans.inputs_sql import SIGNED_LABEL, VECTOR, areas, curve, usable_rows
 
 _FINITE_SCORES = "(SELECT DISTINCT * FROM score_log WHERE isfinite(score))"
 JUDGED_SCORES = f"(SELECT *, {SIGNED_LABEL} AS y FROM {_FINITE_SCORES} WHERE crime IN (1, 0, -1))"
@@ -55,3 +56,63 @@ SELECT a.scorer AS scorer_a, b.scorer AS scorer_b, count(*) AS n_shared,
 FROM scores a JOIN scores b ON a.case_id = b.case_id AND a.scorer < b.scorer
 GROUP BY ALL
 """
+
+
+def _placement(score: str) -> str:
+    """The share of the other class that a case is rightly ordered against, ties counting half."""
+    pair = "PARTITION BY scorer_a, scorer_b"
+    share = (
+        f"(count(*) FILTER ({{0}}) OVER ({pair} ORDER BY {score} {{1}})"
+        f" - count(*) FILTER ({{0}}) OVER ({pair}, {score}) / 2)"
+        f" / nullif(count(*) FILTER ({{0}}) OVER ({pair}), 0)"
+    )
+    return f"if(y > 0, {share.format('y < 0', 'ASC')}, {share.format('y > 0', 'DESC')})"
+
+
+PAIRED_ROC_TESTS = f"""
+WITH shared AS (
+    SELECT a.scorer AS scorer_a, b.scorer AS scorer_b, y, a.score + 0 AS u, b.score + 0 AS v
+    FROM {JUDGED_SCORES} a JOIN {JUDGED_SCORES} b USING (case_id, y) WHERE a.scorer < b.scorer
+), placed AS (
+    SELECT *, {_placement("u")} AS a, {_placement("v")} AS b FROM shared
+)
+SELECT scorer_a, scorer_b,
+    count(*) FILTER (y > 0) AS n_positive, count(*) FILTER (y < 0) AS n_negative,
+    coalesce(avg(a) FILTER (y > 0), sign(n_positive)) AS roc_a,
+    coalesce(avg(b) FILTER (y > 0), sign(n_positive)) AS roc_b,
+    sqrt(var_samp(a - b) FILTER (y > 0) / n_positive + var_samp(a - b) FILTER (y < 0) / n_negative)
+        AS std_error,
+    if(std_error > 1e-12, (roc_a - roc_b) / std_error, NULL) AS z_score
+FROM placed GROUP BY scorer_a, scorer_b
+"""
+
+FEATURE_DRIFT = f"""
+WITH latest AS (
+    FROM live_rows
+    QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY revision DESC, delivery_id DESC) = 1
+), live AS (
+    SELECT date_trunc('month', observed_at)::date AS obs_month, {VECTOR} AS x
+    FROM latest WHERE observed_at IS NOT NULL
+), points AS (
+    SELECT obs_month, x, true AS is_live FROM live
+    UNION ALL
+    SELECT obs_month, x, false
+    FROM {usable_rows("crime_train")}, (SELECT DISTINCT obs_month FROM live)
+), entries AS (
+    SELECT obs_month, is_live, unnest({list(FEATURES)}) AS feature,
+        unnest([if(isfinite(v), v + 0, NULL) FOR v IN x]) AS value
+    FROM points
+), gaps AS (
+    SELECT *,
+        count(value) FILTER (is_live) OVER up / nullif(count(value) FILTER (is_live) OVER whole, 0)
+        - count(value) FILTER (NOT is_live) OVER up
+            / nullif(count(value) FILTER (NOT is_live) OVER whole, 0) AS gap
+    FROM entries
+    WINDOW whole AS (PARTITION BY obs_month, feature),
+        up AS (PARTITION BY obs_month, feature ORDER BY value)
+)
+SELECT obs_month, feature, count(*) FILTER (NOT is_live) AS n_train,
+    count(value) FILTER (is_live) AS n_live, count(*) - count(value) AS n_missing,
+    max(abs(gap)) AS ks_distance
+FROM gaps GROUP BY ALL
+"""

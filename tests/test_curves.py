@@ -1,15 +1,23 @@
-"""Exact, binned, streamed and bootstrapped curve areas."""
+"""Exact, binned, streamed and bootstrapped curve areas, and calibration."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from hingeline.functions.matrices import to_list_array
+from hingeline.learning.calibration import fit_isotonic
 from hingeline.operators.bootstrap import roc_interval
 from hingeline.operators.candidates import candidate_roc_areas
 from hingeline.operators.curves import areas_under, curve_areas, threshold_counts
-from hingeline.operators.histograms import curve_of_histograms, update_histograms
+from hingeline.operators.histograms import (
+    BIN_SHARE,
+    Histogram,
+    curve_of_histograms,
+    merge_histograms,
+    update_histograms,
+)
 from hingeline.plans import evaluation
 from tests.brute_force import pr_area, roc_area
 from tests.comparison import assert_same_rows
@@ -75,15 +83,63 @@ def test_a_thousand_bins_stay_close_to_the_exact_areas(spark, scorers):
     assert_areas_within(rows, scorers, 0.001, 0.003)
 
 
-def test_histograms_are_bounded_and_independent_of_batches(spark, scorers):
+def crowded_scores(rows, positive_share):
+    """Half of the scores spread widely, and half crowd within a hair's breadth of 0.3."""
+    random = np.random.default_rng(0)
+    y = np.where(random.random(rows) < positive_share, 1.0, -1.0)
+    margins = random.normal(0.7 * y)
+    return np.where(np.arange(rows) % 2, margins, 0.3 + 1e-4 * margins), y
+
+
+@pytest.mark.parametrize("arrival", ["sorted", "shuffled"])
+@pytest.mark.parametrize("bin_share", [BIN_SHARE, 0.005])
+def test_histograms_keep_their_bound_where_scores_crowd(spark, arrival, bin_share):
+    scores, y = crowded_scores(100_000, 0.3)
+    histograms = None
+    for rows in np.split(scores.argsort() if arrival == "sorted" else np.arange(len(y)), 4):
+        batch = scored_frame(spark, {"crowded": (scores[rows], y[rows])})
+        histograms = update_histograms(batch, "scorer", histograms, bin_share)
+    (found,) = areas_under(curve_of_histograms(histograms, "scorer"), ["scorer"]).collect()
+    assert found.n_points < 150 / bin_share
+    assert_areas_within([found], {"crowded": (scores, y)}, 0.001, 0.01)
+
+
+@pytest.mark.parametrize("positive_share", [0.3, 0.0001])
+def test_many_merges_stay_small_and_keep_every_rank(positive_share):
+    scores = crowded_scores(2_000_000, positive_share)[0]
+    parts = (Histogram(0, some, np.ones(len(some), int)) for some in np.split(scores, 100))
+    tiers, values, counts = zip(*merge_histograms(parts))
+    assert sum(map(len, values)) < len(scores) / 10
+    binned, exact = np.sort(np.concatenate(values).repeat(np.concatenate(counts))), np.sort(scores)
+    found, expected = (len(own) - own.searchsorted(exact) for own in (binned, exact))
+    np.testing.assert_allclose(found, expected, rtol=max(tiers) * BIN_SHARE)
+
+
+def plain_isotonic(scores, y):
+    """The distinct scores, and at each the max-min mean of the outcomes around it."""
+    distinct, places = np.unique_inverse(scores)
+    n, positives = (np.append(0, np.bincount(places, own).cumsum()) for own in (None, y > 0))
+    means = (positives[1:] - positives[:-1, None]) / (n[1:] - n[:-1, None]).clip(1)
+    lowest_onward = np.minimum.accumulate(means[:, ::-1], axis=1)[:, ::-1]
+    return distinct, np.triu(lowest_onward).max(axis=0)
+
+
+def test_calibration_maps_every_scored_case(spark, odd_data):
+    log = pd.read_parquet(f"{odd_data}/score_log.parquet").drop_duplicates(["case_id", "scorer"])
+    log = log[np.isfinite(log.score)]
+    found = evaluation.probability_calibration_job(spark, odd_data).toPandas()
+    assert len(found) == len(log)
+    for _, own in log.merge(found).groupby("scorer"):
+        known, expected = own[own.crime.isin([1, 0, -1])], np.nan
+        if len(known):
+            expected = np.interp(own.score, *plain_isotonic(known.score, known.crime))
+        np.testing.assert_allclose(own.probability, expected, atol=1e-12)
+
+
+def test_pooling_range_by_range_gives_the_same_map(spark, scorers):
     frame = scored_frame(spark, scorers)
-    at_once = update_histograms(frame, "scorer", max_bins=2000)
-    earlier = update_histograms(frame.where("score > 1"), "scorer", max_bins=2000)
-    in_turn = update_histograms(frame.where("score <= 1").repartition(3), "scorer", earlier, 2000)
-    assert_same_rows(at_once, in_turn)
-    rows = areas_under(curve_of_histograms(in_turn, "scorer"), ["scorer"]).collect()
-    assert 1000 <= max(row.n_points for row in rows) <= 2000
-    assert_areas_within(rows, scorers, 0.001, 0.01)
+    by_ranges = fit_isotonic(frame, "scorer", rows_per_range=frame.count() // 300)
+    assert_same_rows(by_ranges, fit_isotonic(frame, "scorer"))
 
 
 @pytest.mark.parametrize("scores_per_range", [10**6, 700])
