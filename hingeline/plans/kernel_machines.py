@@ -15,7 +15,7 @@ from hingeline.operators.features import ID
 from hingeline.operators.metrics import add_error_sums, error_rates, error_sums, inside_margin
 from hingeline.operators.sampling import nested_heads
 from hingeline.plans.inputs import TEST_CUTS, read_both, read_holdout, read_training
-from hingeline.scoring.compression import compress_prototypes
+from hingeline.scoring.compression import thinned_mean_machine
 from hingeline.scoring.kernel_machines import KernelMachines
 
 DENSE_SCORE_TOLERANCE = 0.001
@@ -76,13 +76,10 @@ def single_precision_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_kernel_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test rows with the RBF machine that gives each of n training rows weight y/n.
 
-    The machine is first compressed to one whose scores are checked to lie within 0.001 of it.
+    The machine is first thinned, in linear time, to one whose scores lie within 0.001 of it.
     """
     training, holdout = read_both(spark, data_dir)
     kernel = Kernel("RBF", sigma=1.0)
-    rows = max(training.labeled().count(), 1)
-    points = training.spread().labeled(ID)
-    dense = points.selectExpr("row_id AS proto_id", "x AS coords", f"y / {rows} AS weight")
-    compact = compress_prototypes(dense, kernel, holdout.finite(ID), DENSE_SCORE_TOLERANCE)
+    compact = thinned_mean_machine(training.labeled(ID), kernel, DENSE_SCORE_TOLERANCE)
     machine = KernelMachines.of({"dense": kernel}, compact.withColumn("machine", F.lit("dense")))
     return machine.score(holdout.spread().finite(ID)).drop("machine")

@@ -1,76 +1,82 @@
-"""Shrinking a kernel machine that has as many prototypes as a table has rows.
+"""Thinning a kernel machine that has as many prototypes as a table has rows.
 
-Exact scoring costs rows times prototypes. The reduced-set method (Schölkopf and others, "Input
-space versus feature space in kernel-based methods", 1999) makes both sides linear: the full
-machine is evaluated exactly at a few thousand basis points, in one pass to which every prototype
-contributes, and a small machine on those points is solved to reproduce the values.
+Exact scoring costs rows times prototypes. Here the prototypes are halved again and again, and the
+weights of those that stay are doubled. Which half stays is chosen, block by block, by a
+self-balancing walk (Alweiss, Liu and Sawhney, 2021; Dwivedi and Mackey, 2021): each choice leans
+against the error so far at that prototype. A block's error at any point then has the size of a
+single prototype's term, where a random half would give the square root of the block.
+
+The errors of all blocks are independent and centred, so their total spread is known in advance. It
+holds at every point of feature space, whatever the data, and it decides when to stop.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator, Sequence
+import itertools
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hingeline.functions.kernels import AnyKernel, solvable_gram, weighted_kernel_sums
-from hingeline.functions.matrices import to_list_array, to_matrix
-from hingeline.operators.distribution import reduce_tasks
-from hingeline.operators.sampling import collect_sample
-
-BASIS_SIZES = (2048, 4096, 8192)
-PROBES = 1024
+from hingeline.functions.hashing import DEFAULT_SEED, hash_bucket
+from hingeline.functions.kernels import Kernel, weighted_kernel_sums
+from hingeline.functions.matrices import slices, to_matrix
+from hingeline.operators.distribution import fixed_partitions
+from hingeline.operators.features import ID
+from hingeline.sources.workspace import materialize
 
-logger = logging.getLogger(__name__)
+BLOCK_POINTS = 4096
+POINTS_PER_STRIDE = 256
+# The error, in terms of one prototype, at which the walk's next choice becomes certain. A block's
+# error has a variance of at most about half of this.
+RESTRAINT = 4.0
+# How many standard deviations of the total error must fit into the tolerance.
+CONFIDENCE = 4.0
 
 
-def compress_prototypes(
-    prototypes: DataFrame,
-    kernel: AnyKernel,
-    points: DataFrame,
-    tolerance: float,
-    basis_sizes: Sequence[int] = BASIS_SIZES,
+def thinned_mean_machine(
+    points: DataFrame, kernel: Kernel, tolerance: float, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Few prototypes ``(proto_id, coords, weight)`` that score ``points`` like all of them do.
+    """Prototypes ``(proto_id, coords, weight)`` that score like ``mean(y * kernel(., x))``.
 
-    Each basis size in turn is checked against the exact scores of ``PROBES`` of the points, and
-    accepted only if none is off by more than ``tolerance``. If no size passes, or the machine is
-    small already, the prototypes come back unchanged and scoring with them is exact.
+    Any one score is within ``tolerance`` in all but about one case in 15,000, and within three
+    times that for all practical purposes. The number of prototypes follows from the tolerance
+    alone: 8,000 to 16,000 at 0.001. The work is linear in the number of ``(row_id, x, y)``.
     """
-    count = prototypes.count()
-    sizes = [size for size in basis_sizes if size < count]
-    if not sizes:
-        return prototypes
-    probes = to_matrix(collect_sample(points, PROBES, points.count())["x"])
-    if not len(probes):
-        return prototypes
-    pool = to_matrix(collect_sample(prototypes, max(sizes), count, id_col="proto_id")["coords"])
-    for size in sizes:
-        basis = np.unique(pool[:size], axis=0)
-        exact = _exact_scores(prototypes, kernel, np.vstack([basis, probes]))
-        weights = np.linalg.solve(solvable_gram(kernel, basis), exact[: len(basis)])
-        errors = weighted_kernel_sums(kernel, probes, basis, weights) - exact[len(basis) :]
-        worst = np.abs(errors).max()
-        logger.info("%d of %d prototypes score within %.2g", len(basis), count, worst)
-        if worst <= tolerance:
-            reduced = {
-                "proto_id": np.arange(len(basis)),
-                "coords": to_list_array(basis),
-                "weight": weights,
-            }
-            return prototypes.sparkSession.createDataFrame(pa.table(reduced))
-    logger.warning("no basis met the tolerance %g; keeping all %d prototypes", tolerance, count)
-    return prototypes
+    if kernel.name != "RBF":
+        raise ValueError(f"the error bound needs a kernel of at most 1, not {kernel.name!r}")
+    n, kept, variance = max(points.count(), 1), points.select(ID, "x", "y"), 0.0
+    for halvings in itertools.count():
+        weight = 2**halvings / n
+        blocks = math.ceil(1 / weight / BLOCK_POINTS)
+        variance += blocks * RESTRAINT / 2 * weight**2
+        if CONFIDENCE * math.sqrt(variance) > tolerance:
+            break
+        dealt = kept.withColumn("block", hash_bucket(blocks, F.lit(halvings), ID))
+        grouped = fixed_partitions(dealt, "block", at_most=blocks).groupBy("block")
+        kept = grouped.applyInArrow(_halver(kernel, seed, halvings), kept.schema)
+    thinned = kept.select(ID, "x", F.col("y") * weight).toDF("proto_id", "coords", "weight")
+    return materialize(thinned, "thinned-prototypes")
 
 
-def _exact_scores(prototypes: DataFrame, kernel: AnyKernel, x: np.ndarray) -> np.ndarray:
-    def partial_scores(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        scores = np.zeros(len(x))
-        for batch in batches:
-            coords, weights = to_matrix(batch["coords"]), batch["weight"].to_numpy()
-            scores += weighted_kernel_sums(kernel, x, coords, weights)
-        return scores
+def _halver(kernel: Kernel, *seeds: int) -> Callable[[pa.Table], pa.Table]:
+    def halve(block: pa.Table) -> pa.Table:
+        block = block.sort_by(ID)
+        x, y = to_matrix(block["x"]), block["y"].to_numpy()
+        random = np.random.default_rng([*seeds, block["block"][0].as_py()])
+        chances = random.uniform(-RESTRAINT, RESTRAINT, len(x))
+        # Keeping a prototype adds its term once more, and dropping it takes its term away.
+        changes = np.zeros(len(x))
+        for stride in slices(len(x), POINTS_PER_STRIDE):
+            done = slice(stride.start)
+            errors = weighted_kernel_sums(kernel, x[stride], x[done], changes[done])
+            for step, terms in enumerate(kernel.against(x[stride])(x[stride])):
+                place = stride.start + step
+                changes[place] = 1.0 if chances[place] > errors[step] else -1.0
+                errors += changes[place] * terms
+        return block.drop_columns("block").filter(changes == y)
 
-    return reduce_tasks(prototypes.select("coords", "weight"), partial_scores)
+    return halve
