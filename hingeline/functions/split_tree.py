@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,6 +31,26 @@ class SplitTree:
                 pending += [(left, own[goes_left]), (left + 1, own[~goes_left])]
         self._boxes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
+    @property
+    def n_leaves(self) -> int:
+        return len(self._splits) + 1
+
+    def dumps(self) -> str:
+        """The splits as text, for a table of trees."""
+        return json.dumps(list(self._splits.items()))
+
+    @classmethod
+    def loads(cls, text: str, width: int) -> SplitTree:
+        """The tree of :meth:`dumps`. A node's box is the whole region that its splits enclose."""
+        tree = cls(np.empty((0, width)), leaf_size=1)
+        tree._splits = dict(json.loads(text))
+        tree._boxes[0] = np.full(width, -np.inf), np.full(width, np.inf)
+        for node, (feature, threshold, left) in tree._splits.items():
+            (low, high), is_split = tree._boxes[node], np.arange(width) == feature
+            tree._boxes[left] = low, np.where(is_split, threshold, high)
+            tree._boxes[left + 1] = np.where(is_split, threshold, low), high
+        return tree
+
     def descend(self, points: np.ndarray) -> Iterator[LeafRows]:
         """The leaf of every point."""
         pending = [(0, np.arange(len(points)))]

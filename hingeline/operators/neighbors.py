@@ -5,28 +5,35 @@ meets the points of its own cell, which bounds how far away its neighbours can b
 goes to just those other cells that lie within the bound. No candidate that could be among the
 nearest is skipped, and almost all pairs are never looked at. Like every spatial method, it prunes
 well for tens of features and poorly for hundreds.
+
+The application makes the first cuts. Cells that are still large are cut again by tasks, as often as
+need be, and those further cuts stay in tables, so cells are bounded at any size of the input.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hingeline.functions.hashing import hash_bucket
 from hingeline.functions.matrices import gather, slices, to_matrix
 from hingeline.functions.split_tree import LeafRows, SplitTree
-from hingeline.operators.distribution import TileSide, fixed_partitions, tiles
+from hingeline.operators.distribution import TileSide, fixed_partitions, lookup_side, tiles
 from hingeline.operators.features import ID
 from hingeline.operators.ordering import top_per_group
 from hingeline.operators.sampling import collect_sample
 from hingeline.sources.workspace import materialize
 
 POINTS_PER_CELL = 16_384
-MAX_CELLS = 65_536
+CELLS_PER_CUT = 4096
+# A cell is cut again if it has this many times the intended number of points.
+OVERSIZE = 4
 SAMPLES_PER_CELL = 16
 MIN_SAMPLES = 8192
 
@@ -42,6 +49,7 @@ def nearest_neighbors(
     k: int,
     points_per_cell: int = POINTS_PER_CELL,
     rows_per_tile: int = ROWS_PER_TILE,
+    cells_per_cut: int = CELLS_PER_CUT,
 ) -> DataFrame:
     """``(query_id, place, point_id, sq_distance)`` for the ``k`` points nearest to each query.
 
@@ -49,12 +57,16 @@ def nearest_neighbors(
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
-    tree = _cut_into_cells(points.select(ID, "x"), points_per_cell)
+    tree = _cut_into_cells(points.select(ID, "x"), points_per_cell, cells_per_cut)
     points = _without_surplus_copies(points.selectExpr(f"bigint({ID}) AS point_id", "x"), k)
     points = materialize(_in_own_cells(points, tree), "cell-points")
-    queries = queries.selectExpr(f"bigint({ID}) AS query_id", "x")
-    queries = materialize(_in_own_cells(queries, tree), "cell-queries")
+    queries = _in_own_cells(queries.selectExpr(f"bigint({ID}) AS query_id", "x"), tree)
+    queries = materialize(queries, "cell-queries")
     tree.set_boxes(_cell_boxes(points))
+    further_cuts = []
+    while not (cuts := _cut_large_cells(points, points_per_cell, cells_per_cut)).isEmpty():
+        points, queries = (_rerouted(rows, cuts, _own_leaves) for rows in (points, queries))
+        further_cuts.append(cuts)
 
     def search(visits: DataFrame) -> DataFrame:
         return tiles(
@@ -69,11 +81,6 @@ def nearest_neighbors(
     def nearest(candidates: DataFrame) -> DataFrame:
         return top_per_group(candidates, ["query_id"], ["sq_distance", "point_id"], k)
 
-    def other_cells(bounded: pa.Table) -> Iterator[LeafRows]:
-        home = bounded["home"].to_numpy()
-        for cell, rows in tree.within(to_matrix(bounded["x"]), bounded["bound"].to_numpy()):
-            yield cell, rows[home[rows] != cell]
-
     at_home = materialize(nearest(search(queries.withColumn("bound", F.lit(math.inf)))), "nearest")
     bounds = at_home.where(F.col("place") == k).selectExpr("query_id", "sq_distance AS bound")
     bounded = (
@@ -81,7 +88,11 @@ def nearest_neighbors(
         .join(bounds, "query_id", "left")
         .fillna({"bound": math.inf})
     )
-    elsewhere = search(materialize(_routed(bounded, other_cells).drop("home"), "cell-visits"))
+    visits = _routed(bounded, partial(_leaves_in_reach, tree)).where("cell != home")
+    visits = materialize(visits, "cell-visits")
+    for cuts in further_cuts:
+        visits = _rerouted(visits, cuts, _leaves_in_reach).where("cell != home")
+    elsewhere = search(visits.drop("home"))
     return nearest(at_home.drop("place").unionByName(elsewhere)).select(
         "query_id", "place", "point_id", "sq_distance"
     )
@@ -97,10 +108,10 @@ def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
     return firsts.select(*points.columns)
 
 
-def _cut_into_cells(points: DataFrame, points_per_cell: int) -> SplitTree:
+def _cut_into_cells(points: DataFrame, points_per_cell: int, max_cells: int) -> SplitTree:
     """Place the cell borders by a bounded sample. They affect the cost only, not the result."""
     count = points.count()
-    cells = min(max(math.ceil(count / points_per_cell), 1), MAX_CELLS)
+    cells = min(max(math.ceil(count / points_per_cell), 1), max_cells)
     sample = collect_sample(points, max(cells * SAMPLES_PER_CELL, MIN_SAMPLES), count)
     return SplitTree(to_matrix(sample["x"]), math.ceil(len(sample) / cells))
 
@@ -119,7 +130,53 @@ def _cell_boxes(points: DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray
 
 
 def _in_own_cells(rows: DataFrame, tree: SplitTree) -> DataFrame:
-    return _routed(rows, lambda table: tree.descend(to_matrix(table["x"])))
+    return _routed(rows, partial(_own_leaves, tree))
+
+
+def _own_leaves(tree: SplitTree, rows: pa.Table) -> Iterator[LeafRows]:
+    return tree.descend(to_matrix(rows["x"]))
+
+
+def _leaves_in_reach(tree: SplitTree, rows: pa.Table) -> Iterator[LeafRows]:
+    return tree.within(to_matrix(rows["x"]), rows["bound"].to_numpy())
+
+
+def _cut_large_cells(points: DataFrame, points_per_cell: int, max_cells: int) -> DataFrame:
+    """``(cell, tree)`` for the oversized cells, each cut in a task by a bounded sample of it."""
+
+    def cut(sample: pa.Table) -> pa.Table:
+        tree = SplitTree(to_matrix(sample["x"]), SAMPLES_PER_CELL)
+        cuts = pa.table({"cell": sample["cell"][:1], "tree": [tree.dumps()]})
+        return cuts if tree.n_leaves > 1 else cuts[:0]
+
+    large = points.groupBy("cell").count().where(F.col("count") > OVERSIZE * points_per_cell)
+    wanted = SAMPLES_PER_CELL * F.least(F.col("count") / points_per_cell, F.lit(max_cells))
+    sampled = hash_bucket(F.col("count"), "cell", "point_id") < wanted
+    samples = points.join(lookup_side(large), "cell").where(sampled).groupBy("cell")
+    return materialize(samples.applyInArrow(cut, "cell long, tree string"), "cell-cuts")
+
+
+def _rerouted(
+    rows: DataFrame, cuts: DataFrame, route: Callable[[SplitTree, pa.Table], Iterable[LeafRows]]
+) -> DataFrame:
+    """Send the rows of the cells that were cut on to their parts, a bounded block at a time."""
+    columns = rows.columns
+
+    def route_block(block: pa.Table, cut: pa.Table) -> pa.Table:
+        if not len(block):
+            return pa.table({})
+        block = block.select(columns)
+        tree = SplitTree.loads(cut["tree"][0].as_py(), width=len(block["x"][0]))
+        return pa.concat_tables(
+            block.take(chosen).append_column("leaf", [np.full(len(chosen), leaf)])
+            for leaf, chosen in route(tree, block)
+        )
+
+    blocks = tiles(TileSide(rows, columns[:1], ROWS_PER_TILE), TileSide(cuts, ["cell"], 1), "cell")
+    moved = blocks.applyInArrow(route_block, rows.withColumn("leaf", F.col("cell")).schema)
+    moved = moved.withColumn("cell", F.xxhash64("cell", "leaf")).drop("leaf")
+    staying = rows.join(lookup_side(cuts.select("cell")), "cell", "left_anti")
+    return materialize(moved.unionByName(staying), "cell-rows")
 
 
 def _routed(rows: DataFrame, route: Callable[[pa.Table], Iterable[LeafRows]]) -> DataFrame:
