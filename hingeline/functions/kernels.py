@@ -1,4 +1,4 @@
-"""Kernels: the three built-in ones and a wrapper for the caller's own."""
+"""Kernels: the three built-in ones and two wrappers for the caller's own."""
 
 from __future__ import annotations
 
@@ -107,8 +107,12 @@ class CustomKernel:
     Set ``vectorized`` if the function also works on stacks of vectors, broadcasting over the
     leading axes and reducing the last one, as in ``np.abs(a - b).sum(axis=-1)``. It is then
     called once for thousands of pairs.
+
+    The ``name`` must tell the kernel and its settings from any other, since saved training state
+    is matched by it.
     """
 
+    name: str
     function: Callable[[np.ndarray, np.ndarray], np.ndarray | float] = field(repr=False)
     vectorized: bool = False
 
@@ -130,12 +134,30 @@ class CustomKernel:
         return lambda x: self.matrix(x, prototypes)
 
 
+@dataclass(frozen=True)
+class ColumnKernel:
+    """A kernel given as a function of two array columns, which Spark evaluates without Python.
+
+    It serves for scoring and for kernel matrices. Training takes a :class:`CustomKernel`.
+    """
+
+    function: Callable[[Column, Column], Column]
+
+    def column(self, a: str, b: str) -> Column:
+        """The kernel of two array columns."""
+        return self.function(F.col(a), F.col(b))
+
+
 AnyKernel = Kernel | CustomKernel
 
 
 def laplacian_kernel(sigma: float) -> CustomKernel:
     """``exp(-sum|a_i - b_i| / sigma)``, which falls off more slowly than the RBF kernel."""
-    return CustomKernel(lambda a, b: np.exp(np.abs(a - b).sum(axis=-1) / -sigma), vectorized=True)
+    return CustomKernel(
+        f"laplacian {sigma!r}",
+        lambda a, b: np.exp(np.abs(a - b).sum(axis=-1) / -sigma),
+        vectorized=True,
+    )
 
 
 def solvable_gram(kernel: AnyKernel, points: np.ndarray) -> np.ndarray:

@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +65,8 @@ def train_kernel_svms(
     A prototype's ``proto_id`` is its ``row_id``, and ``n_updates`` counts its updating draws.
 
     The log is saved at ``state_path`` at least every ``steps_per_save`` steps. A later call with
-    the same path and points resumes after the last saved step, and may ask for more steps.
+    the same path and points resumes after the last saved step, and may ask for more steps. It is
+    an error if the kernels or settings differ, or if the saved steps would now draw other rows.
     """
     return train_on_draws(draw_rows(points, schedule), runs, schedule, state_path, steps_per_save)
 
@@ -123,6 +126,13 @@ def _update_log(
     draws, count = materialize_counted(draws, "draws")
     if not count:
         raise ValueError("cannot train on an empty training table")
+    settings = _fingerprint(runs, schedule)
+    # Without a folder of the caller's, there is nothing to resume and nothing to compare.
+    drawn = _draw_digests(draws, schedule) if state_path else [0] * (schedule.steps + 1)
+
+    def save_name(step: int) -> str:
+        return f"{settings}-{drawn[step]:016x}-{step}"
+
     owners = [(name, run.population) for name, run in runs.items()]
     one_per_run = F.broadcast(local_table(spark, owners, "machine string, population int"))
     draws = draws.join(one_per_run, "population").selectExpr(
@@ -131,14 +141,13 @@ def _update_log(
 
     kernels = {name: run.kernel for name, run in runs.items()}
     log = CommitLog(spark, state_path or scratch_path(spark, "svm-updates"))
-    settings = _fingerprint(runs, schedule)
     stage_steps = max(1, draws_per_task // schedule.batch_size)
     stage_steps = min(stage_steps, steps_per_save or stage_steps)
-    for done in range(_saved_steps(log, settings), schedule.steps, stage_steps):
+    for done in range(_saved_steps(log, settings, drawn), schedule.steps, stage_steps):
         last = min(done + stage_steps, schedule.steps)
         stage = draws.where(F.col("step").between(done + 1, last))
         stage = _with_carried_sums(stage, kernels, log.read_all())
-        log.commit(f"{settings}-{last}", _replay(stage, runs, schedule.batch_size, draws_per_task))
+        log.commit(save_name(last), _replay(stage, runs, schedule.batch_size, draws_per_task))
     return log.read_all()
 
 
@@ -214,8 +223,20 @@ def _fingerprint(runs: Mapping[str, SvmRun], schedule: DrawSchedule) -> str:
     return hashlib.sha256(settings.encode()).hexdigest()[:12]
 
 
-def _saved_steps(log: CommitLog, settings: str) -> int:
-    saves = [name.split("-") for name in log.folders()]
-    if any(saved_settings != settings for saved_settings, _ in saves):
-        raise ValueError(f"the state at {log.path} was trained with other settings")
-    return max((int(step) for _, step in saves), default=0)
+def _draw_digests(draws: DataFrame, schedule: DrawSchedule) -> list[int]:
+    """For each step from 0, a digest of the ids and values of all rows drawn so far."""
+    digest = F.bit_xor(F.xxhash64("population", "step", "slot", "row_id", "x", "y"))
+    by_step = dict(draws.groupBy("step").agg(digest).collect())
+    own = (by_step.get(step, 0) % 2**64 for step in range(schedule.steps + 1))
+    return list(accumulate(own, operator.xor))
+
+
+def _saved_steps(log: CommitLog, settings: str, drawn: Sequence[int]) -> int:
+    steps = [0]
+    for saved_settings, digest, step in (name.split("-") for name in log.folders()):
+        if saved_settings != settings:
+            raise ValueError(f"the state at {log.path} was trained with other settings")
+        if int(step) < len(drawn) and int(digest, 16) != drawn[int(step)]:
+            raise ValueError(f"the state at {log.path} was trained on other rows")
+        steps.append(int(step))
+    return max(steps)

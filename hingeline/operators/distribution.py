@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -102,6 +102,12 @@ def tiles(left: TileSide, right: TileSide, key: str) -> PandasCogroupedOps:
     blocks is one group. A small key is a single tile; a hot one spreads over the cluster. Keys
     that are missing from either side are left out.
     """
+    own, other = (side.groupBy(key, "_left", "_right") for side in dealt_to_tiles(left, right, key))
+    return own.cogroup(other)
+
+
+def dealt_to_tiles(left: TileSide, right: TileSide, key: str) -> tuple[DataFrame, DataFrame]:
+    """Each side's rows once for each of their :func:`tiles`, named by ``_left`` and ``_right``."""
     sides = {"_left": left, "_right": right}
     left_blocks, right_blocks = (
         side.rows.groupBy(key).agg(F.ceil(F.count("*") / side.block_rows).alias(f"{name}_blocks"))
@@ -109,7 +115,7 @@ def tiles(left: TileSide, right: TileSide, key: str) -> PandasCogroupedOps:
     )
     shapes = lookup_side(left_blocks.join(right_blocks, key))
 
-    def deal(own: str, other: str) -> GroupedData:
+    def deal(own: str, other: str) -> DataFrame:
         side = sides[own]
         dealt = side.rows.join(shapes, key).select(
             *side.rows.columns,
@@ -118,9 +124,9 @@ def tiles(left: TileSide, right: TileSide, key: str) -> PandasCogroupedOps:
         )
         # Fresh attributes keep the two sides apart when both come from one table.
         dealt = dealt.toDF(*dealt.columns)
-        return fixed_partitions(dealt, key, *sides).groupBy(key, *sides)
+        return fixed_partitions(dealt, key, *sides)
 
-    return deal("_left", "_right").cogroup(deal("_right", "_left"))
+    return deal("_left", "_right"), deal("_right", "_left")
 
 
 def run_concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hingeline.functions.kernels import ColumnKernel
 from hingeline.functions.matrices import to_matrix
-from hingeline.operators.distribution import TileSide, tiles
+from hingeline.operators.distribution import TileSide, dealt_to_tiles, tiles
 
 POINTS_PER_BLOCK = 256
 
@@ -72,5 +73,23 @@ def pairwise_values(
     return tiles(side(left), side(right), "batch_id").applyInArrow(compute_tile, ", ".join(fields))
 
 
+def pairwise_by_columns(
+    left: DataFrame,
+    right: DataFrame,
+    kernel: ColumnKernel,
+    points_per_block: int = POINTS_PER_BLOCK,
+) -> DataFrame:
+    """:func:`pairwise_values` with one ``value``, from a join on the tile and without Python."""
+
+    def side(operands: DataFrame, name: str) -> TileSide:
+        points = operands.selectExpr(f"point_id AS {name}_id", "batch_id", f"coords AS {name}_x")
+        return TileSide(points, [f"{name}_id"], points_per_block)
+
+    rows, columns = dealt_to_tiles(side(left, "left"), side(right, "right"), "batch_id")
+    value = F.when(F.size("left_x") == F.size("right_x"), kernel.column("left_x", "right_x"))
+    entries = rows.join(columns, ["batch_id", "_left", "_right"])
+    return entries.select("left_id", "right_id", "batch_id", value.alias("value"))
+
+
 def _lengths(points: pa.Table) -> np.ndarray:
     return points["coords"].combine_chunks().value_lengths().to_numpy()

@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingeline.functions.kernels import AnyKernel, Kernel, weighted_kernel_sums
+from hingeline.functions.kernels import AnyKernel, ColumnKernel, Kernel, weighted_kernel_sums
 from hingeline.functions.losses import hinge_loss
 from hingeline.functions.matrices import to_matrix
+from hingeline.operators.distribution import with_each
 from hingeline.scoring.additive import MAX_SHIPPED_BYTES, AdditiveModels, PartsLayout, Predictor
 from hingeline.sources.tables import local_table, read_table, table_path
+from hingeline.sources.workspace import materialize
 
 CATALOGUE_TABLE = "kernel_machines"
 PROTOTYPES_TABLE = "prototypes"
@@ -146,6 +148,17 @@ class KernelMachines:
         return AdditiveModels(parts, layout, self.max_shipped_bytes)
 
 
+def score_by_columns(points: DataFrame, prototypes: DataFrame, kernel: ColumnKernel) -> DataFrame:
+    """Replace ``x`` by ``(machine, score)`` for every machine of ``prototypes``, all in the JVM.
+
+    The terms of a row are summed where they arise, so only one sum per row and machine is shuffled.
+    """
+    rows = materialize(points.withColumn("_row", F.monotonically_increasing_id()), "to-score")
+    terms = with_each(rows.select("_row", "x"), prototypes.select("machine", "coords", "weight"))
+    score = F.sum(F.col("weight") * kernel.column("x", "coords")).alias("score")
+    return rows.drop("x").join(terms.groupBy("_row", "machine").agg(score), "_row").drop("_row")
+
+
 def score_candidates(
     points: DataFrame, prototypes: DataFrame, part_col: str, kernels: Sequence[AnyKernel]
 ) -> DataFrame:

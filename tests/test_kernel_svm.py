@@ -91,6 +91,16 @@ def test_training_resumes_after_the_last_saved_step(spark, tmp_path):
         train_kernel_svms(frame, {"svm": SvmRun()}, DrawSchedule(12, 8), path)
 
 
+def test_resuming_under_another_custom_kernel_or_on_other_rows_is_an_error(spark, tmp_path):
+    frame, path = made_up_points(60).frame(spark), str(tmp_path)
+    narrow, wide = ({"svm": SvmRun(laplacian_kernel(sigma))} for sigma in (1.0, 50.0))
+    train_kernel_svms(frame, narrow, DrawSchedule(3, 4), path)
+    with pytest.raises(ValueError, match="other settings"):
+        train_kernel_svms(frame, wide, DrawSchedule(6, 4), path)
+    with pytest.raises(ValueError, match="other rows"):
+        train_kernel_svms(frame.withColumn("y", -frame.y), narrow, DrawSchedule(6, 4), path)
+
+
 def test_one_step_gives_a_machine_that_scores_zero(spark):
     frame = made_up_points(20).frame(spark)
     machines = train_kernel_svms(frame, {"svm": SvmRun()}, DrawSchedule(steps=1))

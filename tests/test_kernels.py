@@ -1,16 +1,28 @@
 """Kernel values, and the figures that are derived from whole kernel matrices."""
 
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
-
-from hingeline.functions.kernels import KERNEL_NAMES, CustomKernel, Kernel, laplacian_kernel
+from pyspark.sql import functions as F
+
+from hingeline.functions.kernels import (
+    KERNEL_NAMES,
+    ColumnKernel,
+    CustomKernel,
+    Kernel,
+    laplacian_kernel,
+)
+from hingeline.operators import neighbors
+from hingeline.operators.distribution import tiles
 from hingeline.operators.kernel_choice import distance_quantiles, random_pairs, target_alignments
 from hingeline.operators.neighbors import nearest_neighbors
-from hingeline.operators.pairwise import pairwise_values
+from hingeline.operators.pairwise import pairwise_by_columns, pairwise_values
 from hingeline.plans import kernels
+from hingeline.scoring.kernel_machines import score_by_columns
 from hingeline.sources.tables import local_table
 from tests.brute_force import KERNELS, Points, made_up_points, read_points, sq_distances
 
@@ -64,7 +76,7 @@ def test_fast_rbf_values_stay_accurate_far_from_the_origin(points):
 
 
 def test_a_custom_kernel_need_not_be_vectorized():
-    plain = CustomKernel(lambda a, b: np.exp(-sum(abs(u - v) for u, v in zip(a, b)) / 2))
+    plain = CustomKernel("plain", lambda a, b: np.exp(-sum(abs(u - v) for u, v in zip(a, b)) / 2))
     a, b = FOUR_POINTS[:3], FOUR_POINTS
     np.testing.assert_allclose(plain.matrix(a, b), laplacian_kernel(2.0).matrix(a, b))
 
@@ -78,6 +90,23 @@ def test_a_custom_gram_matrix_is_whole_even_when_some_tiles_are_empty(spark):
     assert values == pytest.approx(np.exp(-distances / 5).ravel())
 
 
+def test_a_column_kernel_scores_and_fills_matrices_without_python(spark, capsys):
+    def laplacian(a, b):
+        gaps = F.zip_with(a, b, lambda u, v: F.abs(u - v))
+        return F.exp(-F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap) / 5)
+
+    points, kernel = made_up_points(12), ColumnKernel(laplacian)
+    frame, gram = points.frame(spark), laplacian_kernel(5.0).matrix(points.x, points.x)
+    prototypes = frame.selectExpr("'own' AS machine", "x AS coords", "y AS weight")
+    operands = frame.selectExpr("row_id AS point_id", "1 AS batch_id", "x AS coords")
+    scores = score_by_columns(frame, prototypes, kernel)
+    matrix = pairwise_by_columns(operands, operands, kernel, points_per_block=5)
+    for result, expected in ((scores, gram @ points.y), (matrix, gram.ravel())):
+        assert [row[-1] for row in sorted(result.collect())] == pytest.approx(expected)
+        result.explain()
+        assert not re.search("Python|InArrow|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
 def assert_exact_neighbors(found, queries, points, k):
     distances = sq_distances(queries.x, points.x)
     nearest = np.argsort(distances, axis=1, kind="stable")[:, :k]
@@ -98,6 +127,21 @@ def test_neighbors_are_exact_across_many_cells_and_tiles(spark):
     assert_exact_neighbors(found, queries, points, 4)
 
 
+def test_large_cells_are_cut_again_until_all_are_bounded(spark, monkeypatch):
+    points, queries, searched = made_up_points(3000), made_up_points(200, seed=1), []
+
+    def watched_tiles(left, right, key):
+        searched.append(right.rows)
+        return tiles(left, right, key)
+
+    monkeypatch.setattr(neighbors, "tiles", watched_tiles)
+    found = nearest_neighbors(
+        queries.frame(spark), points.frame(spark), 3, points_per_cell=50, cells_per_cut=3
+    )
+    assert_exact_neighbors(found, queries, points, 3)
+    assert searched[-1].groupBy("cell").count().where("count > 200").isEmpty()
+
+
 def test_all_points_are_neighbors_when_there_are_few(spark):
     points, queries = made_up_points(3), made_up_points(10, seed=1)
     found = nearest_neighbors(queries.frame(spark), points.frame(spark), 5, points_per_cell=1)
