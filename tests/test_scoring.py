@@ -5,11 +5,11 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from hingeline.functions.kernels import Kernel
+from hingeline.functions.kernels import Kernel, weighted_kernel_sums
 from hingeline.plans.inputs import read_holdout
 from hingeline.plans.kernel_machines import dense_kernel_predict
-from hingeline.scoring.compression import compress_prototypes
-from hingeline.scoring.forest import score_forests
+from hingeline.scoring.compression import thinned_mean_machine
+from hingeline.scoring.forest import NODE_BYTES, score_forests
 from hingeline.scoring.kernel_machines import KernelMachines
 from hingeline.sources.tables import read_table
 from tests.brute_force import KERNELS, made_up_points, read_points
@@ -34,10 +34,12 @@ def test_distributed_machines_score_the_rows_assigned_to_them(spark, odd_data):
     assert_same_rows(distributed.objective(points, 0.2), shipped.objective(points, 0.2))
 
 
-def test_distributed_trees_score_like_shipped_ones(spark, odd_data):
+@pytest.mark.parametrize("spare_nodes", [0, -1], ids=["trees in tiles", "trees too large"])
+def test_distributed_trees_score_like_shipped_ones(spark, odd_data, spare_nodes):
     points = read_holdout(spark, odd_data).every_row()
     nodes = read_table(spark, odd_data, "forest_nodes")
-    distributed = score_forests(points, nodes, max_shipped_bytes=25_600)
+    (largest,) = nodes.groupBy("model", "tree_no").count().selectExpr("max(count)").first()
+    distributed = score_forests(points, nodes, (largest + spare_nodes) * NODE_BYTES)
     assert_same_rows(distributed, score_forests(points, nodes))
 
 
@@ -52,8 +54,15 @@ def test_a_compressed_dense_machine_scores_within_the_tolerance(spark, request,
     np.testing.assert_allclose([scores[row_id] for row_id in checked.ids], exact, atol=0.001)
 
 
-def test_a_machine_stays_whole_if_no_basis_is_accurate_enough(spark):
-    points = made_up_points(300).frame(spark)
-    prototypes = points.selectExpr("row_id AS proto_id", "x AS coords", "y AS weight")
-    assert compress_prototypes(prototypes, Kernel(), points, 0.001, [10, 20]) is prototypes
-    assert compress_prototypes(prototypes, Kernel("linear"), points, 0.01, [10, 20]).count() == 10
+def test_thinning_keeps_every_score_near_small_far_off_clusters_and_heavy_copies(spark):
+    points = made_up_points(40_000)
+    points.x[::3], points.y[::3] = points.x[0], 1.0
+    for cluster, rows in enumerate(np.split(np.arange(1, 9000, 3), 20)):
+        points.x[rows], points.y[rows] = 0.05 * points.x[rows] + 100 * (cluster + 1), 1.0
+    prototypes = thinned_mean_machine(points.frame(spark).repartition(3), Kernel(), 0.001)
+    assert_same_rows(prototypes, thinned_mean_machine(points.frame(spark), Kernel(), 0.001))
+    _, coords, weights = map(np.array, zip(*prototypes.collect()))
+    assert len(weights) < 16_000
+    probes = points.x[:9000:2]
+    exact = weighted_kernel_sums(Kernel(), probes, points.x, points.y / len(points.y))
+    assert np.abs(weighted_kernel_sums(Kernel(), probes, coords, weights) - exact).max() < 0.001
