@@ -7,8 +7,9 @@ They take flat tables of any width and any MLlib classifier, including
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import product
+from dataclasses import replace
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -20,10 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.functions.hashing import DEFAULT_FOLDS, DEFAULT_SEED
-from hingeline.functions.losses import signed_label
+from hingeline.functions.losses import hinge_loss, log_loss, signed_label
 from hingeline.functions.vectors import quoted
+from hingeline.learning.linear import LinearModel, Penalty
 from hingeline.operators.curves import curve_areas
 from hingeline.operators.features import ID, LABEL, has_finite_features, usable_rows
+from hingeline.scoring.linear import LINEAR_MODEL_SCHEMA, score_linear
+from hingeline.sources.tables import local_table
+from hingeline.sources.workspace import cached, scratch_path
 
 
 def logistic_classifier(reg: float = 0.1, mix: float = 0.1) -> LogisticRegression:
@@ -36,6 +41,15 @@ def svm_classifier(reg: float = 0.01) -> LinearSVC:
     return LinearSVC(regParam=reg)
 
 
+def linear_classifier(family: str, penalty: Penalty) -> LogisticRegression | LinearSVC:
+    """The classifier of the family ``logistic`` or ``svm``, with the given penalty."""
+    if family == "logistic":
+        return logistic_classifier(penalty.reg, penalty.mix)
+    if family != "svm" or penalty.mix:
+        raise ValueError(f"MLlib has no {family!r} model with {penalty}")
+    return svm_classifier(penalty.reg)
+
+
 def forest_classifier(
     num_trees: int = 80, max_depth: int = 2, seed: int = DEFAULT_SEED
 ) -> RandomForestClassifier:
@@ -73,6 +87,28 @@ def as_examples(points: DataFrame) -> DataFrame:
     return points.withColumns(columns).drop("x", "y")
 
 
+def fit_one_linear(points: DataFrame, family: str, penalty: Penalty) -> tuple[LinearModel, int]:
+    """One scaled linear model, fitted by MLlib, with its objective; and the number of points."""
+    with cached(points.select("x", "y")) as rows:
+        n, positives = rows.selectExpr("count(*)", "count_if(y > 0)").first()
+        if not 0 < positives < n:
+            raise ValueError(f"training needs both classes, got {positives} positives in {n} rows")
+        stages = scaled_pipeline(None, linear_classifier(family, penalty)).getStages()
+        model = linear_model_of(family, Pipeline(stages=stages).fit(as_examples(rows)))
+        saved = local_table(rows.sparkSession, [model.as_row(family)], LINEAR_MODEL_SCHEMA)
+        loss = (log_loss if family == "logistic" else hinge_loss)(F.col("y") * F.col("score"))
+        (mean_loss,) = score_linear(rows, saved, len(model.coefs)).agg(F.avg(loss)).first()
+    cost = penalty.regularizer(len(model.coefs)).value(np.append(model.coefs, 0.0))
+    return replace(model, objective=mean_loss + float(cost)), n
+
+
+def linear_model_of(family: str, fitted: PipelineModel) -> LinearModel:
+    """The scales and coefficients of a fitted pipeline that ends in a linear classifier."""
+    *_, scaler, classifier = fitted.stages
+    coefs = classifier.coefficients.toArray().tolist()
+    return LinearModel(family, scaler.std.tolist(), coefs, classifier.intercept)
+
+
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
     """``(*keep, score, probability, prediction)`` for every row of ``df``, from one scan.
 
@@ -134,13 +170,8 @@ def cross_validate(
     return [float(area) for area in search.avgMetrics], search.bestModel
 
 
-def parameter_grid(**axes: Sequence) -> list[dict[str, object]]:
-    """Every combination of the parameters' values, with the last parameter varying fastest."""
-    return [dict(zip(axes, values)) for values in product(*axes.values())]
-
-
 class _SummaryFreePipeline(Pipeline):
-    """Drops the classifier's training summary, as saving and loading the model would.
+    """Drops the classifier's training summary, by saving and loading the classifier.
 
     The summary holds the Spark session, and so ships it with every scoring task. In Spark 4.1 that
     fails once anything in the session has used an ``Observation``.
@@ -150,5 +181,7 @@ class _SummaryFreePipeline(Pipeline):
         model = super()._fit(dataset)
         classifier = model.stages[-1]
         if isinstance(classifier, HasTrainingSummary):
-            classifier._java_obj.setSummary(dataset.sparkSession._jvm.scala.Option.empty())
+            path = scratch_path(dataset.sparkSession, "classifier")
+            classifier.save(path)
+            model.stages[-1] = type(classifier).load(path)
         return model

@@ -9,7 +9,6 @@ coefficients, so this suits up to a few hundred of them; use MLlib for wider mod
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable, Container, Iterable, Sequence
 from dataclasses import dataclass
@@ -31,7 +30,9 @@ ROWS_FOR_FAST_SHARPENING = 200
 TOLERANCES = {"logistic": 1e-12, "svm": 1e-5}
 MAX_PASSES = 200
 
-logger = logging.getLogger(__name__)
+
+class ConvergenceError(RuntimeError):
+    """A fit did not reach its minimum, so it has no coefficients to give."""
 
 
 @dataclass(frozen=True)
@@ -138,8 +139,8 @@ class TrainingSet:
 
 
 def minimize(run_pass: Pass, training_sets: Sequence[TrainingSet]) -> None:
-    """Advance all descents, one shared pass at a time, until they have finished."""
-    for _ in range(MAX_PASSES):
+    """Advance all descents, one shared pass at a time, until they have finished, or fail."""
+    for _ in range(MAX_PASSES + 1):
         unfinished = [
             (training, descents)
             for training in training_sets
@@ -151,7 +152,7 @@ def minimize(run_pass: Pass, training_sets: Sequence[TrainingSet]) -> None:
         for training, descents in unfinished:
             for descent in descents:
                 descent.advance(next(sums), training.rows)
-    logger.warning("some models had not converged after %d passes", MAX_PASSES)
+    raise ConvergenceError(f"some models had not converged after {MAX_PASSES} passes")
 
 
 def loss_sums(
@@ -234,7 +235,7 @@ def _minimize_quadratic(
     coefficients under their present signs, drop one whose sign flips, admit the most promising.
     """
     coefs, signs = start.copy(), np.sign(start)
-    for _ in range(10 * len(start)):
+    for _ in range(100 * len(start)):
         free = (signs != 0) | (lasso == 0)
         slope = gradient + curvature @ (coefs - start) + lasso * signs
         move = np.zeros(len(start))
@@ -249,6 +250,6 @@ def _minimize_quadratic(
         slope = gradient + curvature @ (coefs - start)
         promise = np.where(free, 0.0, np.abs(slope) - lasso)
         if promise.max() <= 1e-12:
-            break
+            return coefs
         signs[promise.argmax()] = -np.sign(slope[promise.argmax()])
-    return coefs
+    raise ConvergenceError("no set of non-zero coefficients minimises an L1-penalised step")

@@ -1,32 +1,25 @@
-"""The classifiers as standard MLlib models: fitted, tuned, saved and applied."""
+"""The classifiers as standard MLlib models: fitted, saved and applied."""
 
 from __future__ import annotations
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hingeline.functions.hashing import fold_of
 from hingeline.learning.estimator import KernelSVM
 from hingeline.learning.pipelines import (
-    cross_validate,
     forest_classifier,
     holdout_areas,
     logistic_classifier,
-    parameter_grid,
     predict,
     scaled_pipeline,
     svm_classifier,
     training_examples,
 )
-from hingeline.learning.tuning import SearchResult
-from hingeline.operators.features import ID
+from hingeline.operators.sampling import in_repeatable_order
 from hingeline.plans.inputs import Observations, read_both, read_training
 from hingeline.sources.tables import local_table
 from hingeline.sources.workspace import cached, materialize, scratch_path
 
-TUNED_SETTINGS = parameter_grid(regParam=(0.001, 0.1), elasticNetParam=(0.1, 1.0))
-
 
 def scaled_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scales and coefficients of assembler, scaler and logistic regression fitted as one."""
@@ -66,22 +59,6 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_test(spark, data_dir, forest_classifier())
 
 
-def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean validation ROC areas that MLlib's cross-validator gives four logistic settings."""
-    search, _ = _tune(read_training(spark, data_dir))
-    rows = search.rows([setting.values() for setting in TUNED_SETTINGS])
-    schema = "grid_no int, reg double, mix double, cv_roc double, is_best boolean"
-    return local_table(spark, rows, schema)
-
-
-def best_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best of those settings, and its coefficients when refitted on all training rows."""
-    training = read_training(spark, data_dir)
-    search, model = _tune(training)
-    reg, mix = TUNED_SETTINGS[search.best].values()
-    return _terms(spark, model).withColumns({"reg": F.lit(reg), "mix": F.lit(mix)})
-
-
 def _terms(spark: SparkSession, model: PipelineModel) -> DataFrame:
     assembler, scaler, classifier = model.stages
     coefs = classifier.coefficients.toArray().tolist()
@@ -91,17 +68,11 @@ def _terms(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def _fit(training: Observations, classifier: Estimator) -> PipelineModel:
-    with cached(training_examples(training.spread().table, training.features)) as examples:
+    examples = in_repeatable_order(training_examples(training.table, training.features))
+    with cached(examples):
         return scaled_pipeline(training.features, classifier).fit(examples)
 
 
 def _fit_and_test(spark: SparkSession, data_dir: str, classifier: Estimator) -> DataFrame:
     training, holdout = read_both(spark, data_dir)
     return holdout_areas(_fit(training, classifier), holdout.spread().table)
-
-
-def _tune(training: Observations) -> tuple[SearchResult, PipelineModel]:
-    examples = training_examples(training.table, training.features).withColumn("fold", fold_of(ID))
-    stages = scaled_pipeline(training.features, logistic_classifier())
-    cv_roc, best = cross_validate(examples, stages, TUNED_SETTINGS)
-    return SearchResult(cv_roc), best
