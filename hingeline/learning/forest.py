@@ -1,4 +1,8 @@
-"""Random forests of Gini trees, kept as node tables."""
+"""Shallow random forests of Gini trees, fitted by MLlib and kept as node tables.
+
+MLlib holds a whole forest in the application's memory. For deep trees on large tables, use
+:mod:`hingeline.learning.deep_forest`.
+"""
 
 from __future__ import annotations
 
@@ -10,26 +14,14 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hingeline.functions.gini_splits import MAX_BINS
 from hingeline.functions.hashing import DEFAULT_SEED
-from hingeline.functions.vectors import pick
-from hingeline.learning.deep_forest import grow_deep_forest
+from hingeline.functions.subtrees import MAX_BINS
 from hingeline.learning.pipelines import as_examples
-from hingeline.operators.scaling import Scaler
+from hingeline.operators.sampling import in_repeatable_order
 from hingeline.scoring.forest import ForestSize
 from hingeline.sources.tables import local_table
 from hingeline.sources.workspace import cached, scratch_path
 
-MAX_DEPTH = 30
-
-# MLlib keeps a forest in the application's memory, so it gets those that cannot exceed this.
-MAX_MLLIB_NODES = 32_768
-
-# A table is split into up to PREFERRED_PARTITIONS partitions, or more if they would be too large.
-MIN_ROWS_PER_PARTITION = 25_000
-MAX_ROWS_PER_PARTITION = 500_000
-PREFERRED_PARTITIONS = 32
-
 
 def fit_forest(points: DataFrame, size: ForestSize, seed: int = DEFAULT_SEED) -> DataFrame:
     """Grow Gini trees on bootstrap samples, trying the square root of the features at each node.
@@ -39,25 +31,11 @@ def fit_forest(points: DataFrame, size: ForestSize, seed: int = DEFAULT_SEED) ->
     times its node's bootstrap rows. It depends on the rows and the seed alone, not on how the
     rows are stored or partitioned.
     """
-    if size.trees < 1 or not 1 <= size.depth <= MAX_DEPTH:
-        raise ValueError(f"a forest needs trees, and a depth from 1 to {MAX_DEPTH}; got {size}")
-    rows = points.count()
-    if not rows:
+    size.require_growable()
+    if points.isEmpty():
         raise ValueError("cannot grow a forest on an empty training table")
-    with cached(_in_repeatable_order(points, rows, seed)) as ordered:
-        if size.trees * 2 ** (size.depth + 1) <= MAX_MLLIB_NODES:
-            return _grow_with_mllib(ordered, size, seed)
-        return grow_deep_forest(ordered, rows, size, seed)
-
-
-def fit_scaled_forest(
-    points: DataFrame, width: int, size: ForestSize, seed: int = DEFAULT_SEED
-) -> tuple[Scaler, DataFrame]:
-    """Fit a scaler and then a forest. Thresholds are given in unscaled units, ready for scoring."""
-    scaler = Scaler.fit(points, width)
-    nodes = fit_forest(scaler.transform(points), size, seed)
-    unscaled = F.col("threshold") * pick(scaler.scales, F.col("feature_no") - 1)
-    return scaler, nodes.withColumn("threshold", unscaled)
+    with cached(in_repeatable_order(points.select("x", "y"), seed)) as ordered:
+        return _grow_with_mllib(ordered, size, seed)
 
 
 def feature_importances(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -76,27 +54,6 @@ def feature_importances(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     return local_table(nodes.sparkSession, rows, "feature string, importance double, place int")
 
 
-def _in_repeatable_order(points: DataFrame, rows: int, seed: int) -> DataFrame:
-    """``(key, x, y)``, where each row's place and its random key follow from its values."""
-    partitions = max(
-        math.ceil(rows / MAX_ROWS_PER_PARTITION),
-        min(rows // MIN_ROWS_PER_PARTITION, PREFERRED_PARTITIONS),
-    )
-    # Copies of a row are dealt out in lots, as one row may make up much of the table.
-    lots = (
-        points.groupBy("x", "y")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("lot", F.expr(f"explode(sequence(1, least(copies, {partitions})))"))
-        .withColumn("place", F.xxhash64(F.lit(seed), "x", "y", "lot"))
-    )
-    return (
-        lots.repartition(partitions, "place")
-        .sortWithinPartitions("place")
-        .withColumn("copy", F.expr(f"explode(sequence(lot, copies, {partitions}))"))
-        .select(F.xxhash64("place", "copy").alias("key"), "x", "y")
-    )
-
-
 def _grow_with_mllib(points: DataFrame, size: ForestSize, seed: int) -> DataFrame:
     """Fit MLlib's forest, save it, and read its nodes from the saved Parquet table.
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hingeline.functions.hashing import fold_of
-from hingeline.learning import tuning
+from hingeline.learning import shared_passes, tuning
 from hingeline.learning.linear import Penalty, fit_linear, fit_on_all
 from hingeline.learning.packed import PackedPoints
 from hingeline.learning.per_group import fit_per_group
@@ -66,7 +66,16 @@ def test_the_svm_objective_meets_its_dual_bound(spark, odd_data, train):
     *terms, intercept = training.linear_svm_fit(spark, odd_data).collect()
     own = Linear([term.scale for term in terms], [term.coef for term in terms], intercept.coef)
     assert intercept.objective == pytest.approx(own.hinge_loss(train) + own.penalty(0.01))
-    assert 0 <= intercept.objective - fit_svm(train, 0.01)[1] < 2e-5
+    bound = fit_svm(train, 0.01)[1]
+    assert bound <= intercept.objective < 1.005 * bound
+    (shared,) = fit_linear(train.frame(spark), len(terms), "svm", [Penalty(0.01)]).models
+    assert 0 <= shared.objective - bound < 2e-5
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(shared_passes, "MAX_PASSES", 1)
+    with pytest.raises(shared_passes.ConvergenceError):
+        fit_linear(made_up_points(100).frame(spark), 4, "svm", [Penalty(0.01)])
 
 
 @pytest.mark.parametrize("rows", [6, 200])
@@ -166,12 +175,11 @@ def test_groups_too_large_for_a_task_are_fitted_in_shared_passes(spark):
         assert_is_minimum(row, points.where(groups == row.site), 0.1, 0.1)
 
 
-def test_the_shared_search_agrees_with_the_mllib_cross_validator(spark, monkeypatch):
+def test_the_shared_search_agrees_with_the_mllib_cross_validator(spark):
     points = made_up_points(800).frame(spark).withColumn("fold", fold_of("row_id")).coalesce(1)
     grid = [Penalty(10.0, 0.5), Penalty(0.1, 0.5), Penalty(1.0)]
     search, model = tuning.tune_linear(points, 4, "logistic", grid)
-    monkeypatch.setattr(tuning, "MAX_SHARED_WIDTH", 3)
-    mllib_search, mllib_model = tuning.tune_linear(points, 4, "logistic", grid)
+    mllib_search, mllib_model = tuning.tune_linear(points, 4, "logistic", grid, solver="mllib")
     assert search.cv_roc == pytest.approx(mllib_search.cv_roc, abs=1e-4)
     assert (search.cv_roc[0], search.best) == (0.5, mllib_search.best)
     for field in ("scales", "coefs", "intercept"):

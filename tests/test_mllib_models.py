@@ -10,11 +10,15 @@ from hingeline.learning.estimator import KernelSVM, KernelSVMModel
 from hingeline.learning.pipelines import predict, scaled_pipeline, training_examples
 from hingeline.plans import mllib
 from hingeline.plans.inputs import read_both
+from hingeline.plans.training import best_model_refit, grid_search_cv
+from hingeline.sources.tables import read_table, table_path
 from tests.brute_force import (
     deviations,
     fit_kernel_svm,
     fit_logistic,
+    fit_svm,
     made_up_points,
+    pr_area,
     rbf,
     read_points,
     roc_area,
@@ -35,19 +39,30 @@ def test_a_saved_and_loaded_model_scores_every_test_row(spark, odd_data):
     assert (scored.prediction == (scored.score > 0)).all()
 
 
-@pytest.mark.parametrize(
-    "query", [mllib.logistic_regression, mllib.linear_svm, mllib.random_forest]
-)
-def test_each_classifier_ranks_well_in_a_session_that_observes_metrics(spark, small_data, query):
+def test_each_classifier_is_its_own_model_in_a_session_that_observes_metrics(spark, small_data):
     spark.range(1).observe(Observation(), F.count("*")).collect()
-    areas = dict(query(spark, small_data).collect())
-    assert areas["roc_area"] > 0.7
-    assert areas["pr_area"] > 0.35
+    train, test = read_points(small_data, "crime_train"), read_points(small_data, "crime_test")
+    exact_models = {
+        mllib.logistic_regression: (fit_logistic(train, 0.1, 0.1), 1e-4),
+        mllib.linear_svm: (fit_svm(train, 0.01)[0], 2e-3),
+    }
+    for query, (model, tolerance) in exact_models.items():
+        scores = model.scores(test.x)
+        expected = {"roc_area": roc_area(scores, test.y), "pr_area": pr_area(scores, test.y)}
+        assert dict(query(spark, small_data).collect()) == pytest.approx(expected, abs=tolerance)
+
+
+def test_the_forest_classifier_is_the_same_under_any_file_layout(spark, small_data, tmp_path):
+    for name in ("crime_train", "crime_test"):
+        read_table(spark, small_data, name).repartition(7).write.parquet(table_path(tmp_path, name))
+    areas = dict(mllib.random_forest(spark, small_data).collect())
+    assert areas["roc_area"] > 0.7 and areas["pr_area"] > 0.35
+    assert dict(mllib.random_forest(spark, tmp_path).collect()) == pytest.approx(areas, abs=1e-12)
 
 
 def test_fitted_and_refitted_terms_are_the_minimum(spark, small_data):
     train = read_points(small_data, "crime_train")
-    refitted = mllib.best_model_refit(spark, small_data).collect()
+    refitted = best_model_refit(spark, small_data).collect()
     fitted = mllib.scaled_model_fit(spark, small_data).collect()
     for terms, setting in ((fitted, (0.1, 0.1)), (refitted, (refitted[0].reg, refitted[0].mix))):
         exact = fit_logistic(train, *setting)
@@ -55,11 +70,13 @@ def test_fitted_and_refitted_terms_are_the_minimum(spark, small_data):
         assert [term.coef for term in terms] == pytest.approx(expected, abs=1e-3)
 
 
-def test_the_cross_validator_uses_the_repeatable_folds(spark, small_data):
+def test_the_search_covers_the_whole_grid_on_the_repeatable_folds(spark, small_data):
     train = read_points(small_data, "crime_train")
     folds = train.folds()
     splits = [(train.where(folds != fold), train.where(folds == fold)) for fold in range(5)]
-    for row in mllib.grid_search_cv(spark, small_data).collect():
+    rows = grid_search_cv(spark, small_data).collect()
+    assert len(rows) == 25
+    for row in rows:
         models = [(fit_logistic(others, row.reg, row.mix), own) for others, own in splits]
         exact = np.mean([roc_area(model.scores(own.x), own.y) for model, own in models])
         assert row.cv_roc == pytest.approx(exact, abs=1e-4)
