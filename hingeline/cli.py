@@ -1,4 +1,4 @@
-"""The command line: run a training job, ingest CSV files or run a ready-made query."""
+"""The command line: train a model, score or ingest files, or run a ready-made query."""
 
 from __future__ import annotations
 
@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from hingeline.functions.kernels import KERNEL_NAMES, Kernel
 from hingeline.jobs.inputs import INPUT_FORMATS, InputOptions
 from hingeline.jobs.kernel_svm import PARQUET_INPUT, TEST_ROWS, train_and_test_kernel_svm
+from hingeline.jobs.scoring import SCORING_FORMATS, score_files
 from hingeline.jobs.tuned_classifiers import (
     tune_linear_svm,
     tune_logistic_regression,
     tune_random_forest,
 )
 from hingeline.learning.kernel_svm import SvmRun
+from hingeline.learning.tuning import SOLVERS
 from hingeline.operators.sampling import DrawSchedule
 from hingeline.plans import (
     evaluation,
@@ -90,16 +92,30 @@ def _parser() -> argparse.ArgumentParser:
         command = add_command(name, f"tune, save and test a {name.replace('-', ' ')}", _tune)
         _add_inputs(command, InputOptions())
         command.add_argument("model", help="new folder for the refitted model")
+        if TUNING_JOBS[name] is not tune_random_forest:
+            command.add_argument(
+                "--solver", choices=SOLVERS, default=SOLVERS[0], help="mllib suits many features"
+            )
 
     command = add_command("kernel-svm", "train and test a kernel SVM", _train_kernel_svm)
     _add_inputs(command, PARQUET_INPUT)
     _add_kernel_svm_settings(command)
 
+    command = add_command("score", "score new files with a saved model", _score)
+    command.add_argument("model", help="folder that a training job saved")
+    command.add_argument("input", help="file or folder to score")
+    command.add_argument("scores", help="new folder for the scored table")
+    command.add_argument("--format", choices=SCORING_FORMATS, default=SCORING_FORMATS[0])
+    command.add_argument("--id-col", default=InputOptions().id_col, help="default: %(default)s")
+    command.add_argument("--rejects", help="new folder for the unusable lines")
+
     command = add_command("ingest", "turn CSV files into typed tables and a quarantine", _ingest)
     command.add_argument("train", help="training file or folder")
     command.add_argument("test", help="test file or folder")
     command.add_argument("tables", help="folder for the tables")
     command.add_argument("--load", default="initial", help="name of this set of files")
+    command.add_argument("--format", choices=INPUT_FORMATS[:2], default=INPUT_FORMATS[0])
+    command.add_argument("--features", nargs="+", help="with --format csv, the columns to take")
 
     command = add_command("query", "run a ready-made query over a data folder", _query)
     queries = ready_made_queries()
@@ -121,6 +137,7 @@ def _add_inputs(command: argparse.ArgumentParser, defaults: InputOptions) -> Non
     command.add_argument("--label-col", default=defaults.label_col, help="default: %(default)s")
     command.add_argument("--id-col", default=defaults.id_col, help="generated if it is absent")
     command.add_argument("--rejects", help="new folder for the unusable rows")
+    command.add_argument("--features", nargs="+", help="default: all other columns")
 
 
 def _add_kernel_svm_settings(command: argparse.ArgumentParser) -> None:
@@ -138,12 +155,18 @@ def _add_kernel_svm_settings(command: argparse.ArgumentParser) -> None:
 
 
 def _input_options(args: argparse.Namespace) -> InputOptions:
-    return InputOptions(args.format, args.label_col, args.id_col, args.rejects)
+    return InputOptions(args.format, args.label_col, args.id_col, args.rejects, args.features)
 
 
 def _tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = TUNING_JOBS[args.command]
-    return job(spark, args.train, args.test, args.model, options=_input_options(args))
+    solver = {"solver": args.solver} if "solver" in args else {}
+    return job(spark, args.train, args.test, args.model, options=_input_options(args), **solver)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    paths = args.model, args.input, args.scores
+    return score_files(spark, *paths, args.format, args.id_col, args.rejects)
 
 
 def _train_kernel_svm(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -160,7 +183,10 @@ def _train_kernel_svm(spark: SparkSession, args: argparse.Namespace) -> DataFram
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    ingested = ingest_csv(spark, {"train": args.train, "test": args.test}, args.tables, args.load)
+    sources = {"train": args.train, "test": args.test}
+    options = InputOptions(args.format, features=args.features)
+    line_format = options.line_format(spark, args.train, args.test)
+    ingested = ingest_csv(spark, sources, args.tables, args.load, line_format)
     rows = [(name, paths.table_path, paths.quarantine_path) for name, paths in ingested.items()]
     return local_table(spark, rows, "dataset string, table_path string, quarantine_path string")
 

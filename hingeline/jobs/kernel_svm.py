@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeline.jobs.inputs import InputOptions, read_datasets
-from hingeline.learning.kernel_svm import SvmRun, train_kernel_svms
+from hingeline.jobs.scoring import save_feature_names
+from hingeline.learning.kernel_svm import SvmRun, train_on_draws
 from hingeline.operators.features import LABEL
 from hingeline.operators.metrics import error_report
-from hingeline.operators.sampling import DrawSchedule, head
+from hingeline.operators.sampling import DrawSchedule, draw_rows, head
 from hingeline.sources.files import require_unused
+from hingeline.sources.workspace import cached
 
 TEST_ROWS = 10_000
 PARQUET_INPUT = InputOptions("parquet", LABEL)
@@ -37,12 +39,15 @@ def train_and_test_kernel_svm(
     if model_path is not None:
         require_unused(spark, model_path)
     data = read_datasets(spark, train_path, test_path, options)
-    machines = train_kernel_svms(data.train, {"svm": run}, schedule)
+    with cached(draw_rows(data.train, schedule)) as draws:
+        machines = train_on_draws(draws, {"svm": run}, schedule)
+        n_train = draws.first().population_size
     if model_path is not None:
         machines.save(model_path)
+        save_feature_names(spark, model_path, data.features)
     chosen = data.test if test_rows is None else head(data.test, test_rows)
     return error_report(machines.score(chosen.select("x", "y"))).select(
-        F.lit(data.train.count()).cast("long").alias("n_train"),
+        F.lit(n_train).cast("long").alias("n_train"),
         F.lit(machines.prototypes.count()).cast("long").alias("n_prototypes"),
         F.col("n").alias("n_scored"),
         "mean_residual",

@@ -6,6 +6,7 @@ import pytest
 
 from hingeline.cli import main
 from hingeline.jobs.inputs import InputOptions
+from hingeline.jobs.scoring import score_files
 from hingeline.jobs.tuned_classifiers import (
     tune_linear_svm,
     tune_logistic_regression,
@@ -27,13 +28,14 @@ from tests.brute_force import (
     pr_area,
     roc_area,
 )
+from tests.comparison import assert_same_rows
 
 # A third of the training lines are copies of one line.
 TRAIN = made_up_points(400).where(np.r_[0:400, [7] * 200])
 TEST = made_up_points(300, seed=1)
 
 # Deliberately corrupted lines, made up for the tests.
-BAD_LINES = ["1,2,3", "1,NaN,1,1,1,0", "1,1,1,1,1,9"]
+BAD_LINES = ["1,2,3", "1,NaN,1,1,1,0", "1,1,1,1,1,9", "1,1,word,1,1,0", "row_id,b,a,c,d,Crime"]
 
 
 @pytest.fixture
@@ -93,7 +95,8 @@ def test_a_job_on_many_features(spark, tmp_path):
     points, path = made_up_points(150, width=200), str(tmp_path / "wide.csv")
     pd.DataFrame(points.x).add_prefix("f").assign(Crime=points.y > 0).to_csv(path, index=False)
     model, options = str(tmp_path / "model"), InputOptions("csv")
-    (row,) = tune_logistic_regression(spark, path, path, model, [Penalty(1.0)], options).collect()
+    report = tune_logistic_regression(spark, path, path, model, [Penalty(1.0)], options, "mllib")
+    (row,) = report.collect()
     exact = fit_logistic(points, 1.0, 0.0).scores(points.x)
     assert row.roc_area == pytest.approx(roc_area(exact, points.y), abs=1e-3)
 
@@ -115,11 +118,41 @@ def test_the_forest_job(spark, paths):
     assert rows[0].cv_roc < 0.75 < min(rows[1].cv_roc, rows[2].cv_roc)
     assert rows[0].train_roc_area > rows[0].roc_area > 0.75
     nodes = read_table(spark, paths[2], "forest_nodes")
-    assert_reports_saved_model(rows, score_forests(TEST.frame(spark), nodes))
+    scores = assert_reports_saved_model(rows, score_forests(TEST.frame(spark), nodes))
+    rescored = score_files(spark, paths[2], paths[1], f"{paths[2]}-scores").toPandas()
+    assert rescored.set_index("row_id").score[TEST.ids].to_numpy() == pytest.approx(scores)
     scales = dict(read_table(spark, paths[2], "scaler").collect())
     assert scales == pytest.approx(dict(zip("abcd", deviations(TRAIN.x))))
 
 
+def test_a_shallow_winner_is_refitted_by_the_learner_that_validated_it(spark, paths):
+    *inputs, model = paths
+    for depth in (5, 30):
+        tune_random_forest(spark, *inputs, f"{model}-{depth}", grid=[ForestSize(3, depth)])
+    shallow, deep = (read_table(spark, f"{model}-{depth}", "forest_nodes") for depth in (5, 30))
+    assert_same_rows(*(nodes.where("node_no < 31") for nodes in (shallow, deep)))
+
+
+def test_new_files_score_alike_in_any_column_order(spark, paths, tmp_path):
+    tune_logistic_regression(spark, *paths, grid=[Penalty(0.1)])
+    table = pd.DataFrame({"row_id": TEST.ids, **dict(zip("abcd", TEST.x.T))})
+    table.loc[0, "b"] = np.nan
+    new, scores, rejects = (tmp_path / name for name in ("new", "scores", "rejects"))
+    new.mkdir()
+    table[:100].to_csv(new / "1.csv", index=False)
+    table[100:][table.columns[::-1]].assign(note="x,y").to_csv(new / "2.csv", index=False)
+    table[:4].drop(columns="c").to_csv(new / "3.csv", index=False)
+    main(["score", paths[2], str(new), str(scores), "--rejects", str(rejects)])
+
+    expected = fit_logistic(TRAIN, 0.1, 0.0).scores(table[list("abcd")].to_numpy())
+    found = pd.read_parquet(scores).sort_values("row_id")
+    np.testing.assert_allclose(found.score, expected, atol=1e-4)
+    assert pd.read_parquet(rejects).reason.tolist() == ["bad_header"] * 5
+    table[table.columns[::-1]].to_parquet(f"{new}.parquet")
+    again = score_files(spark, paths[2], f"{new}.parquet", f"{scores}-2", "parquet")
+    assert_same_rows(again, spark.read.parquet(str(scores)))
+
+
 def test_the_kernel_job_on_tables_without_ids(spark, tmp_path):
     train, test, model, report = (str(tmp_path / n) for n in ("train", "test", "model", "report"))
     for path, points in ((train, TRAIN), (test, TEST)):
@@ -140,7 +173,7 @@ def test_ingesting_from_the_command_line(spark, paths, tmp_path):
         dataset: [spark.read.parquet(path).count() for path in written]
         for dataset, *written in spark.read.parquet(str(tmp_path / "report")).collect()
     }
-    assert counts == {"train": [len(TRAIN.y), 3], "test": [len(TEST.y), 3]}
+    assert counts == {"train": [len(TRAIN.y), 5], "test": [len(TEST.y), 5]}
 
 
 def test_a_ready_made_query_from_the_command_line(spark, small_data, capsys):
