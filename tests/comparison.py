@@ -24,7 +24,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     flat = [field for field in actual.schema if not pa.types.is_list(field.type)]
     flat.sort(key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in flat]
-    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    actual, expected = (_by_lists(table).sort_by(order) for table in (actual, expected))
     for name in actual.schema.names:
         got, wanted = actual[name].combine_chunks(), expected[name].combine_chunks()
         assert got.is_null() == wanted.is_null(), name
@@ -35,3 +35,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
         else:
             assert got == wanted, name
+
+
+def _by_lists(table: pa.Table) -> pa.Table:
+    """The rows in the order of their list columns, which Arrow cannot sort by."""
+    lists = [column.to_pylist() for column in table.columns if pa.types.is_list(column.type)]
+    return table.take(np.argsort([str(row) for row in zip(*lists)])) if lists else table
