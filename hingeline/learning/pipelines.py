@@ -23,13 +23,17 @@ from pyspark.sql import functions as F
 from hingeline.functions.hashing import DEFAULT_FOLDS, DEFAULT_SEED
 from hingeline.functions.losses import hinge_loss, log_loss, signed_label
 from hingeline.functions.vectors import quoted
-from hingeline.learning.linear import LinearModel, Penalty
+from hingeline.learning.linear import LinearModel, Penalty, fit_linear
 from hingeline.operators.curves import curve_areas
 from hingeline.operators.features import ID, LABEL, has_finite_features, usable_rows
 from hingeline.scoring.linear import LINEAR_MODEL_SCHEMA, score_linear
 from hingeline.sources.tables import local_table
 from hingeline.sources.workspace import cached, scratch_path
 
+# An SVM fit has stalled if this share of the rows lies within this distance of the margin.
+STALLING_SHARE = 0.02
+MARGIN_WIDTH = 0.002
+
 
 def logistic_classifier(reg: float = 0.1, mix: float = 0.1) -> LogisticRegression:
     """A logistic regression whose penalty has the strength ``reg`` and the L1 share ``mix``."""
@@ -47,7 +51,7 @@ def linear_classifier(family: str, penalty: Penalty) -> LogisticRegression | Lin
         return logistic_classifier(penalty.reg, penalty.mix)
     if family != "svm" or penalty.mix:
         raise ValueError(f"MLlib has no {family!r} model with {penalty}")
-    return svm_classifier(penalty.reg)
+    return svm_classifier(penalty.reg).setTol(1e-4)
 
 
 def forest_classifier(
@@ -88,17 +92,27 @@ def as_examples(points: DataFrame) -> DataFrame:
 
 
 def fit_one_linear(points: DataFrame, family: str, penalty: Penalty) -> tuple[LinearModel, int]:
-    """One scaled linear model, fitted by MLlib, with its objective; and the number of points."""
+    """One scaled linear model, fitted by MLlib, with its objective; and the number of points.
+
+    ``LinearSVC`` takes the mean hinge loss for smooth. Where many rows lie exactly on the margin,
+    as the copies of one row can, it is not, and the fit stalls a percent or so above the minimum.
+    Such a fit is recognised by those rows, and is done again under a smoothed loss.
+    """
     with cached(points.select("x", "y")) as rows:
         n, positives = rows.selectExpr("count(*)", "count_if(y > 0)").first()
         if not 0 < positives < n:
             raise ValueError(f"training needs both classes, got {positives} positives in {n} rows")
         stages = scaled_pipeline(None, linear_classifier(family, penalty)).getStages()
         model = linear_model_of(family, Pipeline(stages=stages).fit(as_examples(rows)))
+
+        width, margin = len(model.coefs), F.col("y") * F.col("score")
         saved = local_table(rows.sparkSession, [model.as_row(family)], LINEAR_MODEL_SCHEMA)
-        loss = (log_loss if family == "logistic" else hinge_loss)(F.col("y") * F.col("score"))
-        (mean_loss,) = score_linear(rows, saved, len(model.coefs)).agg(F.avg(loss)).first()
-    cost = penalty.regularizer(len(model.coefs)).value(np.append(model.coefs, 0.0))
+        loss = (log_loss if family == "logistic" else hinge_loss)(margin)
+        figures = F.avg(loss), F.count_if(F.abs(margin - 1) < MARGIN_WIDTH)
+        mean_loss, on_margin = score_linear(rows, saved, width).agg(*figures).first()
+        if family == "svm" and on_margin > STALLING_SHARE * n:
+            return fit_linear(rows, width, family, [penalty]).models[0], n
+    cost = penalty.regularizer(width).value(np.append(model.coefs, 0.0))
     return replace(model, objective=mean_loss + float(cost)), n
 
 
