@@ -7,6 +7,8 @@ lazy and may read these tables at any later time, so the library never deletes t
 from __future__ import annotations
 
 import logging
+import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,13 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+LOCAL_SCRATCH_VARIABLE = "HINGELINE_LOCAL_SCRATCH"
 
 logger = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder or, if it names none, its warehouse, which is shared too."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder or, if it names none, its warehouse, which is shared too.
+
+    A local session that names none may be given one by ``HINGELINE_LOCAL_SCRATCH``.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder and re.fullmatch(r"local(\[.*\])?", context.master):
+        folder = os.environ.get(LOCAL_SCRATCH_VARIABLE)
     return (folder or spark.conf.get(WAREHOUSE_SETTING)).rstrip("/")
 
 

@@ -13,18 +13,22 @@ from hingeline.sources.tables import local_table
 from hingeline.sources.workspace import shared_folder
 
 
-def session_like(setting):
+def session_like(master, setting):
     conf = {"spark.checkpoint.dir": setting, "spark.sql.warehouse.dir": "hdfs:///warehouse"}
-    return SimpleNamespace(sparkContext=SimpleNamespace(getCheckpointDir=lambda: None), conf=conf)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf=conf)
 
 
 def add_up(rows):
     return rows.groupBy("key").sum("amount").toDF("key", "amount")
 
 
-def test_scratch_tables_go_only_to_folders_that_the_session_shares():
-    assert shared_folder(session_like("hdfs:///shared/")) == "hdfs:///shared"
-    assert shared_folder(session_like(None)) == "hdfs:///warehouse"
+def test_a_cluster_keeps_scratch_tables_only_in_folders_that_it_shares(monkeypatch):
+    monkeypatch.setenv("HINGELINE_LOCAL_SCRATCH", "/own")
+    assert shared_folder(session_like("local[2]", "hdfs:///shared/")) == "hdfs:///shared"
+    assert shared_folder(session_like("local[2]", None)) == "/own"
+    for cluster in ("yarn", "local-cluster[2,1,1024]"):
+        assert shared_folder(session_like(cluster, None)) == "hdfs:///warehouse"
 
 
 def test_commits_keep_their_order_and_are_written_once(spark, tmp_path):
