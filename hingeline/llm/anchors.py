@@ -24,12 +24,13 @@ MAX_RUN_WINDOWS = 1024
 class AnchorRuns(NamedTuple):
     """Runs of consecutive windows of one text whose anchors hash to one ``key``.
 
+    A run begins at byte ``first`` of the text ``row``, and its windows cover ``length`` bytes.
     ``n_anchors`` exceeds 1 only in periodic text, where a run's own windows may be equal.
     """
 
     row: np.ndarray
     first: np.ndarray
-    n_windows: np.ndarray
+    length: np.ndarray
     key: np.ndarray
     n_anchors: np.ndarray
 
@@ -55,9 +56,9 @@ def anchor_runs(
         firsts -= offsets[rows]
 
         merged = run_offsets(rows, keys, firsts // MAX_RUN_WINDOWS)
-        heads, n_windows = merged[:-1], row_sums(np.diff(by_position), merged)
+        heads, lengths = merged[:-1], row_sums(np.diff(by_position), merged) + window - 1
         yield AnchorRuns(
-            rows[heads], firsts[heads], n_windows, keys[heads].view(np.int64), np.diff(merged)
+            rows[heads], firsts[heads], lengths, keys[heads].view(np.int64), np.diff(merged)
         )
 
 

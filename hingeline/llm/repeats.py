@@ -7,14 +7,18 @@ built in independent parts, one per anchor (see ``anchors``), since equal window
 1. Only the anchors' hashes are shuffled at first. One that occurs once holds no repeat.
 2. The *excerpts* that the windows of each remaining anchor cover are brought together, and a suffix
    array of them decides, on the bytes, which windows repeat.
-3. An anchor with too much text for one part is *crowded*. Its excerpts are counted before the
-   shuffle, and the distinct ones are searched as a corpus of their own, with longer anchors. The
-   longest anchor is the window itself, so no part grows with the corpus and nothing is skipped.
+3. An anchor with too much text for one part is *crowded*. Its equal excerpts are counted before the
+   shuffle, and the distinct ones are cut again by longer anchors. The longest anchor is the window
+   itself, so no part grows with the corpus and nothing is skipped.
+
+Parts report the windows that do *not* repeat. Each of those has one place, so a result never has
+to be handed back to the many copies of an excerpt.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hingeline.llm.anchors import GRAM, anchor_runs
+from hingeline.functions.matrices import slices
+from hingeline.llm.anchors import GRAM, AnchorRuns, anchor_runs
 from hingeline.llm.arrays import (
     offsets_of,
     pack,
@@ -43,16 +48,19 @@ from hingeline.llm.documents import (
     text_slices,
 )
 from hingeline.llm.suffix_array import shares_prefix, suffix_arrays
+from hingeline.operators.distribution import spread
 
 WINDOW_BYTES = 400
 PART_BYTES = 16 << 10
 # Suffix sorting needs about 100 bytes per byte, so it takes this much text at a time.
 SORTED_BYTES = 1 << 20
-EXCERPTS_PER_BATCH = 8192
+EXCERPTS_PER_BATCH = 16_384
+# The lengths of the anchors that are tried in turn, as shares of the window.
+ANCHOR_SHARES = (0.33, 0.75, 0.96, 1.0)
 
 RUNS = "doc_id long, first int, length int, key long, n_anchors int"
-EXCERPTS = "doc_id long, first int, key long, key_bytes long, text binary"
-COVERED = "doc_id long, start int, end int"
+EXCERPTS = "doc_id long, first int, key long, text binary, copies long"
+UNIQUE = "doc_id long, first int, end int"
 EDITS = "doc_id long, spans array<struct<start int, end int>>, kept binary"
 
 
@@ -74,12 +82,12 @@ def find_repeats(
     if window < GRAM:
         raise ValueError(f"a window has at least {GRAM} bytes")
     texts = keyed_texts(docs, id_col, text_col).withColumn("text", bytes_of("text"))
-    shortest, *longer = (max(GRAM, window * thirds // 3) for thirds in (1, 2, 3))
+    shortest, *longer = (max(GRAM, int(window * share)) for share in ANCHOR_SHARES)
     holders = _with_shared_runs(texts, window, shortest)
-    covered = _covered_stretches(holders, window, longer, part_bytes)
-    per_doc = covered.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    edited = holders.select("doc_id", "text").join(checkpoint(per_doc, "repeats"), "doc_id")
-    return map_batches(edited, _cut_out, EDITS)
+    unique = _unique_windows(holders, window, longer, part_bytes)
+    per_doc = unique.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("unique"))
+    judged = holders.join(checkpoint(per_doc, "unique-windows"), "doc_id", "left")
+    return map_batches(judged, partial(_cut_out, window=window), EDITS)
 
 
 def remove_repeats(
@@ -105,16 +113,8 @@ def _with_shared_runs(texts: DataFrame, window: int, anchor: int) -> DataFrame:
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            stretches = list(anchor_runs(*unpack(batch["text"]), window, anchor))
-            if stretches:
-                row, first, n_windows, key, n_anchors = map(np.concatenate, zip(*stretches))
-                yield {
-                    "doc_id": batch["doc_id"].take(row),
-                    "first": first,
-                    "length": n_windows + window - 1,
-                    "key": key,
-                    "n_anchors": n_anchors,
-                }
+            if runs := _runs_of(batch, window, anchor):
+                yield runs.append_column("doc_id", batch["doc_id"].take(runs["row"]))
 
     runs = checkpoint(map_batches(texts, list_runs, RUNS), "anchor-runs")
     totals = runs.groupBy("key").agg(
@@ -126,29 +126,34 @@ def _with_shared_runs(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     return checkpoint(texts.join(per_text, "doc_id"), "anchor-holders")
 
 
-def _covered_stretches(
+def _runs_of(texts: pa.RecordBatch, window: int, anchor: int) -> pa.RecordBatch:
+    stretches = anchor_runs(*unpack(texts["text"]), window, anchor)
+    return pa.record_batch(dict(zip(AnchorRuns._fields, map(np.concatenate, zip(*stretches)))))
+
+
+def _unique_windows(
     holders: DataFrame, window: int, longer_anchors: Sequence[int], part_bytes: int
 ) -> DataFrame:
-    """Stretches, which may overlap, that together cover exactly the repeated windows."""
-    found = _search(_excerpts(holders, f"run.key_bytes <= {part_bytes}"), window)
-    crowded = _excerpts(holders, f"run.key_bytes > {part_bytes}")
-    counted = crowded.groupBy("key", "key_bytes", "text").count()
-    numbered = counted.withColumn("doc_id", F.monotonically_increasing_id())
-    distinct = checkpoint(numbered, "crowded-excerpts")
-    if distinct.isEmpty():
-        return found
-
-    if longer_anchors:
-        anchor, *rest = longer_anchors
-        inner_holders = _with_shared_runs(distinct.select("doc_id", "text"), window, anchor)
-        inner = _covered_stretches(inner_holders, window, rest, part_bytes)
-    else:
-        inner = _search(distinct.withColumn("first", F.lit(0)), window)
-    copies = distinct.where("count > 1").select("doc_id", F.lit(0), F.length("text"))
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    by_digest = inner.union(copies).join(distinct.select("doc_id", digest), "doc_id").drop("doc_id")
-    placed = crowded.select("doc_id", "first", digest).join(by_digest, "digest")
-    return found.union(placed.selectExpr("doc_id", "first + start", "first + end"))
+    """Of the windows in the holders' runs, the stretches ``first`` to ``end`` that occur once."""
+    parts, alone = [_excerpts(holders, f"run.key_bytes <= {part_bytes}")], []
+    crowded = _counted(_excerpts(holders, f"run.key_bytes > {part_bytes}"), "key_bytes")
+    for anchor in longer_anchors:
+        if crowded.isEmpty():
+            break
+        shorter = _counted(_cut_again(spread(crowded), window, anchor), "n_anchors")
+        totals = shorter.groupBy("key").agg(
+            F.sum(F.length("text")).alias("key_bytes"),
+            F.sum(F.col("copies") * F.col("n_anchors")).alias("occurrences"),
+        )
+        sized = checkpoint(shorter.join(checkpoint(totals, "anchor-sizes"), "key"), "excerpts")
+        alone.append(sized.where("occurrences = 1"))
+        parts.append(sized.where(f"occurrences > 1 AND key_bytes <= {part_bytes}"))
+        crowded = sized.where(f"occurrences > 1 AND key_bytes > {part_bytes}")
+
+    searched = reduce(DataFrame.union, (own.select(parts[0].columns) for own in [*parts, crowded]))
+    whole = "doc_id", "first", f"first + length(text) - {window - 1}"
+    unshared = (excerpts.selectExpr(*whole) for excerpts in alone)
+    return reduce(DataFrame.union, unshared, _search(searched, window))
 
 
 def _excerpts(holders: DataFrame, condition: str) -> DataFrame:
@@ -156,22 +161,49 @@ def _excerpts(holders: DataFrame, condition: str) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            texts, rows = batch["text"].to_pylist(), pc.list_parent_indices(batch["runs"])
-            runs = pa.Table.from_struct_array(batch["runs"].flatten()).append_column("row", rows)
-            for some in runs.to_batches(EXCERPTS_PER_BATCH):
-                places = zip(*some.select(["row", "first", "length"]).to_pydict().values())
-                yield {
-                    "doc_id": batch["doc_id"].take(some["row"]),
-                    "text": [texts[row][first : first + length] for row, first, length in places],
-                    **{name: some[name] for name in ("first", "key", "key_bytes")},
-                }
+            runs = pa.RecordBatch.from_struct_array(batch["runs"].flatten())
+            yield from _cut(batch, runs.append_column("row", pc.list_parent_indices(batch["runs"])))
 
-    chosen = holders.withColumn("runs", F.expr(f"filter(runs, run -> {condition})"))
-    return map_batches(chosen.where(F.size("runs") > 0), cut, EXCERPTS)
+    chosen = holders.selectExpr(
+        "doc_id", "0 AS first", "text", "1L AS copies", f"filter(runs, run -> {condition}) AS runs"
+    )
+    return map_batches(chosen.where(F.size("runs") > 0), cut, f"{EXCERPTS}, key_bytes long")
+
+
+def _cut_again(excerpts: DataFrame, window: int, anchor: int) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in text_slices(batches):
+            yield from _cut(batch, _runs_of(batch, window, anchor))
+
+    return map_batches(excerpts, cut, f"{EXCERPTS}, n_anchors int")
+
+
+def _cut(texts: pa.RecordBatch, runs: pa.RecordBatch) -> Iterator[Columns]:
+    """The excerpts that ``runs`` name, with those that are equal within a batch counted as one."""
+    whole = texts["text"].to_pylist()
+    for some in (runs[rows] for rows in slices(len(runs), EXCERPTS_PER_BATCH)):
+        places = zip(*some.select(["row", "first", "length"]).to_pydict().values())
+        cut = pa.array([whole[row][first : first + length] for row, first, length in places])
+        encoded = cut.dictionary_encode()
+        copies = np.bincount(encoded.indices, texts["copies"].take(some["row"]))
+        some = some.take(np.unique(encoded.indices, return_index=True)[1])
+        yield dict(zip(some.column_names, some.columns)) | {
+            "doc_id": texts["doc_id"].take(some["row"]),
+            "first": pc.add(texts["first"].take(some["row"]), some["first"]),
+            "text": encoded.dictionary,
+            "copies": copies.astype(np.int64),
+        }
+
+
+def _counted(excerpts: DataFrame, detail: str) -> DataFrame:
+    """Each distinct excerpt once. Its place is only meaningful if it has one copy."""
+    places = (F.min(name).alias(name) for name in ("doc_id", "first", detail))
+    counted = excerpts.groupBy("key", "text").agg(*places, F.sum("copies").alias("copies"))
+    return checkpoint(counted, "distinct-excerpts")
 
 
 def _search(excerpts: DataFrame, window: int) -> DataFrame:
-    """Build a suffix array of each anchor's distinct excerpts, and report the repeated windows."""
+    """Build a suffix array of each anchor's distinct excerpts, and report the unique windows."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in _whole_keys(text_slices(batches, max_bytes=SORTED_BYTES)):
@@ -181,26 +213,27 @@ def _search(excerpts: DataFrame, window: int) -> DataFrame:
             parts = np.append(offsets[codes[run_offsets(batch["key"].to_numpy())[:-1]]], len(data))
             suffixes = suffix_arrays(data, parts)
 
-            # A position weighs as many copies as its excerpt has, or 0 if no window fits there.
+            # A position weighs 2 if its excerpt has copies, else 1, and 0 if no window fits.
             n_windows, weights = np.diff(offsets) - window + 1, np.zeros(len(data), np.int32)
-            weights[ranges(offsets[:-1], n_windows)] = np.repeat(np.bincount(codes), n_windows)
+            copies = np.bincount(codes, batch["copies"]).clip(max=2)
+            weights[ranges(offsets[:-1], n_windows)] = np.repeat(copies, n_windows)
             equals = np.append(np.flatnonzero(~shares_prefix(data, suffixes, window)), len(data))
-            repeated = np.empty(len(data), bool)
-            repeated[suffixes] = np.repeat(row_sums(weights[suffixes], equals) > 1, np.diff(equals))
+            unique = np.empty(len(data), bool)
+            unique[suffixes] = np.repeat(row_sums(weights[suffixes], equals) == 1, np.diff(equals))
 
-            starts, ends, per_excerpt = _marked_runs(repeated & (weights > 0), offsets)
+            starts, ends, per_excerpt = _marked_runs(unique & (weights > 0), offsets)
             counts = np.diff(per_excerpt)[codes]
             found, rows = ranges(per_excerpt[codes], counts), row_numbers(offsets_of(counts))
             first = batch["first"].to_numpy()[rows]
             yield {
                 "doc_id": batch["doc_id"].take(rows),
-                "start": first + starts[found],
-                "end": first + ends[found] + window - 1,
+                "first": first + starts[found],
+                "end": first + ends[found],
             }
 
     # Parts of like size take equally many steps, so they are sorted next to each other.
     gathered = excerpts.repartition("key").sortWithinPartitions("key_bytes", "key")
-    return map_batches(gathered, search, COVERED)
+    return map_batches(gathered, search, UNIQUE)
 
 
 def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,22 +249,35 @@ def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _cut_out(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
+    """The windows of a text's ``runs`` repeat, but for the ``unique`` ones. Remove them."""
     for batch in text_slices(batches):
         data, offsets = unpack(batch["text"])
-        covered = batch["spans"].flatten()
-        text_starts = offsets[pc.list_parent_indices(batch["spans"]).to_numpy()]
-        depth_change = np.zeros(len(data) + 1, np.int32)
-        for bound, change in (("start", 1), ("end", -1)):
-            np.add.at(depth_change, text_starts + covered.field(bound).to_numpy(), change)
-        removed = np.cumsum(depth_change[:-1], dtype=np.int32) > 0
+        runs, unique = (pc.list_parent_indices(batch[name]) for name in ("runs", "unique"))
+        firsts, lengths, *_ = batch["runs"].flatten().flatten()
+        firsts = offsets[runs] + firsts
+        repeated = _marks(firsts, firsts + lengths - window + 1, len(data))
+        bounds = (offsets[unique] + bound for bound in batch["unique"].flatten().flatten())
+        repeated &= ~_marks(*bounds, len(data))
+
+        firsts, ends, _ = _marked_runs(repeated, offsets[[0, -1]])
+        removed = _marks(firsts, ends + window - 1, len(data))
         starts, ends, per_text = _marked_runs(removed, offsets)
         spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-        yield {
+        edits = {
             "doc_id": batch["doc_id"],
             "spans": pack_lists(spans, per_text),
             "kept": pack(data[~removed], offsets - offsets_of(ends - starts)[per_text]),
         }
+        yield pa.record_batch(edits).filter(np.diff(per_text) > 0)
+
+
+def _marks(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Whether each position lies in any of the stretches, which may overlap."""
+    depth_change = np.zeros(length + 1, np.int32)
+    np.add.at(depth_change, starts, 1)
+    np.add.at(depth_change, ends, -1)
+    return np.cumsum(depth_change[:-1], dtype=np.int32) > 0
 
 
 def _marked_runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
