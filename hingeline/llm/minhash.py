@@ -59,6 +59,7 @@ from hingeline.operators.distribution import TileSide, lookup_side, tiles
 
 WORD_BYTES = ~byte_set(b" \t\n\v\f\r")
 TILE_DOCS = 64
+MAX_COMMON_SHINGLES = 100_000
 
 
 @dataclass(frozen=True)
@@ -218,29 +219,50 @@ def _with_strays(stars: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _rare_shingles(members: DataFrame, texts: DataFrame, scheme: MinMaxHash) -> DataFrame:
-    """Buckets, one per shingle, such that linked members of different components share one.
+    """Buckets such that linked members of one star and of different components share one.
 
-    Order all shingles by rarity. Linked sets miss at most ``100 - min_percent`` percent of each
-    other, so the first shingle that they share lies within that part of both. Shingles that only
-    one component has come first and can join nothing, so a set with enough of them drops out.
+    Put all shingles in one order. Linked sets miss at most ``100 - min_percent`` percent of each
+    other, so the first shingle that they share lies within that prefix of both. The order is by
+    rarity: shingles that only one component has come first and can join nothing, so a set with
+    enough of them drops out. The leaders' shingles, which are what crowds a star, come last without
+    being counted, and the members whose prefix reaches them share one bucket per star.
     """
+    common = texts.sparkSession.sparkContext.broadcast(_leader_shingles(members, texts, scheme))
 
-    def as_lists(some: pa.Array) -> pa.Array:
-        return pack_lists(*scheme.shingle_sets(some))
+    def split(some: pa.Array) -> Columns:
+        shingles, offsets = scheme.shingle_sets(some)
+        others = np.flatnonzero(~np.isin(shingles, common.value))
+        others = pack_lists(shingles[others], np.searchsorted(others, offsets))
+        return {"size": np.diff(offsets), "others": others}
 
     docs = members.select("id", "component").distinct().join(texts, "id")
-    sets = docs.withColumn("set", text_function(as_lists, "array<long>")("text")).drop("text")
-    shingles = checkpoint(sets, "shingle-sets").selectExpr(
-        "id", "component", "bigint(size(set)) AS size", "explode(set) AS bucket"
+    sets = docs.withColumn("set", text_function(split, "size long, others array<long>")("text"))
+    sets = checkpoint(sets.select("id", "component", "set.*"), "shingle-sets")
+    # How many of its other shingles, from the last in order, a set needs to reach its prefix.
+    sets = sets.withColumn(
+        "needed", F.expr(f"ceil(size * {scheme.min_percent} / 100) - (size - size(others))")
     )
+    shingles = sets.select("id", "component", "needed", F.explode("others").alias("bucket"))
     uses = shingles.groupBy("bucket").agg(
         F.count("*").alias("uses"), (F.min("component") < F.max("component")).alias("joins")
     )
     joining = shingles.join(checkpoint(uses.where("joins"), "joining-shingles"), "bucket")
     from_last = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("uses"), "bucket"))
-    in_prefix = 100 * from_last.cast("long") >= scheme.min_percent * F.col("size")
-    prefixes = joining.withColumn("in_prefix", in_prefix).where("in_prefix")
-    return checkpoint(prefixes.select("id", "bucket"), "prefixes")
+    rare = joining.withColumn("from_last", from_last).where("from_last >= needed")
+    mostly_common = members.join(sets.where("needed <= 0"), "id", "semi").select("id", "leader")
+    return checkpoint(rare.select("id", "bucket").union(mostly_common), "prefixes")
+
+
+def _leader_shingles(members: DataFrame, texts: DataFrame, scheme: MinMaxHash) -> np.ndarray:
+    """A bounded number of the largest stars' leaders' shingles. Any choice gives the same links."""
+
+    def as_lists(some: pa.Array) -> pa.Array:
+        return pack_lists(*scheme.shingle_sets(some))
+
+    leaders = members.groupBy(F.col("leader").alias("id")).count().join(texts, "id")
+    shingles = leaders.withColumn("own", F.explode(text_function(as_lists, "array<long>")("text")))
+    largest_first = shingles.select("count", "own").orderBy(F.desc("count"), "own")
+    return largest_first.limit(MAX_COMMON_SHINGLES).toArrow()["own"].to_numpy()
 
 
 def _stray_links(
