@@ -128,19 +128,20 @@ def embedding_duplicates(
         found.select("id", "n_links")
         .union(weighted.join(totals, "core").selectExpr("id", "total - copies"))
         .union(index.where("copies > 1").selectExpr("id", "copies - 1"))
-        .groupBy(F.col("id").alias("component_id"))
+        .groupBy(F.col("id").alias("owner"))
         .agg(F.sum("n_links").alias("n_links"))
     )
     components = connected_components(found.select("id", "root").union(cores))
+    linked = relabel(n_links.withColumn("component_id", F.col("owner")), "component_id", components)
 
     owners = index.where("copies > 1").select("vector", F.col("id").alias("owner"))
     copies = usable.join(owners, "vector").select("id", "owner")
-    ids = vectors.selectExpr("id AS vec_id", "id AS component_id")
-    linked = relabel(ids, "component_id", copies).join(
-        checkpoint(n_links, "link-counts"), "component_id", "left"
-    )
-    return relabel(linked, "component_id", components).selectExpr(
-        "vec_id", "coalesce(n_links, 0) AS n_links", "component_id", "vec_id = component_id AS kept"
+    return (
+        relabel(vectors.selectExpr("id AS vec_id", "id AS owner"), "owner", copies)
+        .join(checkpoint(linked, "linked-vectors"), "owner", "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)), F.coalesce("component_id", "vec_id"))
+        .toDF("vec_id", "n_links", "component_id")
+        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
 
 
