@@ -89,7 +89,7 @@ def learn_secrets(
 ) -> SecretTagger:
     """Fit a tagger for a corpus without labels, on ``n_examples`` from ``secret_examples``.
 
-    At most that many short passages reach the driver. An empty table gives a tagger that has seen
+    At most that many short passages are collected. An empty table gives a tagger that has seen
     generated values only.
     """
     passages = sample_passages(docs, n_examples, text_col)

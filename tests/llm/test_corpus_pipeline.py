@@ -1,5 +1,7 @@
 """The pipeline stage by stage, and every report on an empty table."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -52,6 +54,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_id
     assert all(piece.ids == ids_of(piece, ids_by_doc).tobytes() for piece in pieces)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("exact_dedup", [2, 4]),
+        ("minhash_near_dedup", [1, 2, 3]),
+        ("secret_scan", [1, 2, 3, 3, 4, None, None]),
+        ("packing", [1, 2, 3, 4]),
+    ],
+)
+def test_each_stage_takes_nulls_and_repeats_on_its_own(spark, tmp_path, name, kept_ids):
+    texts = [(1, None), (2, ""), (3, "same"), (3, "same"), (4, "same"), (None, "own"), (None, None)]
+    data = write_documents(tmp_path, [(*row, None) for row in texts])
+    docs = read_table(spark, data, "documents")
+    rows = dict(corpus_pipeline.STAGES)[name](spark, docs, data).collect()
+    assert Counter(row.doc_id for row in rows) == Counter(kept_ids)
+    assert name == "packing" or set(rows) <= set(docs.collect())
+
+
 @pytest.mark.parametrize("report", [corpus_pipeline.run, *REPORTS])
 def test_an_empty_table_gives_no_rows(spark, tmp_path, report):
     assert report(spark, write_documents(tmp_path, [])).collect() == []
