@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 
 from hingeline.llm.arrays import concatenate_rows, unpack
-from hingeline.llm.documents import text_function, text_of
+from hingeline.llm.documents import Columns, text_function, text_of
 from hingeline.llm.tokenizer import TOKEN_ID, ChunkMemory, read_vocabulary
 
 # The split pattern of the public byte-level vocabularies: contractions, words, numbers, other
@@ -34,7 +34,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class BytePairCodec:
     """Encodes and decodes by ``ranks``, in which a token's rank is also its id.
 
-    There are no special tokens: their strings are ordinary text.
+    There are no special tokens: their strings are ordinary text. The split ``pattern`` has no
+    capturing groups.
     """
 
     def __init__(
@@ -52,41 +53,47 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of each whole text, match by match; none for a null or empty text."""
-        shared, pattern = self._ranks, self._pattern
-
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            ranks, state = shared.value
-            find_matches = regex.compile(pattern).findall
-
-            def encode_one(chunk: str) -> bytes:
-                ids = []
-                for match in find_matches(chunk):
-                    ids += merge_pairs(match.encode(), ranks)
-                return struct.pack(f"<{len(ids)}I", *ids)
-
-            def encode_each(some: pa.Array) -> pa.Array:
-                strings = some.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-                return pa.array(map(encode_one, strings), pa.large_binary())
-
-            if pattern != SPLIT_PATTERN:
-                return encode_each(texts)
-            return ChunkMemory.kept_in(state).encode(texts, encode_each)
-
-        return text_function(encode_texts, "binary")(text_of(text))
+        return text_function(self._encode_texts, "binary")(text_of(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that token ids stand for; none for null. An unknown id is an error."""
-        shared = self._tokens
-
-        def decode_ids(encoded: pa.Array) -> pa.Array:
-            values, offsets = unpack(encoded, TOKEN_ID)
-            tokens = shared.value.take(pa.array(values, mask=values >= len(shared.value)))
-            if tokens.null_count:
-                unknown = values[np.flatnonzero(tokens.is_null())[0]]
-                raise ValueError(f"id {unknown} is not in the vocabulary")
-            return concatenate_rows(tokens, offsets)
-
-        return text_function(decode_ids, "binary")(ids)
+        return text_function(self._decode_ids, "binary")(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, in one Python step."""
+
+        def both(texts: pa.Array) -> Columns:
+            ids = self._encode_texts(texts)
+            return {"ids": ids, "decoded": self._decode_ids(ids)}
+
+        return text_function(both, "ids binary, decoded binary")(text_of(text))
+
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        ranks, state = self._ranks.value
+        find_matches = regex.compile(self._pattern).findall
+
+        def encode_one(chunk: str) -> bytes:
+            ids = []
+            for match in find_matches(chunk):
+                ids += merge_pairs(match.encode(), ranks)
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        def encode_each(some: pa.Array) -> pa.Array:
+            strings = some.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+            return pa.array(map(encode_one, strings), pa.large_binary())
+
+        if self._pattern != SPLIT_PATTERN:
+            return encode_each(texts)
+        return ChunkMemory.kept_in(state).encode(texts, encode_each)
+
+    def _decode_ids(self, encoded: pa.Array) -> pa.Array:
+        values, offsets = unpack(encoded, TOKEN_ID)
+        vocabulary = self._tokens.value
+        tokens = vocabulary.take(pa.array(values, mask=values >= len(vocabulary)))
+        if tokens.null_count:
+            unknown = values[np.flatnonzero(tokens.is_null())[0]]
+            raise ValueError(f"id {unknown} is not in the vocabulary")
+        return concatenate_rows(tokens, offsets)
 
 
 def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:

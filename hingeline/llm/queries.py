@@ -125,12 +125,12 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
     codec = BytePairCodec(spark, read_ranks(vocabulary_path(RANK_FILE)))
-    encoded = _documents(spark, sf_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    both = _documents(spark, sf_dir).select("doc_id", codec.round_trip("text").alias("trip"))
+    return both.select("doc_id", "trip.*").select(
         "doc_id",
         F.expr(f"length(ids) div {TOKEN_ID.itemsize} AS n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
