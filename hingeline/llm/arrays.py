@@ -63,7 +63,9 @@ def unpack(strings: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np
 
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Values and offsets as a binary column; the inverse of :func:`unpack`."""
-    byte_offsets = offsets.astype(np.int64) * values.itemsize
+    byte_offsets = np.ascontiguousarray(offsets, np.int64)
+    if values.itemsize > 1:
+        byte_offsets = byte_offsets * values.itemsize
     buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 

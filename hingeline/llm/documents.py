@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -17,6 +17,7 @@ from hingeline.operators.distribution import lookup_side
 
 # Task code needs some tens of bytes per byte of text, so it takes this much text at a time.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
@@ -76,6 +77,7 @@ def text_function(
 
     For a struct result, ``compute`` returns its fields by name.
     """
+    _use_small_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -85,6 +87,7 @@ def text_function(
                 if isinstance(result, Mapping):
                     result = _record_batch(result, pa.schema(arrow_type)).to_struct_array()
                 yield result.cast(arrow_type)
+        _release_memory()
 
     # Otherwise the optimiser may copy the call into every filter and field that reads its result.
     return F.arrow_udf(over_slices, result_type).asNondeterministic()
@@ -94,14 +97,31 @@ def map_batches(
     df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for task code that yields lists, NumPy arrays or Arrow arrays by name."""
+    _use_small_batches(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(columns, arrow_schema) for columns in compute(batches))
+        yield from (_record_batch(columns, arrow_schema) for columns in compute(batches))
+        _release_memory()
 
     return df.mapInArrow(over_partition, schema)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few slices at a time, unless the session sets a size of its own.
+
+    Spark's default of 64 MB is held several times over, outside the heap, by every running task.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep what the task has freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hingeline.llm.arrays import offsets_of, row_numbers, substrings
+from hingeline.llm.arrays import offsets_of, pack, row_numbers
 from hingeline.llm.differencing import fill_windows
 from hingeline.llm.documents import keyed_texts, text_of, text_slices
 from hingeline.llm.tokenizer import TOKEN_ID, Encoder, with_end_id
@@ -63,12 +63,13 @@ def pack_documents(
         rows, starts, lengths = np.array(list(itertools.chain.from_iterable(windows))).T
         bounds = offsets_of(list(map(len, windows)))
         numbers, before = row_numbers(bounds), offsets_of(lengths)
+        pieces = [ids[first : first + n] for first, n in zip(offsets[rows] + starts, lengths)]
         return pa.table(
             {
                 "doc_id": pool["doc_id"].take(rows),
                 "start": starts,
                 "length": lengths,
-                "ids": substrings(ids, offsets[rows] + starts, lengths).cast(pa.binary()),
+                "ids": pack(np.concatenate(pieces), before).cast(pa.binary()),
                 "doc_tokens": np.diff(offsets)[rows],
                 "sequence_id": numbers * n_pools + pool["pool"][0].as_py(),
                 "offset": before[:-1] - before[bounds[numbers]],

@@ -23,7 +23,8 @@ from hingeline.llm.words import string_hashes
 TOKEN_ID = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_VOCABULARY_BYTES = 64 << 20
-REMEMBERED_BYTES = 64 << 20
+# About 56 MB in each worker.
+REMEMBERED_CHUNKS = 1_000_000
 CHUNKS_PER_STRING = 256
 STRINGS_PER_CALL = 16
 
@@ -89,16 +90,16 @@ def with_end_id(ids: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ChunkMemory:
-    """The ids of the chunks that a worker has met, in flat arrays under a table of hash slots.
+    """The ids of the chunks that a worker has met, in fixed buffers under a table of hash slots.
 
     A slot names the latest chunk that hashed to it, and a hit is confirmed on the bytes. When the
     memory is full its later half goes, since frequent chunks are met early.
     """
 
-    def __init__(self, max_bytes: int = REMEMBERED_BYTES) -> None:
-        self._max_bytes = max_bytes
-        self._slots = np.zeros(max(max_bytes // 8, 1), np.int32)
-        self._chunks = self._ids = pa.array([b""], pa.large_binary())
+    def __init__(self, max_chunks: int = REMEMBERED_CHUNKS) -> None:
+        self._slots = np.zeros(4 * max_chunks, np.int32)
+        self._chunks, self._ids = _Shelf(max_chunks, 12), _Shelf(max_chunks, 20)
+        self._count = 1
 
     @classmethod
     def kept_in(cls, worker_state: dict) -> ChunkMemory:
@@ -112,24 +113,47 @@ class ChunkMemory:
         data, offsets = unpack(texts)
         cuts = chunk_offsets(data, offsets)
         chunks = pack(data, cuts).dictionary_encode()
-        entries = self._entries(chunks.dictionary, encode_new)
-        in_order = self._ids.take(entries).take(chunks.indices)
-        while self._chunks.nbytes + self._ids.nbytes > self._max_bytes and len(self._ids) > 1:
-            half = slice(len(self._ids) // 2)
-            self._chunks, self._ids = self._chunks[half], self._ids[half]
+        in_order = self._ids_of(chunks.dictionary, encode_new).take(chunks.indices)
         return concatenate_rows(in_order, np.searchsorted(cuts, offsets))
 
-    def _entries(self, distinct: pa.Array, encode_new: Encoder) -> np.ndarray:
+    def _ids_of(self, distinct: pa.Array, encode_new: Encoder) -> pa.Array:
         slots = string_hashes(distinct) % np.uint64(len(self._slots))
-        entries = self._slots[slots].clip(max=len(self._ids) - 1)
-        new = np.flatnonzero(pc.not_equal(self._chunks.take(entries), distinct))
-        self._slots[slots[new]] = entries[new] = len(self._ids) + np.arange(len(new))
-        unknown = distinct.take(new)
-        self._ids, self._chunks = (
-            pa.concat_arrays([self._ids, encode_new(unknown).cast(pa.large_binary())]),
-            pa.concat_arrays([self._chunks, unknown]),
-        )
-        return entries
+        entries = self._slots[slots].clip(max=self._count - 1)
+        new = np.flatnonzero(pc.not_equal(self._chunks.first(self._count).take(entries), distinct))
+        new_chunks = distinct.take(new)
+        new_ids = encode_new(new_chunks).cast(pa.large_binary())
+        ids = pa.concat_arrays([self._ids.first(self._count).take(entries), new_ids])
+        self._remember(slots[new], new_chunks, new_ids)
+        places = np.arange(len(distinct))
+        places[new] = len(distinct) + np.arange(len(new))
+        return ids.take(places)
+
+    def _remember(self, slots: np.ndarray, chunks: pa.Array, ids: pa.Array) -> None:
+        if self._chunks.put(self._count, chunks) and self._ids.put(self._count, ids):
+            self._slots[slots] = self._count + np.arange(len(slots))
+            self._count += len(slots)
+        else:
+            self._count = (self._count + 1) // 2
+
+
+class _Shelf:
+    """Room for a number of byte strings of a mean length. The first one is always empty."""
+
+    def __init__(self, max_strings: int, mean_bytes: int) -> None:
+        self._data = np.zeros(max_strings * mean_bytes, np.uint8)
+        self._offsets = np.zeros(max_strings + 1, np.int64)
+
+    def first(self, count: int) -> pa.Array:
+        return pack(self._data, self._offsets[: count + 1])
+
+    def put(self, place: int, strings: pa.Array) -> bool:
+        """Store strings from ``place`` on, if there is room."""
+        (data, offsets), start = unpack(strings), self._offsets[place]
+        fits = place + len(offsets) <= len(self._offsets) and start + len(data) <= len(self._data)
+        if fits:
+            self._data[start : start + len(data)] = data
+            self._offsets[place : place + len(offsets)] = start + offsets
+        return fits
 
 
 def chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -36,16 +36,16 @@ def as_ids(encoded):
 
 
 @settings(max_examples=500, deadline=None)
-@given(texts=TEXTS, max_bytes=st.sampled_from([1, 150, 10_000]))
-def test_chunks_never_split_a_match_however_small_the_memory(texts, max_bytes):
+@given(texts=TEXTS, max_chunks=st.sampled_from([1, 8, 1000]))
+def test_chunks_never_split_a_match_however_small_the_memory(texts, max_chunks):
     def marked(text):
         return "".join(f"[{match}]" for match in regex.findall(SPLIT_PATTERN, text)).encode()
 
     def mark_each(chunks):
         return pa.array([marked(chunk.decode()) for chunk in chunks.to_pylist()], pa.binary())
 
-    memory = ChunkMemory(max_bytes)
-    for some in (texts, texts[::-1], texts[1:]):
+    memory = ChunkMemory(max_chunks)
+    for some in (texts[:2], texts[2:], texts, texts[::-1]):
         found = memory.encode(pa.array(some, pa.string()), mark_each)
         assert found.to_pylist() == list(map(marked, some))
 
