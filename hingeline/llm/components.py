@@ -27,7 +27,8 @@ def connected_components(links: DataFrame, known: DataFrame | None = None) -> Da
         edges = checkpoint(edges.distinct(), "links")
         if edges.isEmpty():
             return edges if labels is None else labels
-        roots = _to_roots(edges.groupBy("node").agg(F.min("component").alias("component")))
+        parents = edges.groupBy("node").agg(F.min("component").alias("component"))
+        roots = _to_roots(checkpoint(parents, "parents"))
         if labels is not None:
             roots = checkpoint(relabel(labels, "component", roots).union(roots), "components")
         labels = roots
