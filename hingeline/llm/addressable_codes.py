@@ -120,11 +120,12 @@ def _levels(code: np.ndarray) -> Iterator[_Level]:
 
 
 def _pack_chunks(chunks: np.ndarray, width: int) -> np.ndarray:
-    packed = np.zeros(_chunk_words(len(chunks), width), WORD)
+    # ``add.at`` is ten times slower on a dtype that has been pickled, as WORD is on its way here.
+    packed = np.zeros(_chunk_words(len(chunks), width), np.uint64)
     words, shifts = _locate(np.arange(len(chunks)), width)
     np.add.at(packed, words, chunks << shifts)
     np.add.at(packed[1:], words, chunks >> (64 - shifts))
-    return packed
+    return packed.astype(WORD)
 
 
 def _chunk_words(count: int, width: int) -> int:
