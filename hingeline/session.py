@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,9 +17,39 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+NO_BYTE_LIMIT = 2**31 - 1
+NARROW_BATCH_ROWS = 10_000
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and ``spark.checkpoint.dir`` come from the cluster."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for a ``with`` block. Those that were unset are unset again."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def narrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For jobs that send only short rows to Python: bound the batches by their rows alone.
+
+    Under a limit in bytes, Spark measures the batch again after every row, which costs several
+    times as much as sending a short one.
+    """
+    limits = {BATCH_BYTES_SETTING: NO_BYTE_LIMIT, BATCH_ROWS_SETTING: NARROW_BATCH_ROWS}
+    return overridden(spark, limits)
