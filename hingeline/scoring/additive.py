@@ -35,6 +35,7 @@ class PartsLayout:
         compile: Makes a predictor from any set of whole units of one model.
         row_bytes: A SQL expression for the memory that a row takes.
         points_per_tile: More points mean fewer copies of a distributed model, but longer tasks.
+        unit_rows: The rows of the largest unit. A smaller block would mostly be empty.
     """
 
     name_col: str
@@ -43,6 +44,7 @@ class PartsLayout:
     compile: Callable[[pa.Table], Predictor]
     row_bytes: str
     points_per_tile: int
+    unit_rows: int = 1
 
 
 class AdditiveModels:
@@ -50,7 +52,8 @@ class AdditiveModels:
 
     Up to ``max_bytes``, the models are sent to every task and scoring needs no shuffle.
     Beyond that they stay distributed: blocks of rows meet blocks of units in tiles, and each
-    row's partial sums are added up.
+    row's partial sums are added up. There are no more blocks than units, so a row is shuffled at
+    most once per tree however large the trees grow.
     """
 
     def __init__(
@@ -59,7 +62,8 @@ class AdditiveModels:
         rows, size = parts.selectExpr("count(*)", f"coalesce(sum({layout.row_bytes}), 1)").first()
         self._parts = parts
         self._layout = layout
-        self._parts_per_tile = max(1, rows * min(max_bytes, MODEL_BYTES_PER_TILE) // size)
+        fitting = rows * min(max_bytes, MODEL_BYTES_PER_TILE) // size
+        self._parts_per_tile = max(layout.unit_rows, fitting)
         self._predictors: dict[object, Predictor] | None = None
         if size <= max_bytes:
             models = split_by(parts.toArrow(), layout.name_col)

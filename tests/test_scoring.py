@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from hingeline.functions.kernels import Kernel, weighted_kernel_sums
+from hingeline.operators import distribution
 from hingeline.plans.inputs import read_holdout
 from hingeline.plans.kernel_machines import dense_kernel_predict
+from hingeline.scoring import additive
 from hingeline.scoring.compression import thinned_mean_machine
 from hingeline.scoring.forest import NODE_BYTES, score_forests
 from hingeline.scoring.kernel_machines import KernelMachines
@@ -43,6 +45,22 @@ def test_distributed_trees_score_like_shipped_ones(spark, odd_data, spare_nodes)
     assert_same_rows(distributed, score_forests(points, nodes))
 
 
+def test_a_row_is_copied_at_most_once_per_tree(spark, small_data, monkeypatch):
+    copies = []
+
+    def counted_tiles(*sides_and_key):
+        rows, _ = distribution.dealt_to_tiles(*sides_and_key)
+        copies.append(rows.count())
+        return distribution.tiles(*sides_and_key)
+
+    monkeypatch.setattr(additive, "tiles", counted_tiles)
+    monkeypatch.setattr(additive, "MODEL_BYTES_PER_TILE", NODE_BYTES)
+    nodes = read_table(spark, small_data, "forest_nodes")
+    point = spark.range(1).selectExpr("array_repeat(0D, 16) AS x")
+    score_forests(point, nodes, (nodes.count() - 1) * NODE_BYTES)
+    assert 0 < copies[0] <= nodes.where("node_no = 0").count()
+
+
 @pytest.mark.parametrize("folder", ["odd_data", "medium_data"])
 def test_a_compressed_dense_machine_scores_within_the_tolerance(spark, request, folder):
     data = request.getfixturevalue(folder)
