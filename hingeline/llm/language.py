@@ -35,6 +35,7 @@ MAX_WORD_BYTES = 64
 MAX_MODEL_ROWS = 4_000_000
 
 COUNTS = "lang string, n int, feature string, count long"
+PREDICTION = "lang_pred string, score double, n_words long, n_known long"
 ASCII_LETTERS = byte_set(string.ascii_letters.encode())
 
 
@@ -48,9 +49,10 @@ def learn_languages(
     """Count the words and n-grams of all labelled documents, and return the model table.
 
     Frequencies are taken over everything. For each language and length the model holds the most
-    frequent features, at most ``max_features`` and never only some of equally frequent ones;
-    rarer words are then scored by their n-grams. Rows with a null label or without letters teach
-    nothing, repeated rows count each time, and an empty table gives an empty model.
+    frequent features, never only some of equally frequent ones: at most ``max_features``, or an
+    even share of ``MAX_MODEL_ROWS`` where there are many languages. Rarer words are then scored by
+    their n-grams. Rows with a null label or without letters teach nothing, repeated rows count
+    each time, and an empty table gives an empty model.
     """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -77,16 +79,17 @@ def learn_languages(
     words = summed(map_batches(labelled, count_words, COUNTS))
     ngrams = summed(map_batches(words, count_ngrams, COUNTS))
     short_words = words.where(F.octet_length("feature") <= MAX_WORD_BYTES)
-    return _most_frequent(short_words.union(ngrams), max_features)
+    n_lists = max(words.select("lang").distinct().count(), 1) * (longest_ngram + 1)
+    return _most_frequent(short_words.union(ngrams), min(max_features, MAX_MODEL_ROWS // n_lists))
 
 
 def identify_language(model: DataFrame, text: Column | str) -> Column:
-    """A struct of ``lang_pred``, ``score`` and ``n_words`` for each whole text.
+    """A struct of ``lang_pred``, ``score``, ``n_words`` and ``n_known`` for each whole text.
 
     ``score``, from 0 to 1, is the winner's share of the likelihood per word, less the share of a
     language that knows nothing; so an unknown script scores 0. Ties go to the language that sorts
     first. A text that is null or has no letter is ``und`` with score 0, and so is every text under
-    an empty model.
+    an empty model. ``n_known`` counts the words that needed no backing off.
     """
     table = collect_within(model, MAX_MODEL_ROWS)
     if table is None:
@@ -100,7 +103,8 @@ def identify_language(model: DataFrame, text: Column | str) -> Column:
         n_words = np.diff(words.offsets)
         # The last row stays 0: it is the language that knows nothing.
         means = np.zeros((len(languages) + 1, len(texts)))
-        for number, gains in enumerate(_word_gains(words.distinct, shared.value, len(languages))):
+        word_gains, known = _word_gains(words.distinct, shared.value, len(languages))
+        for number, gains in enumerate(word_gains):
             means[number] = np.bincount(rows, gains[words.codes], len(texts)) / n_words.clip(1)
         decided = (n_words > 0) & bool(languages)
         winners = np.where(decided, means.argmax(axis=0), len(languages))
@@ -109,24 +113,33 @@ def identify_language(model: DataFrame, text: Column | str) -> Column:
             "lang_pred": pa.array([*languages, UNDETERMINED]).take(winners),
             "score": (1 - likelihoods[-1]) / likelihoods.sum(axis=0),
             "n_words": n_words,
+            "n_known": np.bincount(rows[known[words.codes]], minlength=len(texts)),
         }
 
-    return text_function(identify, "lang_pred string, score double, n_words long")(text_of(text))
+    return text_function(identify, PREDICTION)(text_of(text))
 
 
 def keep_identified(
-    docs: DataFrame, model: DataFrame, text_col: str = "text", min_score: float = 0.3
+    docs: DataFrame,
+    model: DataFrame,
+    text_col: str = "text",
+    min_score: float = 0.3,
+    min_known_share: float = 0.5,
 ) -> DataFrame:
-    """The rows, unchanged, whose text has letters and a language that scores ``min_score``.
+    """The rows, unchanged, whose text has letters, and a clear language or mostly known words.
 
-    The default lets a text in two languages pass, but not one in an unknown script. An empty model
+    A language is clear if it scores ``min_score``. The default lets a text in two languages pass,
+    but not one in an unknown script. Close relatives, such as regional variants, divide the score
+    between them, so a text also stays if ``min_known_share`` of its words are known. An empty model
     has no grounds to reject a text with letters.
     """
     found = identify_language(model, F.col("row")[text_col])
     judged = docs.select(F.struct("*").alias("row")).withColumn("found", found)
     needed = 0.0 if model.isEmpty() else min_score
-    accepted = (F.col("found.n_words") > 0) & (F.col("found.score") >= needed)
-    return judged.where(accepted).select("row.*")
+    n_words = F.col("found.n_words")
+    clear = F.col("found.score") >= needed
+    familiar = F.col("found.n_known") >= min_known_share * n_words
+    return judged.where((n_words > 0) & (clear | familiar)).select("row.*")
 
 
 def _words(texts: pa.Array) -> Words:
@@ -209,9 +222,11 @@ def _backoff_levels(model: pa.Table, languages: list[str]) -> dict[int, pa.Table
     return {n: features.filter(pc.field("n") == n).combine_chunks() for n in lengths}
 
 
-def _word_gains(words: pa.Array, levels: dict[int, pa.Table], n_languages: int) -> np.ndarray:
-    """For each language and word, how far its log frequency lies above that of an unseen one."""
-    gains = np.zeros((n_languages, len(words)))
+def _word_gains(
+    words: pa.Array, levels: dict[int, pa.Table], n_languages: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's log frequency above an unseen one's, by language, and whether it is known."""
+    gains, known = np.zeros((n_languages, len(words))), np.zeros(len(words), bool)
     unknown = np.arange(len(words))
     for n, level in levels.items():
         features, owners = words.take(unknown), np.arange(len(unknown))
@@ -224,7 +239,9 @@ def _word_gains(words: pa.Array, levels: dict[int, pa.Table], n_languages: int)
         owners = np.repeat(owners, pc.list_value_length(found["lang_list"]).to_numpy())
         langs, values = (pc.list_flatten(column).to_numpy() for column in found.columns)
         np.add.at(gains, (langs, unknown[owners]), values / n_known[owners])
+        if n == WHOLE_WORD:
+            known = n_known > 0
         unknown = unknown[n_known == 0]
         if not len(unknown):
             break
-    return gains
+    return gains, known

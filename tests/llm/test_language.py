@@ -7,10 +7,11 @@ from collections import Counter
 import pytest
 import regex
 
+from hingeline.llm import language
 from hingeline.llm.language import identify_language, keep_identified, learn_languages
 from hingeline.llm.queries import language_predictions
 from hingeline.sources.tables import local_table, read_table
-from tests.llm.corpora import ODD_TEXTS, by_id, documents
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 LABELLED = [
     ("The cat and the dog sleep in the warm house.", "en"),
@@ -71,9 +72,12 @@ def test_known_words_come_first_and_others_back_off(spark, model):
     texts = [*ODD_TEXTS, "THE HOUSE", "in", "Katzenhaus", "dormant été", "q", "ζζ", "❤️"]
     docs = documents(spark, enumerate(texts))
     found = by_id(docs.select("doc_id", identify_language(model, "text")))
+    learned = {word for text, _ in LABELLED[:4] for word in words_of(text)}
     for number, text in enumerate(texts):
         lang, score = plain_prediction(text)
-        assert found[number][0][:2] == (lang, pytest.approx(score)), text
+        words = words_of(text)
+        n_known = sum(word in learned for word in words)
+        assert found[number][0] == (lang, pytest.approx(score), len(words), n_known), text
 
 
 def test_the_cut_off_keeps_the_most_frequent_and_the_full_totals(labelled):
@@ -91,6 +95,21 @@ def test_the_filter_rejects_only_what_it_cannot_place(spark, model):
     assert set(by_id(keep_identified(docs, model.limit(0)))) == {0, 1, 5}
 
 
+def test_close_variants_do_not_vote_each_other_out(spark):
+    variants = [(LABELLED[0][0], f"en-{region}") for region in ("AU", "CA", "GB", "IE", "US")]
+    model = learn_languages(local_table(spark, variants, "text string, lang string"))
+    docs = documents(spark, enumerate(["The dog and the cat sleep outside.", "tgdh wmrp ccnl"]))
+    assert set(by_id(keep_identified(docs, model))) == {0}
+
+
+def test_many_languages_share_the_rows_of_a_model(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_MODEL_ROWS", 600)
+    rows = [(f"{name} " * 200 + prose(name, 50), name) for name in ("qq", "ww", "xx", "yy", "jj")]
+    docs = local_table(spark, rows, "text string, lang string")
+    found = by_id(docs.select("lang", identify_language(learn_languages(docs), "text")))
+    assert all(name == prediction.lang_pred for name, (prediction,) in found.items())
+
+
 def test_held_out_documents_are_identified(spark, medium_data):
     truth = read_table(spark, medium_data, "documents").select("doc_id", "lang")
     rows = language_predictions(spark, medium_data).join(truth, "doc_id").collect()
