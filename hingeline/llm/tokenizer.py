@@ -54,11 +54,14 @@ def read_vocabulary(path: str) -> bytes:
         return file.read()
 
 
-def load_encoder(spark: SparkSession, tokenizer_path: str) -> Encoder:
+def load_encoder(
+    spark: SparkSession, tokenizer_path: str, special_as_text: bool = False
+) -> Encoder:
     """Task code that gives the ids of ``encode(text, add_special_tokens=False)`` for each text.
 
     Truncation and padding are turned off. As in the library, the string of a special token
-    within a text becomes that token.
+    within a text becomes that token. With ``special_as_text`` it is encoded like any other text, so
+    that no document can forge a control token.
     """
     tokenizer = Tokenizer.from_buffer(read_vocabulary(tokenizer_path))
     tokenizer.no_truncation()
@@ -70,6 +73,8 @@ def load_encoder(spark: SparkSession, tokenizer_path: str) -> Encoder:
         # Spark gives each core a task, so the library need not start threads of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         model, sizes, state = shared.value
+        # This switch is not part of a pickled tokenizer.
+        model.encode_special_tokens = special_as_text
         if sizes is not None:
             return ChunkMemory.kept_in(state).encode(texts, partial(_encode_joined, model, sizes))
         encodings = (model.encode(text, add_special_tokens=False) for text in texts.to_pylist())

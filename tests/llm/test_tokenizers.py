@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hingeline.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, merge_pairs, read_ranks
-from hingeline.llm.queries import RANK_FILE, byte_pair_round_trip
+from hingeline.llm.queries import RANK_FILE, TOKENIZER_FILE, byte_pair_round_trip
 from hingeline.llm.tokenizer import TOKEN_ID, ChunkMemory, load_encoder, token_ids, vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, read_texts
 
@@ -57,6 +57,16 @@ def test_encoding_by_chunks_equals_encoding_whole_texts(encoder, library_ids, te
     assert list(map(as_ids, found)) == list(map(library_ids, texts))
 
 
+def test_a_special_token_in_a_text_can_be_kept_as_text(spark):
+    path, text = vocabulary_path(TOKENIZER_FILE), "one <|endoftext|> two<|endoftext|>"
+    encoded = token_ids(load_encoder(spark, path, special_as_text=True), "text")
+    found = as_ids(*documents(spark, [(0, text)]).select(encoded).first())
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    assert found == tokenizer.encode(text, add_special_tokens=False).ids
+    assert tokenizer.token_to_id("<|endoftext|>") not in found
+
+
 def test_a_tokenizer_with_a_normaliser_gets_whole_texts(spark):
     path = vocabulary_path("word_bpe_49k.json")
     docs = documents(spark, enumerate(ODD_TEXTS))
