@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from hingeline.session import overridden
 from hingeline.sources.workspace import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -15,10 +16,5 @@ def checkpoint(df: DataFrame, purpose: str) -> DataFrame:
     Nothing reads the shuffles behind it again, so Spark is told to release them at once. A job of
     many steps then needs local disk for its largest step only.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP, "false")
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with overridden(df.sparkSession, {SHUFFLE_CLEANUP: "true"}):
         return materialize(df, purpose)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)

@@ -14,10 +14,10 @@ from pyspark.sql.types import DataType, StructType
 
 from hingeline.llm.arrays import bounded_slices
 from hingeline.operators.distribution import lookup_side
+from hingeline.session import BATCH_BYTES_SETTING
 
 # Task code needs some tens of bytes per byte of text, so it takes this much text at a time.
 SLICE_BYTES = 2 << 20
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
