@@ -14,7 +14,8 @@ from hingeline.functions.matrices import gather, slices, split_by, to_list_array
 from hingeline.operators.distribution import reduce_tasks
 
 ROWS_PER_BLOCK = 2048
-GATHERED_BYTES = 32 << 20
+# Packing holds several copies of this much at once, and a worker keeps the memory it has used.
+GATHERED_BYTES = 4 << 20
 
 
 class Block(NamedTuple):

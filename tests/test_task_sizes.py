@@ -42,3 +42,11 @@ def test_a_long_partition_of_scores_is_sorted_a_little_at_a_time(spark):
     longest, total = pieces.selectExpr("max(size(scores))", "sum(size(scores))").first()
     assert longest < 100_000
     assert total == 16 * 200_000
+
+
+def test_packing_hands_on_its_first_blocks_after_a_few_megabytes():
+    x = to_list_array(np.zeros((8192, 16)))
+    batch = pa.record_batch({"cell": np.arange(8192) % 12, "x": x, "y": np.ones(8192)})
+    batches = iter([batch] * 40)
+    next(packed._pack(batches))
+    assert len(list(batches)) >= 35
