@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.functions.matrices import gather, slices, split_by, to_list_array, to_matrix
-from hingeline.operators.distribution import reduce_tasks
+from hingeline.operators.distribution import bounded_partitions, reduce_tasks
 
 ROWS_PER_BLOCK = 2048
 # Packing holds several copies of this much at once, and a worker keeps the memory it has used.
@@ -42,7 +42,7 @@ class PackedPoints:
 
     def __init__(self, points: DataFrame, cell: Column | None = None) -> None:
         cell = F.lit(0) if cell is None else cell
-        rows = points.select(cell.cast("long").alias("cell"), "x", "y")
+        rows = bounded_partitions(points.select(cell.cast("long").alias("cell"), "x", "y"))
         self._blocks = rows.mapInArrow(_pack, "cell long, x binary, y binary")
 
     def __enter__(self) -> PackedPoints:

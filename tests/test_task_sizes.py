@@ -50,3 +50,16 @@ def test_packing_hands_on_its_first_blocks_after_a_few_megabytes():
     batches = iter([batch] * 40)
     next(packed._pack(batches))
     assert len(list(batches)) >= 35
+
+
+def test_a_long_partition_is_packed_in_several(spark, monkeypatch):
+    monkeypatch.setattr(distribution, "MAX_CACHED_ROWS", 100)
+    with packed.PackedPoints(made_up_points(750).frame(spark).coalesce(1)) as points:
+        sizes = partition_sizes(points.scores(lambda block: block.x))
+    assert sum(sizes) == 750
+    assert max(sizes) <= 100
+
+
+def test_short_partitions_are_not_shuffled(spark):
+    for rows in (spark.range(0), spark.range(1000)):
+        assert distribution.bounded_partitions(rows) is rows
