@@ -63,3 +63,20 @@ def test_a_long_partition_is_packed_in_several(spark, monkeypatch):
 def test_short_partitions_are_not_shuffled(spark):
     for rows in (spark.range(0), spark.range(1000)):
         assert distribution.bounded_partitions(rows) is rows
+
+
+def test_more_scores_are_counted_by_more_tasks(spark, monkeypatch):
+    tasks, areas_of_ranges = [], candidates._areas_of_ranges
+
+    def watched(ranges):
+        tasks.append(ranges.rdd.getNumPartitions())
+        return areas_of_ranges(ranges)
+
+    monkeypatch.setattr(candidates, "_areas_of_ranges", watched)
+    monkeypatch.setattr(candidates, "SCORES_PER_RANGE", 25)
+    points = made_up_points(500)
+    areas = candidates.candidate_roc_areas(
+        points.frame(spark).selectExpr("0 AS fold", "y", "x AS scores"), "fold", 25
+    )
+    assert areas[0].roc_areas == pytest.approx([roc_area(own, points.y) for own in points.x.T])
+    assert tasks[0] >= 20
