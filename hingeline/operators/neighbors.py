@@ -101,11 +101,15 @@ def nearest_neighbors(
 def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
     """Of any number of copies of a point, only those with the ``k`` lowest ids can be chosen.
 
-    Copies are recognised by 128 bits of hash, as Spark sorts arrays many times more slowly.
+    Copies are recognised by 128 bits of hash, as Spark sorts arrays many times more slowly. The
+    hashes are counted first, so that only the points with too many copies are shuffled and sorted.
     """
     fingerprint = {"_high": F.xxhash64(F.lit(0), "x"), "_low": F.xxhash64(F.lit(1), "x")}
-    firsts = top_per_group(points.withColumns(fingerprint), list(fingerprint), ["point_id"], k)
-    return firsts.select(*points.columns)
+    marked = points.withColumns(fingerprint)
+    crowded = lookup_side(marked.groupBy("_high").count().where(F.col("count") > k).drop("count"))
+    copies, others = (marked.join(crowded, "_high", how) for how in ("left_semi", "left_anti"))
+    firsts = top_per_group(copies, list(fingerprint), ["point_id"], k)
+    return others.select(*points.columns).union(firsts.select(*points.columns))
 
 
 def _cut_into_cells(points: DataFrame, points_per_cell: int, max_cells: int) -> SplitTree:

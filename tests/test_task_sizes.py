@@ -80,3 +80,18 @@ def test_more_scores_are_counted_by_more_tasks(spark, monkeypatch):
     )
     assert areas[0].roc_areas == pytest.approx([roc_area(own, points.y) for own in points.x.T])
     assert tasks[0] >= 20
+
+
+def test_only_points_with_surplus_copies_are_sorted(spark, monkeypatch):
+    points, ranked = made_up_points(300), []
+    points.x[::10] = points.x[0]
+
+    def watched(rows, *arguments):
+        ranked.append(rows.count())
+        return top_per_group(rows, *arguments)
+
+    monkeypatch.setattr(neighbors, "top_per_group", watched)
+    frame = points.frame(spark).selectExpr("row_id AS point_id", "x")
+    kept = sorted(row.point_id for row in neighbors._without_surplus_copies(frame, 3).collect())
+    assert kept == np.delete(points.ids, slice(30, None, 10)).tolist()
+    assert ranked == [30]
