@@ -95,3 +95,13 @@ def test_only_points_with_surplus_copies_are_sorted(spark, monkeypatch):
     kept = sorted(row.point_id for row in neighbors._without_surplus_copies(frame, 3).collect())
     assert kept == np.delete(points.ids, slice(30, None, 10)).tolist()
     assert ranked == [30]
+
+
+def test_the_scores_of_forest_sizes_are_cached_in_short_partitions(spark, cached_sizes):
+    points = made_up_points(750)
+    leaves = [("stump", 1, number, None, None, None, None, number / 4) for number in (1, 2)]
+    columns = zip(("stump", 1, 0, 1, 3.0, 1, 2, 0.4), *leaves)
+    nodes = spark.createDataFrame(pa.table(dict(zip(forest.NODE_COLUMNS, columns))))
+    report = forest.size_report(points.frame(spark).coalesce(1), nodes, [forest.ForestSize(1, 1)])
+    assert report.first().roc_area == pytest.approx(roc_area(1.0 * (points.x[:, 0] > 3), points.y))
+    assert max(cached_sizes) <= 100
