@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hingeline.functions.losses import SCORE_DECIMALS, predicted_class, sigmoid
 from hingeline.functions.matrices import to_decimals
 from hingeline.operators.candidates import CandidateAreas, candidate_roc_areas, candidate_scores
-from hingeline.operators.distribution import with_each
+from hingeline.operators.distribution import bounded_partitions, with_each
 from hingeline.sources.tables import local_table
 
 LINEAR_MODEL_SCHEMA = (
@@ -93,6 +93,7 @@ def _ablated_areas(points: DataFrame, models: Sequence[Row]) -> np.ndarray:
     # Leaving out a term that is zero anyway gives the same variant, which is scored just once.
     distinct, origin = np.unique(np.vstack(variants), axis=0, return_inverse=True)
     weights, intercepts = distinct[:, :-1].copy(), distinct[:, -1]
+    points = bounded_partitions(points.select("x", "y"), weight=len(models))
     scored = candidate_scores(
         points.withColumn("part", F.lit(0)),
         "part",

@@ -105,3 +105,11 @@ def test_the_scores_of_forest_sizes_are_cached_in_short_partitions(spark, cached
     report = forest.size_report(points.frame(spark).coalesce(1), nodes, [forest.ForestSize(1, 1)])
     assert report.first().roc_area == pytest.approx(roc_area(1.0 * (points.x[:, 0] > 3), points.y))
     assert max(cached_sizes) <= 100
+
+
+def test_ablated_scores_are_cached_in_short_partitions(spark, cached_sizes):
+    points, model = made_up_points(750), ("first", "svm", 0.0, [1.0] * 4, [1.0, 0.0, 0.0, 0.0])
+    models = local_table(spark, [model], linear.LINEAR_MODEL_SCHEMA)
+    report = linear.ablation_report(points.frame(spark).coalesce(1), models, "abcd")
+    assert report.first()[2:] == pytest.approx((roc_area(points.x[:, 0], points.y), 0.5))
+    assert max(cached_sizes) <= 100
