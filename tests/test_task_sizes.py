@@ -113,3 +113,10 @@ def test_ablated_scores_are_cached_in_short_partitions(spark, cached_sizes):
     report = linear.ablation_report(points.frame(spark).coalesce(1), models, "abcd")
     assert report.first()[2:] == pytest.approx((roc_area(points.x[:, 0], points.y), 0.5))
     assert max(cached_sizes) <= 100
+
+
+def test_a_table_with_one_key_is_split_without_a_copy():
+    table = pa.table({"cell": np.zeros(1000, int), "value": np.arange(1000)})
+    ((cell, rows),) = split_by(table, "cell")
+    assert cell.as_py() == 0
+    assert np.shares_memory(rows["value"].to_numpy(), table["value"].to_numpy())
