@@ -25,6 +25,7 @@ from hingeline.functions.losses import hinge_loss, log_loss, signed_label
 from hingeline.functions.vectors import quoted
 from hingeline.learning.linear import LinearModel, Penalty, fit_linear
 from hingeline.operators.curves import curve_areas
+from hingeline.operators.distribution import bounded_partitions
 from hingeline.operators.features import ID, LABEL, has_finite_features, usable_rows
 from hingeline.scoring.linear import LINEAR_MODEL_SCHEMA, score_linear
 from hingeline.sources.tables import local_table
@@ -98,7 +99,8 @@ def fit_one_linear(points: DataFrame, family: str, penalty: Penalty) -> tuple[Li
     as the copies of one row can, it is not, and the fit stalls a percent or so above the minimum.
     Such a fit is recognised by those rows, and is done again under a smoothed loss.
     """
-    with cached(points.select("x", "y")) as rows:
+    # MLlib makes many short passes, for which fewer and larger tasks are faster.
+    with cached(bounded_partitions(points.select("x", "y"), weight=0.5)) as rows:
         n, positives = rows.selectExpr("count(*)", "count_if(y > 0)").first()
         if not 0 < positives < n:
             raise ValueError(f"training needs both classes, got {positives} positives in {n} rows")

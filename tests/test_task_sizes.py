@@ -120,3 +120,11 @@ def test_a_table_with_one_key_is_split_without_a_copy():
     ((cell, rows),) = split_by(table, "cell")
     assert cell.as_py() == 0
     assert np.shares_memory(rows["value"].to_numpy(), table["value"].to_numpy())
+
+
+@pytest.mark.parametrize("family", ["svm"])
+def test_a_single_fit_caches_short_partitions(spark, cached_sizes, family):
+    points = made_up_points(750).frame(spark).coalesce(1)
+    _, n = pipelines.fit_one_linear(points, family, Penalty(0.1))
+    assert n == sum(cached_sizes) == 750
+    assert max(cached_sizes) <= 200
