@@ -122,7 +122,7 @@ def test_a_table_with_one_key_is_split_without_a_copy():
     assert np.shares_memory(rows["value"].to_numpy(), table["value"].to_numpy())
 
 
-@pytest.mark.parametrize("family", ["svm"])
+@pytest.mark.parametrize("family", ["svm", "logistic"])
 def test_a_single_fit_caches_short_partitions(spark, cached_sizes, family):
     points = made_up_points(750).frame(spark).coalesce(1)
     _, n = pipelines.fit_one_linear(points, family, Penalty(0.1))
