@@ -10,8 +10,9 @@ from hingeline.learning import packed, pipelines
 from hingeline.learning.linear import Penalty
 from hingeline.operators import candidates, distribution, neighbors
 from hingeline.operators.ordering import top_per_group
+from hingeline.plans import training
 from hingeline.scoring import forest, linear
-from hingeline.sources.tables import local_table
+from hingeline.sources.tables import local_table, table_path
 from hingeline.sources.workspace import cached
 from tests.brute_force import made_up_points, roc_area
 
@@ -128,3 +129,13 @@ def test_a_single_fit_caches_short_partitions(spark, cached_sizes, family):
     _, n = pipelines.fit_one_linear(points, family, Penalty(0.1))
     assert n == sum(cached_sizes) == 750
     assert max(cached_sizes) <= 200
+
+
+def test_comparing_the_families_caches_short_partitions(spark, cached_sizes, tmp_path):
+    points = made_up_points(2400)
+    for name in ("crime_train", "crime_test"):
+        table = points.frame(spark).selectExpr("row_id", "x[0] f_a", "x[1] f_b", "int(y) crime")
+        table.coalesce(1).write.parquet(table_path(tmp_path, name))
+    report = training.model_family_comparison(spark, str(tmp_path))
+    assert [row.n_train for row in report.collect()] == [2400] * 3
+    assert max(cached_sizes) <= 220
