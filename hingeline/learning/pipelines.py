@@ -99,8 +99,8 @@ def fit_one_linear(points: DataFrame, family: str, penalty: Penalty) -> tuple[Li
     as the copies of one row can, it is not, and the fit stalls a percent or so above the minimum.
     Such a fit is recognised by those rows, and is done again under a smoothed loss.
     """
-    # MLlib makes many short passes, for which fewer and larger tasks are faster.
-    with cached(bounded_partitions(points.select("x", "y"), weight=0.5)) as rows:
+    # Every row is cached twice: here, and once more, scaled, by MLlib.
+    with cached(bounded_partitions(points.select("x", "y"), weight=2)) as rows:
         n, positives = rows.selectExpr("count(*)", "count_if(y > 0)").first()
         if not 0 < positives < n:
             raise ValueError(f"training needs both classes, got {positives} positives in {n} rows")

@@ -131,6 +131,14 @@ def test_a_single_fit_caches_short_partitions(spark, cached_sizes, family):
     assert max(cached_sizes) <= 200
 
 
+def test_a_single_fit_leaves_room_for_its_scaled_copy_at_any_size(spark, cached_sizes):
+    n = 100 * spark.sparkContext.defaultParallelism
+    one_partition = made_up_points(n).frame(spark).coalesce(1).checkpoint()
+    pipelines.fit_one_linear(one_partition, "logistic", Penalty(0.1))
+    assert sum(cached_sizes) == n
+    assert 2 * max(cached_sizes) <= distribution.MAX_CACHED_ROWS
+
+
 def test_comparing_the_families_caches_short_partitions(spark, cached_sizes, tmp_path):
     points = made_up_points(2400)
     for name in ("crime_train", "crime_test"):
