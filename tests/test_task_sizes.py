@@ -147,3 +147,5 @@ def test_comparing_the_families_caches_short_partitions(spark, cached_sizes, tmp
     report = training.model_family_comparison(spark, str(tmp_path))
     assert [row.n_train for row in report.collect()] == [2400] * 3
     assert max(cached_sizes) <= 220
+    # Half the limit, and at most one odd row from each partition that deals its rows out.
+    assert max(cached_sizes) <= 50 + spark.sparkContext.defaultParallelism
