@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from hingeline.functions.hashing import DEFAULT_SEED
 from hingeline.functions.subtrees import MAX_BINS
 from hingeline.learning.pipelines import as_examples
-from hingeline.operators.sampling import in_repeatable_order
+from hingeline.operators.sampling import cached_in_repeatable_order
 from hingeline.scoring.forest import ForestSize
 from hingeline.sources.tables import local_table
-from hingeline.sources.workspace import cached, scratch_path
+from hingeline.sources.workspace import scratch_path
 
 
 def fit_forest(points: DataFrame, size: ForestSize, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -34,7 +34,7 @@ def fit_forest(points: DataFrame, size: ForestSize, seed: int = DEFAULT_SEED) ->
     size.require_growable()
     if points.isEmpty():
         raise ValueError("cannot grow a forest on an empty training table")
-    with cached(in_repeatable_order(points.select("x", "y"), seed)) as ordered:
+    with cached_in_repeatable_order(points.select("x", "y"), seed) as ordered:
         return _grow_with_mllib(ordered, size, seed)
 
 

@@ -15,10 +15,10 @@ from hingeline.learning.pipelines import (
     svm_classifier,
     training_examples,
 )
-from hingeline.operators.sampling import in_repeatable_order
+from hingeline.operators.sampling import cached_in_repeatable_order
 from hingeline.plans.inputs import Observations, read_both, read_training
 from hingeline.sources.tables import local_table
-from hingeline.sources.workspace import cached, materialize, scratch_path
+from hingeline.sources.workspace import materialize, scratch_path
 
 
 def scaled_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +68,9 @@ def _terms(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def _fit(training: Observations, classifier: Estimator) -> PipelineModel:
-    examples = in_repeatable_order(training_examples(training.table, training.features))
-    with cached(examples):
-        return scaled_pipeline(training.features, classifier).fit(examples)
+    examples = training_examples(training.table, training.features)
+    with cached_in_repeatable_order(examples) as ordered:
+        return scaled_pipeline(training.features, classifier).fit(ordered)
 
 
 def _fit_and_test(spark: SparkSession, data_dir: str, classifier: Estimator) -> DataFrame:

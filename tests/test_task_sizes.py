@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from hingeline.functions.matrices import split_by, to_list_array
 from hingeline.learning import packed, pipelines
+from hingeline.learning.forest import fit_forest
 from hingeline.learning.linear import Penalty
-from hingeline.operators import candidates, distribution, neighbors
-from hingeline.operators.ordering import top_per_group
+from hingeline.operators import candidates, curves, distribution, neighbors, sampling
+from hingeline.operators.ordering import running_totals, top_per_group
 from hingeline.plans import training
 from hingeline.scoring import forest, linear
+from hingeline.session import overridden
 from hingeline.sources.tables import local_table, table_path
 from hingeline.sources.workspace import cached
 from tests.brute_force import made_up_points, roc_area
@@ -36,6 +38,22 @@ def cached_sizes(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def most_tasks(spark):
+    """Gives the most tasks of any stage so far, where a task should read a kilobyte of shuffle."""
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+
+    def most():
+        jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        return max(stage.numTasks for stage in stages if stage)
+
+    names = "advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"
+    with overridden(spark, {f"spark.sql.adaptive.{name}": "1k" for name in names}):
+        yield most
+
+
 def test_a_long_partition_of_scores_is_sorted_a_little_at_a_time(spark):
     scores = F.array_repeat(F.col("id").cast("double"), 16).alias("scores")
     rows = spark.range(200_000, numPartitions=1).select(scores).selectExpr("0 part", "1D y", "*")
@@ -149,3 +167,31 @@ def test_comparing_the_families_caches_short_partitions(spark, cached_sizes, tmp
     assert max(cached_sizes) <= 220
     # Half the limit, and at most one odd row from each partition that deals its rows out.
     assert max(cached_sizes) <= 50 + spark.sparkContext.defaultParallelism
+
+
+def test_more_training_rows_are_grouped_by_more_tasks(spark, most_tasks):
+    fit_forest(made_up_points(2000).frame(spark).repartition(2), forest.ForestSize(1, 1))
+    assert most_tasks() >= 40
+
+
+def test_caching_keeps_the_repeatable_partitions_and_their_order(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "MAX_ROWS_PER_PARTITION", 100)
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 0, id) AS value")
+    expected = sampling.in_repeatable_order(rows).select("*", F.spark_partition_id()).collect()
+    with sampling.cached_in_repeatable_order(rows.repartition(3)) as ordered:
+        assert ordered.select("*", F.spark_partition_id()).collect() == expected
+    assert not ordered.is_cached
+
+
+def test_more_distinct_scores_are_grouped_by_more_tasks(spark, most_tasks):
+    scored = spark.range(5000, numPartitions=2).selectExpr("0 model", "sin(id) score", "id % 2 y")
+    assert len(curves.threshold_counts(scored, ["model"]).collect()) == 5000
+    assert most_tasks() >= 40
+
+
+def test_more_ranges_are_summed_by_more_tasks(spark):
+    rows = spark.range(10_000).selectExpr("id", "1 AS amount")
+    totals = running_totals(rows, [], "id", ["amount"], rows_per_range=50)
+    found = totals.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found.amount_so_far - found.id) == [1] * 10_000
+    assert found.task.value_counts().max() <= 800
