@@ -1,26 +1,52 @@
-"""Shallow random forests of Gini trees, fitted by MLlib and kept as node tables.
+"""Shallow random forests of Gini trees, grown level by level and kept as node tables.
 
-MLlib holds a whole forest in the application's memory. For deep trees on large tables, use
+The binned rows and their bootstrap draws are stored once, in compact blocks. A level is one scan of
+the blocks for all trees, a grouped sum of their histograms, and a window that picks the best cuts.
+
+A seed gives the trees of MLlib's ``RandomForestRegressor`` on 0/1 labels, wherever that splits a
+level in one pass. The labels' variance is half the Gini impurity, so they are Gini trees. MLlib
+itself caches several objects per row and leads every row through every tree, drawn or not.
+
+The whole forest is held in the application's memory. For deep trees on large tables, use
 :mod:`hingeline.learning.deep_forest`.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hingeline.functions.hashing import DEFAULT_SEED
-from hingeline.functions.subtrees import MAX_BINS
-from hingeline.learning.pipelines import as_examples
+from hingeline.functions.matrices import to_matrix
+from hingeline.functions.subtrees import features_per_node
+from hingeline.learning.forest_samples import (
+    FeatureSampler,
+    Node,
+    bootstrap_sample,
+    sampled_borders,
+)
+from hingeline.operators.ordering import bounded_running_totals, top_per_group
 from hingeline.operators.sampling import cached_in_repeatable_order
 from hingeline.scoring.forest import ForestSize
+from hingeline.session import narrow_batches
 from hingeline.sources.tables import local_table
-from hingeline.sources.workspace import scratch_path
+from hingeline.sources.workspace import materialize
+
+# A power of two, so that no block of Spark's increasing ids spans two partitions.
+ROWS_PER_BLOCK = 65_536
+HISTOGRAMS_PER_PASS = 32_768
+
+NODE = ["tree_no", "node_no"]
+NODE_SCHEMA = (
+    "tree_no int, node_no int, feature_no int, threshold double, left_no int, right_no int, "
+    "positive_share double, gini_decrease double"
+)
 
 
 def fit_forest(points: DataFrame, size: ForestSize, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -32,10 +58,14 @@ def fit_forest(points: DataFrame, size: ForestSize, seed: int = DEFAULT_SEED) ->
     rows are stored or partitioned.
     """
     size.require_growable()
+    size = ForestSize(*map(int, size))
     if points.isEmpty():
         raise ValueError("cannot grow a forest on an empty training table")
     with cached_in_repeatable_order(points.select("x", "y"), seed) as ordered:
-        return _grow_with_mllib(ordered, size, seed)
+        rows = ordered.select(F.col("x").cast("array<double>"), (F.col("y") > 0).alias("positive"))
+        borders = sampled_borders(rows, rows.select(F.size("x")).first()[0], seed)
+        blocks = _stored_blocks(rows, borders, size.trees, seed)
+    return local_table(points.sparkSession, _grow(blocks, borders, size, seed), NODE_SCHEMA)
 
 
 def feature_importances(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -54,42 +84,162 @@ def feature_importances(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     return local_table(nodes.sparkSession, rows, "feature string, importance double, place int")
 
 
-def _grow_with_mllib(points: DataFrame, size: ForestSize, seed: int) -> DataFrame:
-    """Fit MLlib's forest, save it, and read its nodes from the saved Parquet table.
+def _stored_blocks(rows: DataFrame, borders: list[list[float]], trees: int, seed: int) -> DataFrame:
+    """Blocks of rows, with their ``codes`` by feature and their compressed ``draws`` by tree.
 
-    The regressor is used, on 0/1 labels. Their variance is half the Gini impurity, so its splits
-    are those of a Gini forest, and a node's prediction is its positive share. The classifier would
-    merge sibling leaves that vote alike, and so throw away the very shares that rank rows.
+    A code is a byte: twice the row's bin, plus one if the row is positive. A row has one *ticket*
+    for each tree, and the tree draws it as often as that ticket is sampled.
     """
-    path = scratch_path(points.sparkSession, "forest")
-    RandomForestRegressor(
-        numTrees=size.trees,
-        maxDepth=size.depth,
-        maxBins=MAX_BINS,
-        featureSubsetStrategy="sqrt",
-        seed=seed,
-    ).fit(as_examples(points)).save(path)
-    saved = points.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    nodes = saved.selectExpr(
-        "treeID + 1 AS tree_no",
-        "id AS node_no",
-        "if(leftChild < 0, NULL, split.featureIndex + 1) AS feature_no",
-        "if(leftChild < 0, NULL, get(split.leftCategoriesOrThreshold, 0)) AS threshold",
-        "nullif(leftChild, -1) AS left_no",
-        "nullif(rightChild, -1) AS right_no",
-        "prediction AS positive_share",
-        "if(leftChild < 0, 0, 2 * gain * impurityStats[0]) AS gini_decrease",
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, parts in _by_block(batches, ROWS_PER_BLOCK):
+            codes = np.hstack([_codes(part, borders) for part in parts])
+            yield pa.record_batch({"block": [block], "codes": [codes.tobytes()]})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, parts in _by_block(batches, ROWS_PER_BLOCK * trees):
+            draws = np.zeros(ROWS_PER_BLOCK * trees, np.uint8)
+            for part in parts:
+                places = part["ticket"].to_numpy() - block * len(draws)
+                draws[places[0] : places[-1] + 1] += np.bincount(places - places[0]).astype("u1")
+            by_tree = pa.compress(draws.reshape(-1, trees).T.tobytes(), "zstd", asbytes=True)
+            yield pa.record_batch({"block": [block], "draws": [by_tree]})
+
+    numbered = rows.select(F.monotonically_increasing_id().alias("row"), "*")
+    tickets = numbered.selectExpr("row", f"explode(sequence(0, {trees - 1})) AS tree")
+    drawn = bootstrap_sample(tickets.selectExpr(f"row * {trees} + tree AS ticket"), seed)
+    tasks = rows.rdd.getNumPartitions()
+    codes = numbered.mapInArrow(encode, "block long, codes binary").repartition(tasks, "block")
+    draws = drawn.mapInArrow(count, "block long, draws binary").repartition(tasks, "block")
+    with narrow_batches(rows.sparkSession):
+        return materialize(codes.join(draws.hint("merge"), "block").drop("block"), "drawn-blocks")
+
+
+def _by_block(
+    batches: Iterator[pa.RecordBatch], size: int
+) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Cut batches whose first column ascends at its multiples of ``size``."""
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            while len(batch):
+                end = batch[0].to_numpy().searchsorted((block_of(batch) + 1) * size)
+                yield batch[:end]
+                batch = batch[end:]
+
+    def block_of(part: pa.RecordBatch) -> int:
+        return part[0][0].as_py() // size
+
+    return itertools.groupby(parts(), block_of)
+
+
+def _codes(rows: pa.RecordBatch, borders: list[list[float]]) -> np.ndarray:
+    x, positive = to_matrix(rows["x"]), rows["positive"]
+    if x.shape[1] != len(borders) or not np.isfinite(x).all() or positive.null_count:
+        raise ValueError("every point needs a label and the same number of finite features")
+    bins = np.array([np.searchsorted(own, values) for own, values in zip(borders, x.T)], np.uint8)
+    return 2 * bins + positive.to_numpy(zero_copy_only=False)
+
+
+def _grow(
+    blocks: DataFrame, borders: list[list[float]], size: ForestSize, seed: int
+) -> Iterator[tuple]:
+    """Split level by level, and give the rows of the node table."""
+    features = FeatureSampler(blocks.sparkSession, len(borders), seed)
+    nodes_per_pass = max(HISTOGRAMS_PER_PASS // features_per_node(len(borders)), 1)
+    level = roots = [(tree_no, 0) for tree_no in range(1, size.trees + 1)]
+    splits, shares = {}, dict.fromkeys(roots, 0.0)
+    while level:
+        tried, level = sorted(features.of_next_level(level).items()), []
+        for some in itertools.batched(tried, nodes_per_pass):
+            histograms = _histograms(blocks, borders, size.trees, splits, dict(some))
+            for best in _best_splits(histograms).collect():
+                node = best.tree_no, best.node_no
+                shares[node] = best.whole.p / best.whole.w
+                if best.gain > 0:
+                    splits[node] = best
+                    for child, side in zip(_children(node), (best.left, best.right)):
+                        shares[child] = side.p / side.w
+                        if 0 < side.p < side.w and child[1] < 2**size.depth - 1:
+                            level.append(child)
+
+    def subtree(node: Node) -> list[tuple]:
+        if split := splits.get(node):
+            left, right = _children(node)
+            below = subtree(left) + subtree(right)
+            # Two leaves of equal shares owe their gain to rounding.
+            if len(below) > 2 or shares[left] != shares[right]:
+                test = split.feature + 1, borders[split.feature][split.cut]
+                decrease = 2 * split.gain * split.whole.w
+                return [(*node, *test, left[1], right[1], shares[node], decrease), *below]
+        return [(*node, None, None, None, None, shares[node], 0.0)]
+
+    return itertools.chain.from_iterable(map(subtree, roots))
+
+
+def _histograms(
+    blocks: DataFrame,
+    borders: list[list[float]],
+    trees: int,
+    splits: Mapping[Node, Row],
+    tried: Mapping[Node, list[int]],
+) -> DataFrame:
+    """The draws ``w`` and the positive draws ``p`` in each filled bin of the ``tried`` features."""
+    width, bins = len(borders), max(map(len, borders)) + 1
+    tests = {node: (split.feature, 2 * split.cut + 1) for node, split in splits.items()}
+    nodes, features = np.array(list(tried)), np.array(list(tried.values()))
+    cell = [*NODE, "slot", "feature", "cut"]
+
+    def reaching(node: Node, rows: np.ndarray, codes: np.ndarray) -> Iterator[tuple]:
+        if node in tried:
+            yield node, rows
+        elif node in tests and len(rows):
+            (feature, highest_code), (left, right) = tests[node], _children(node)
+            goes_left = codes[feature].take(rows) <= highest_code
+            yield from reaching(left, rows.compress(goes_left), codes)
+            yield from reaching(right, rows.compress(~goes_left), codes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((*features.shape, 2 * bins))
+        sums_of = dict(zip(tried, sums))
+        for coded, drawn in (pair for own in batches for pair in zip(own["codes"], own["draws"])):
+            codes = np.frombuffer(coded.as_buffer(), np.uint8).reshape(width, -1)
+            by_tree = pa.decompress(drawn.as_buffer(), trees * ROWS_PER_BLOCK, "zstd")
+            for tree_no, draws in enumerate(np.frombuffer(by_tree, np.uint8).reshape(trees, -1), 1):
+                for node, rows in reaching((tree_no, 0), np.flatnonzero(draws > 0), codes):
+                    weights = draws.take(rows).astype(float)
+                    for total, feature in zip(sums_of[node], tried[node]):
+                        total += np.bincount(codes[feature].take(rows), weights, 2 * bins)
+        w, p = sums[..., 0::2] + sums[..., 1::2], sums[..., 1::2]
+        filled = place, slot, cut = np.nonzero(w)
+        columns = [*nodes[place].T, slot, features[place, slot], cut, w[filled], p[filled]]
+        yield pa.record_batch(columns, [*cell, "w", "p"])
+
+    schema = ", ".join(f"{name} long" for name in cell) + ", w double, p double"
+    counted = blocks.mapInArrow(count, schema).repartition(*NODE)
+    return counted.groupBy(*cell).agg(F.sum("w").alias("w"), F.sum("p").alias("p"))
+
+
+def _best_splits(histograms: DataFrame) -> DataFrame:
+    """Each node's first cut of the highest ``gain`` in variance, with the draws on its sides."""
+    sums = bounded_running_totals(histograms, [*NODE, "slot"], F.asc("cut"), ["w", "p"])
+    cuts = sums.selectExpr(
+        *NODE,
+        "slot",
+        "feature",
+        "cut",
+        "struct(w_total AS w, p_total AS p) AS whole",
+        "struct(w_so_far AS w, p_so_far AS p) AS `left`",
+        "struct(w_total - w_so_far AS w, p_total - p_so_far AS p) AS `right`",
     )
-    return nodes.groupBy("tree_no").applyInArrow(_renumber, nodes.schema)
-
-
-def _renumber(tree: pa.Table) -> pa.Table:
-    """Replace MLlib's node numbers, in which every parent comes before its children."""
-    nodes, numbers = tree.sort_by("node_no").to_pylist(), {0: 0}
-    for node in nodes:
-        node["node_no"] = numbers[node["node_no"]]
-        if node["feature_no"] is not None:
-            for child, side in enumerate(("left_no", "right_no"), 2 * node["node_no"] + 1):
-                numbers[node[side]] = child
-                node[side] = child
-    return pa.Table.from_pylist(nodes, tree.schema)
+    whole, left, right = (
+        f"{part}.w / whole.w * (({part}.p - {part}.p * {part}.p / {part}.w) / {part}.w)"
+        for part in ("whole", "`left`", "`right`")
+    )
+    gains = cuts.withColumn("gain", F.expr(f"if(`right`.w > 0, {whole} - {left} - {right}, 0)"))
+    return top_per_group(gains, NODE, [F.desc("gain"), "slot", "cut"], 1)
+
+
+def _children(node: Node) -> tuple[Node, Node]:
+    tree_no, node_no = node
+    return (tree_no, 2 * node_no + 1), (tree_no, 2 * node_no + 2)
