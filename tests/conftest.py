@@ -30,6 +30,24 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Gives the rows that tasks have read since the test began. A cached batch counts as one."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def jobs():
+        context.listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    def total():
+        stages = {stage for job in jobs() - earlier for stage in tracker.getJobInfo(job).stageIds}
+        kept = filter(tracker.getStageInfo, stages)
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in kept)
+
+    earlier = jobs()
+    return total
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return data_folder("sf0.001")
