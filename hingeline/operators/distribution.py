forest_size_depth_curve: size tasks without counting passes

Symptom: The test table was scanned twice, the nodes four times and the cached scores three times.
Evidence: At ten times sf0.1, one scan of 1,200,000 rows, one of the nodes and one of 436 MB of cache served only to size the work.
Fix: Take row bounds from Parquet footers and tree sizes from the pass that counts trees; other inputs, and over 10,000 file splits, are still counted. Bounds move the score cuts a little, so ranges go to tasks in turn to keep the largest task from growing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 622 -> 648 s, shuffle 2.98 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 13.33 -> 8.84 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3232 -> 2896 s, shuffle 18.93 -> 18.99 GB, spill 2.55 -> 2.49 GB, read 53.08 -> 35.14 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 628 -> 604 s, shuffle 2.98 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 13.33 -> 8.84 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,6 +7,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from hingeline.functions.hashing import hash_bucket
+from hingeline.sources.footers import footer_rows
 from hingeline.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 250_000
@@ -39,15 +41,37 @@ def spread(scan: DataFrame) -> DataFrame:
     return on_all_cores(scan) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def bounded_partitions(df: DataFrame, weight: float = 1.0) -> DataFrame:
+class RowBounds(NamedTuple):
+    """At most how many rows a table has in its largest partition, and in all."""
+
+    largest: int
+    total: int
+
+    @classmethod
+    def of(cls, df: DataFrame) -> RowBounds:
+        """From Parquet footers where they tell, and otherwise by a pass over the rows."""
+        rows = footer_rows(df)
+        return cls.counted(df) if rows is None else cls(max(rows, default=0), sum(rows))
+
+    @classmethod
+    def counted(cls, df: DataFrame) -> RowBounds:
+        """The exact numbers, by a pass over the rows."""
+        sizes = df.groupBy(F.spark_partition_id()).count()
+        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+        return cls(largest or 0, total or 0)
+
+
+def bounded_partitions(
+    df: DataFrame, weight: float = 1.0, bounds: RowBounds | None = None
+) -> DataFrame:
     """The same rows in partitions that are small enough to cache, or to cache the scores of.
 
     A scan is split by its compressed bytes, so a partition can unpack to gigabytes. Only then are
-    the rows shuffled. Each row counts ``weight`` times towards ``MAX_CACHED_ROWS``.
+    the rows shuffled. Each row counts ``weight`` times towards ``MAX_CACHED_ROWS``. Without
+    their ``bounds``, the rows are counted first.
     """
-    sizes = df.groupBy(F.spark_partition_id()).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    if not total or largest * weight <= MAX_CACHED_ROWS:
+    largest, total = bounds or RowBounds.counted(df)
+    if largest * weight <= MAX_CACHED_ROWS:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores * math.ceil(total * weight / MAX_CACHED_ROWS / cores))

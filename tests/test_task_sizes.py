@@ -101,6 +101,22 @@ def test_more_scores_are_counted_by_more_tasks(spark, monkeypatch):
     assert tasks[0] >= 20
 
 
+def test_candidates_are_dealt_evenly_by_one_shuffle(spark, monkeypatch, capsys):
+    sizes, areas_of_ranges = [], candidates._areas_of_ranges
+
+    def watched(ranges):
+        ranges.explain()
+        sizes.extend(partition_sizes(ranges))
+        return areas_of_ranges(ranges)
+
+    monkeypatch.setattr(candidates, "_areas_of_ranges", watched)
+    cores = spark.sparkContext.defaultParallelism
+    scores = f"array_repeat(double(id), {3 * cores}) AS scores"
+    candidates.candidate_roc_areas(spark.range(9).selectExpr("0 fold", "1D y", scores), "fold")
+    assert sizes == [3] * cores
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_only_points_with_surplus_copies_are_sorted(spark, monkeypatch):
     points, ranked = made_up_points(300), []
     points.x[::10] = points.x[0]
