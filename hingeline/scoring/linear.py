feature_ablation: size tasks without counting passes

Symptom: For each set of 16 models the test table was scanned twice and the cached scores three times.
Evidence: At ten times sf0.1, one scan of 1,200,000 rows and one of 380 MB of cache only counted rows. With their sums they made 5 of the 16 stages.
Fix: Take row bounds once from Parquet footers, and size the cached partitions and the score ranges of all models by them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 497 -> 459 s, shuffle 3.69 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 11.64 -> 7.72 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 2260 -> 2355 s, shuffle 22.63 -> 22.66 GB, spill 2.49 -> 2.49 GB, read 60.45 -> 40.06 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 495 -> 449 s, shuffle 3.69 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 11.64 -> 7.72 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hingeline.functions.losses import SCORE_DECIMALS, predicted_class, sigmoid
 from hingeline.functions.matrices import to_decimals
 from hingeline.operators.candidates import CandidateAreas, candidate_roc_areas, candidate_scores
-from hingeline.operators.distribution import bounded_partitions, with_each
+from hingeline.operators.distribution import RowBounds, bounded_partitions, with_each
 from hingeline.sources.tables import local_table
 
 LINEAR_MODEL_SCHEMA = (
@@ -75,16 +75,18 @@ def ablation_report(points: DataFrame, models: DataFrame, features: Sequence[str
 
     Nothing is refitted. All variants of a set of models are scored in one pass over ``points``.
     """
+    points = points.select("x", "y")
+    bounds = RowBounds.of(points)
     report = []
     for chosen in batched(models.toLocalIterator(), ABLATED_MODELS_PER_PASS):
-        areas = _ablated_areas(points, chosen).reshape(len(chosen), -1)
+        areas = _ablated_areas(points, bounds, chosen).reshape(len(chosen), -1)
         for model, (base, *ablated) in zip(chosen, areas.tolist()):
             report += [(model.model, name, base, area) for name, area in zip(features, ablated)]
     schema = "model string, feature string, base_roc double, ablated_roc double"
     return local_table(points.sparkSession, report, schema)
 
 
-def _ablated_areas(points: DataFrame, models: Sequence[Row]) -> np.ndarray:
+def _ablated_areas(points: DataFrame, bounds: RowBounds, models: Sequence[Row]) -> np.ndarray:
     """For each model in turn: its area as it is, then without each feature."""
     variants = []
     for model in models:
@@ -93,11 +95,13 @@ def _ablated_areas(points: DataFrame, models: Sequence[Row]) -> np.ndarray:
     # Leaving out a term that is zero anyway gives the same variant, which is scored just once.
     distinct, origin = np.unique(np.vstack(variants), axis=0, return_inverse=True)
     weights, intercepts = distinct[:, :-1].copy(), distinct[:, -1]
-    points = bounded_partitions(points.select("x", "y"), weight=len(models))
+    points = bounded_partitions(points, len(models), bounds)
     scored = candidate_scores(
         points.withColumn("part", F.lit(0)),
         "part",
         lambda _, x: to_decimals(matrix_scores(x, weights, intercepts), SCORE_DECIMALS),
     )
-    areas = candidate_roc_areas(scored, "part").get(0, CandidateAreas.without_rows(len(distinct)))
+    at_most = bounds.total, bounds.total * len(distinct)
+    parts = candidate_roc_areas(scored, "part", at_most=at_most)
+    areas = parts.get(0, CandidateAreas.without_rows(len(distinct)))
     return np.array(areas.roc_areas)[origin]

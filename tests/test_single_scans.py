@@ -11,6 +11,7 @@ from hingeline.operators import distribution
 from hingeline.operators.distribution import RowBounds, bounded_partitions
 from hingeline.operators.features import labeled_points
 from hingeline.plans import saved_models
+from hingeline.scoring import linear
 from hingeline.scoring.forest import ForestSize, size_report
 from hingeline.session import overridden
 from hingeline.sources import files
@@ -103,3 +104,21 @@ def test_forest_sizes_on_odd_rows_and_odd_forests(spark, odd_points):
     without_rows = size_report(odd_points.where("row_id < 0"), nodes, sizes)
     assert sorted(without_rows.collect()) == [(*row[:4], 0, 0.0) for row in expected]
     assert size_report(odd_points, nodes.limit(0), sizes).isEmpty()
+
+
+def test_features_are_ablated_in_one_scan(spark, medium_data, rows_read):
+    saved_models.feature_ablation(spark, medium_data).collect()
+    read = rows_read()
+    rows = read_table(spark, medium_data, "crime_test").count()
+    assert rows <= read < 1.1 * rows
+
+
+def test_ablation_on_odd_rows_and_in_several_passes(spark, odd_points, monkeypatch):
+    monkeypatch.setattr(linear, "ABLATED_MODELS_PER_PASS", 2)
+    rising, constant = ("rising", "svm", 0.0, [1.0], [1.0]), ("constant", "svm", 1.0, [0.0], [1.0])
+    models = local_table(spark, [rising, constant, rising], linear.LINEAR_MODEL_SCHEMA)
+    expected = [("constant", "f_a", 0.5, 0.5), *[("rising", "f_a", 0.75, 0.5)] * 2]
+    assert sorted(linear.ablation_report(odd_points, models, ["f_a"]).collect()) == expected
+    without_rows = linear.ablation_report(odd_points.where("row_id < 0"), models, ["f_a"])
+    assert sorted(without_rows.collect()) == [(*row[:2], 0.0, 0.0) for row in expected]
+    assert linear.ablation_report(odd_points, models.limit(0), ["f_a"]).isEmpty()
